@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what some jobs return, over views named after the input tables."""
+
+BY_QUERY: dict[str, str] = {}
