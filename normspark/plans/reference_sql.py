@@ -1,3 +1,211 @@
-"""DuckDB SQL stating what some jobs return, over views named after the input tables."""
+"""DuckDB SQL stating what the jobs return, over views named after the input tables.
 
-BY_QUERY: dict[str, str] = {}
+These are independent statements of the results (written for DuckDB, not run by the library)
+used by the tests to check the Spark jobs. Only results that SQL can state without reading
+Python-literal skill notation have an entry here.
+"""
+
+from __future__ import annotations
+
+from normspark.functions.text import MISSING_TOKENS
+
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+
+# Python's whitespace for strip(): Unicode white space plus U+001C..U+001F, as an RE2 class.
+_WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+_DEC = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$"
+
+
+def _nm(c: str) -> str:
+    return f"(CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END)"
+
+
+def _strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _flag(c: str) -> str:
+    s = f"lower({_strip(_nm(c))})"
+    return f"(CASE WHEN {s} IN ('true','t','yes','1') THEN true WHEN {s} IN ('false','f','no','0') THEN false END)"
+
+
+def _ts(c: str) -> str:
+    s = _strip(_nm(c))
+    d, t = f"regexp_extract({s}, '{_ISO}', 1)", f"regexp_extract({s}, '{_ISO}', 2)"
+    return (
+        f"(CASE WHEN regexp_matches({s}, '{_ISO}') THEN TRY_CAST("
+        f"(CASE WHEN {t} = '' THEN {d} ELSE {d} || ' ' || {t} END) AS TIMESTAMP) END)"
+    )
+
+
+def _dec(c: str) -> str:
+    s = _nm(c)
+    return f"(CASE WHEN regexp_matches({s}, '{_DEC}') THEN TRY_CAST(round(TRY_CAST({s} AS DECIMAL(38,12)), 6) AS DECIMAL(18,6)) END)"
+
+
+# Staged rows (missing tokens NULL, typed flags, times and salaries) with their posting key.
+STAGED = f"""staged AS (
+  SELECT src_row, src_file, loaded_at,
+    {_nm('job_title')} AS job_title, {_nm('job_title_short')} AS job_title_short,
+    {_nm('job_location')} AS job_location, {_nm('job_via')} AS job_via,
+    {_nm('job_schedule_type')} AS job_schedule_type, {_flag('job_work_from_home')} AS job_work_from_home,
+    {_nm('search_location')} AS search_location, {_ts('job_posted_date')} AS job_posted_date,
+    {_flag('job_no_degree_mention')} AS job_no_degree_mention, {_flag('job_health_insurance')} AS job_health_insurance,
+    {_nm('job_country')} AS job_country, {_nm('salary_rate')} AS salary_rate,
+    {_dec('salary_year_avg')} AS salary_year_avg, {_dec('salary_hour_avg')} AS salary_hour_avg,
+    {_nm('company_name')} AS company_name
+  FROM posting_rows
+),
+keyed AS (
+  SELECT *, md5(coalesce(job_title, '') || '||' || coalesce(company_name, '') || '||'
+                || coalesce(CAST(job_posted_date AS VARCHAR), '')) AS job_id
+  FROM staged
+),
+first_rows AS (
+  SELECT * FROM keyed QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY src_row) = 1
+)"""
+
+JOBS_STRICT = f"""WITH {STAGED},
+jobs AS (
+  SELECT job_id, job_title, job_title_short, md5(company_name) AS company_id, md5(job_location) AS location_id,
+    job_via, job_schedule_type, job_work_from_home, job_posted_date, job_no_degree_mention,
+    job_health_insurance, salary_rate, salary_year_avg, salary_hour_avg, search_location,
+    company_name, job_location, job_country
+  FROM first_rows
+)"""
+
+# Star schema over the strict model, dense keys by id order.
+STAR = f"""{JOBS_STRICT},
+dim_company AS (
+  SELECT CAST(row_number() OVER (ORDER BY company_id) AS INTEGER) AS company_key, company_name, company_id
+  FROM (SELECT DISTINCT md5(company_name) AS company_id, company_name FROM first_rows WHERE company_name IS NOT NULL)
+),
+dim_location AS (
+  SELECT CAST(row_number() OVER (ORDER BY location_id) AS INTEGER) AS location_key, location_string, country, location_id
+  FROM (SELECT md5(job_location) AS location_id, job_location AS location_string, min(job_country) AS country
+        FROM first_rows WHERE job_location IS NOT NULL GROUP BY job_location)
+),
+fact AS (
+  SELECT j.job_id, c.company_key, l.location_key,
+    CAST(strftime(j.job_posted_date, '%Y%m%d') AS INTEGER) AS date_key,
+    CAST(4 * coalesce(j.job_work_from_home, false)::INT + 2 * coalesce(j.job_no_degree_mention, false)::INT
+         + coalesce(j.job_health_insurance, false)::INT AS INTEGER) AS flags_key,
+    j.salary_year_avg, j.salary_hour_avg
+  FROM jobs j LEFT JOIN dim_company c ON j.company_id = c.company_id
+  LEFT JOIN dim_location l ON j.location_id = l.location_id
+),
+dim_date AS (
+  SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS day,
+    CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(quarter(d) AS INTEGER) AS quarter,
+    CAST(isodow(d) AS INTEGER) AS day_of_week
+  FROM (SELECT unnest(generate_series(CAST(min(job_posted_date) AS DATE), CAST(max(job_posted_date) AS DATE), INTERVAL 1 DAY)) AS d
+        FROM jobs HAVING min(job_posted_date) IS NOT NULL)
+)"""
+
+_STATS = """count(*) AS postings,
+    CAST(avg(salary_year_avg) AS DOUBLE) AS avg_salary_year, min(salary_year_avg) AS min_salary_year,
+    max(salary_year_avg) AS max_salary_year, CAST(avg(salary_hour_avg) AS DOUBLE) AS avg_salary_hour,
+    min(salary_hour_avg) AS min_salary_hour, max(salary_hour_avg) AS max_salary_hour"""
+
+JOBS_COLS = """job_id, job_title, job_title_short, company_id, location_id, job_via, job_schedule_type,
+  job_work_from_home, job_posted_date, job_no_degree_mention, job_health_insurance, salary_rate,
+  salary_year_avg, salary_hour_avg, search_location"""
+
+BY_QUERY: dict[str, str] = {
+    "scan_posting_columns": "SELECT src_row, company_name, job_posted_date FROM posting_rows",
+    "parse_flags": f"""SELECT src_row, {_flag('job_work_from_home')} AS job_work_from_home,
+        {_flag('job_no_degree_mention')} AS job_no_degree_mention, {_flag('job_health_insurance')} AS job_health_insurance
+        FROM posting_rows""",
+    "parse_posted_dates": f"""SELECT src_row, {_ts('job_posted_date')} AS job_posted_date,
+        (job_posted_date IS NOT NULL AND job_posted_date NOT IN ({_TOKENS}) AND {_ts('job_posted_date')} IS NULL) AS unparseable
+        FROM posting_rows""",
+    "parse_salaries": f"""SELECT src_row, {_dec('salary_year_avg')} AS salary_year_avg, {_dec('salary_hour_avg')} AS salary_hour_avg,
+        ((salary_year_avg IS NOT NULL AND salary_year_avg NOT IN ({_TOKENS}) AND {_dec('salary_year_avg')} IS NULL)
+         OR (salary_hour_avg IS NOT NULL AND salary_hour_avg NOT IN ({_TOKENS}) AND {_dec('salary_hour_avg')} IS NULL)) AS bad_salary
+        FROM posting_rows""",
+    "compute_job_ids": f"WITH {STAGED} SELECT src_row, job_id FROM keyed",
+    "check_blank_titles": f"""WITH {STAGED} SELECT s.src_row, p.job_title AS raw_title FROM staged s
+        JOIN posting_rows p USING (src_row) WHERE coalesce(s.job_title, '') = ''""",
+    "surplus_raw_keys": f"""WITH {STAGED} SELECT count(*) AS raw_rows, count(DISTINCT job_id) AS distinct_keys,
+        count(*) - count(DISTINCT job_id) AS surplus FROM keyed""",
+    "repost_detection": f"""WITH {STAGED} SELECT job_id, count(*) AS raw_rows,
+        count(DISTINCT job_via) + max(CASE WHEN job_via IS NULL THEN 1 ELSE 0 END) AS platforms,
+        min(src_row) AS first_src_row FROM keyed GROUP BY job_id HAVING count(*) >= 2""",
+    "late_postings_report": f"""WITH {STAGED} SELECT src_row, src_file, job_posted_date, loaded_at,
+        CAST(floor((epoch_us(loaded_at) - epoch_us(job_posted_date)) / 86400000000.0) AS BIGINT) AS lag_days
+        FROM staged WHERE job_posted_date IS NOT NULL
+        AND epoch_us(loaded_at) - epoch_us(job_posted_date) > 2592000000000""",
+    "company_name_variants": f"""WITH {STAGED}, names AS (
+          SELECT company_name, count(*) AS raw_rows,
+            lower({_strip(f"regexp_replace(company_name, '{_WS}+', ' ', 'g')")}) AS normalized
+          FROM staged WHERE company_name IS NOT NULL GROUP BY company_name)
+        SELECT normalized, company_name, raw_rows FROM names
+        QUALIFY count(*) OVER (PARTITION BY normalized) >= 2""",
+    "build_companies": f"""WITH {STAGED} SELECT DISTINCT md5(company_name) AS company_id, company_name
+        FROM first_rows WHERE company_name IS NOT NULL""",
+    "find_company_ignore_case": f"""WITH {STAGED} SELECT DISTINCT md5(company_name) AS company_id, company_name
+        FROM first_rows WHERE lower(company_name) = lower('northgate STAFFING collective')""",
+    "build_locations_marts": f"""WITH {STAGED} SELECT DISTINCT md5(job_location) AS location_id,
+        job_location AS location_string, job_country FROM first_rows WHERE job_location IS NOT NULL""",
+    "build_locations_strict": f"""WITH {STAGED} SELECT md5(job_location) AS location_id, job_location AS location_string,
+        min(job_country) AS country FROM first_rows WHERE job_location IS NOT NULL GROUP BY job_location""",
+    "check_unique_keys": f"""WITH {STAGED}, loc AS (SELECT DISTINCT md5(job_location) AS location_id, job_location, job_country
+          FROM first_rows WHERE job_location IS NOT NULL)
+        SELECT location_id, count(*) AS occurrences FROM loc GROUP BY location_id HAVING count(*) > 1""",
+    "build_jobs_marts": f"""WITH {STAGED} SELECT job_id, job_title, job_title_short,
+        md5(coalesce(company_name, '')) AS company_id, md5(coalesce(job_location, '')) AS location_id,
+        job_via, job_schedule_type, coalesce(job_work_from_home, false) AS job_work_from_home, job_posted_date,
+        coalesce(job_no_degree_mention, false) AS job_no_degree_mention,
+        coalesce(job_health_insurance, false) AS job_health_insurance, salary_rate, salary_year_avg,
+        salary_hour_avg, search_location FROM first_rows""",
+    "build_jobs_strict": f"{JOBS_STRICT} SELECT {JOBS_COLS} FROM jobs",
+    "lookup_jobs_dimensions": f"""{JOBS_STRICT},
+        c AS (SELECT DISTINCT md5(company_name) AS company_id, company_name FROM jobs WHERE company_name IS NOT NULL),
+        l AS (SELECT job_location AS location_string, md5(job_location) AS location_id, min(job_country) AS country
+              FROM jobs WHERE job_location IS NOT NULL GROUP BY job_location)
+        SELECT j.job_id, j.company_name, c.company_id, j.job_location, l.location_id, l.country
+        FROM jobs j LEFT JOIN c ON j.company_name = c.company_name LEFT JOIN l ON j.job_location = l.location_string""",
+    "preview_tables": f"""WITH {STAGED} SELECT job_id, job_title, job_title_short,
+        md5(coalesce(company_name, '')) AS company_id, md5(coalesce(job_location, '')) AS location_id,
+        job_via, job_schedule_type, coalesce(job_work_from_home, false) AS job_work_from_home, job_posted_date,
+        coalesce(job_no_degree_mention, false) AS job_no_degree_mention,
+        coalesce(job_health_insurance, false) AS job_health_insurance, salary_rate, salary_year_avg,
+        salary_hour_avg, search_location FROM first_rows ORDER BY job_id LIMIT 5""",
+    "check_not_null_columns": f"""{JOBS_STRICT}, counts AS (
+          UNPIVOT (SELECT {", ".join(f"count(*) FILTER (WHERE {c.strip()} IS NULL) AS {c.strip()}" for c in JOBS_COLS.split(","))} FROM jobs)
+          ON COLUMNS(*) INTO NAME column_name VALUE null_count)
+        SELECT column_name, CAST(null_count AS BIGINT) AS null_count,
+          CASE WHEN null_count = 0 THEN 'pass' ELSE 'fail' END AS status FROM counts""",
+    "remote_share_by_country": f"""{JOBS_STRICT} SELECT job_country, count(*) AS postings,
+        count(*) FILTER (WHERE job_work_from_home) AS remote_postings,
+        count(*) FILTER (WHERE job_work_from_home) / count(*) AS remote_share FROM jobs GROUP BY job_country""",
+    "platform_share_by_title": f"""{JOBS_STRICT} SELECT job_title_short, job_via, count(*) AS postings,
+        count(*) / sum(count(*)) OVER (PARTITION BY job_title_short) AS share FROM jobs GROUP BY job_title_short, job_via""",
+    "company_hiring_leaderboard": f"""{JOBS_STRICT}, g AS (SELECT company_name, count(*) AS postings,
+          count(*) FILTER (WHERE coalesce(job_work_from_home, false)) / count(*) AS remote_share
+          FROM jobs WHERE company_name IS NOT NULL GROUP BY company_name)
+        SELECT CAST(row_number() OVER (ORDER BY postings DESC, company_name) AS INTEGER) AS rank,
+          company_name, postings, remote_share FROM g ORDER BY postings DESC, company_name LIMIT 20""",
+    "dim_company": f"{STAR} SELECT company_key, company_name FROM dim_company",
+    "dim_location": f"{STAR} SELECT location_key, location_string, country FROM dim_location",
+    "dim_date": f"{STAR} SELECT * FROM dim_date",
+    "fact_job_postings": f"{STAR} SELECT * FROM fact",
+    "build_star_schema": f"{STAR} SELECT * FROM fact",
+    "postings_by_company": f"""{STAR} SELECT f.company_key, c.company_name, count(f.job_id) AS postings
+        FROM fact f LEFT JOIN dim_company c USING (company_key) GROUP BY f.company_key, c.company_name""",
+    "postings_by_posted_day": f"""{STAR} SELECT d.date_key, d.day, count(f.job_id) AS postings
+        FROM dim_date d LEFT JOIN fact f USING (date_key) GROUP BY d.date_key, d.day""",
+    "salary_by_company": f"""{STAR} SELECT f.company_key, c.company_name, {_STATS}
+        FROM fact f LEFT JOIN dim_company c USING (company_key) GROUP BY f.company_key, c.company_name""",
+    "salary_by_location": f"""{STAR} SELECT l.country, {_STATS}
+        FROM fact f LEFT JOIN dim_location l USING (location_key) GROUP BY l.country""",
+    "salary_by_month": f"""{STAR} SELECT CAST(date_key // 10000 AS INTEGER) AS year, CAST(date_key // 100 % 100 AS INTEGER) AS month,
+        {_STATS} FROM fact GROUP BY 1, 2""",
+    "salary_by_job_flags": f"""{STAR} SELECT flags_key, (flags_key & 4) <> 0 AS is_remote, (flags_key & 2) <> 0 AS no_degree_mention,
+        (flags_key & 1) <> 0 AS health_insurance, {_STATS} FROM fact GROUP BY flags_key""",
+    "remote_salary_premium": f"""{STAR}, a AS (SELECT CAST(avg(salary_year_avg) FILTER (WHERE flags_key & 4 <> 0) AS DOUBLE) AS remote_avg,
+          CAST(avg(salary_year_avg) AS DOUBLE) AS overall_avg FROM fact)
+        SELECT remote_avg, overall_avg, remote_avg - overall_avg AS premium,
+          CASE WHEN overall_avg <> 0 THEN remote_avg / overall_avg END AS ratio FROM a""",
+}

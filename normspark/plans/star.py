@@ -123,7 +123,7 @@ def _final_stats(partial: DataFrame, keys: list[str]) -> DataFrame:
     aggs = [F.sum("_n").alias("postings")]
     for tag, label in (("y", "year"), ("h", "hour")):
         aggs += [
-            (F.sum(f"_sum_{tag}") / F.sum(f"_cnt_{tag}")).cast("double").alias(f"avg_salary_{label}"),
+            (F.sum(f"_sum_{tag}").cast("double") / F.sum(f"_cnt_{tag}")).alias(f"avg_salary_{label}"),
             F.min(f"_min_{tag}").alias(f"min_salary_{label}"),
             F.max(f"_max_{tag}").alias(f"max_salary_{label}"),
         ]

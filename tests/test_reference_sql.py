@@ -1,0 +1,31 @@
+"""Each job with a DuckDB statement of its result returns exactly that result."""
+
+import os
+
+import duckdb
+import pytest
+
+from normspark import jobs
+from normspark.plans.reference_sql import BY_QUERY
+from tests.compare import assert_same_rows
+
+INPUTS = ["posting_rows", "loaded_jobs", "loaded_companies", "loaded_skills", "loaded_job_skills"]
+JOB_NAMES = {"table_census": "table_census_job"}
+
+
+def duck(data_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in INPUTS:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name + '.parquet')}')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(BY_QUERY))
+def test_job_matches_sql(spark, data_root, name):
+    for folder in ("sf0.01",):
+        data_dir = os.path.join(data_root, folder)
+        job = getattr(jobs, JOB_NAMES.get(name, name))
+        got = job(spark, data_dir)
+        expected = duck(data_dir).execute(BY_QUERY[name]).fetchall()
+        assert_same_rows(got.collect(), expected, got.columns)
