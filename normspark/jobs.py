@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from normspark.functions.skills import type_flat
 from normspark.operators import checks as C
 from normspark.operators.notation import parse_skill_notation
+from normspark.operators.partitioning import materialize, spread
 from normspark.plans import defects, model as M, quality as Q, reports as R, star as S
 from normspark.plans.staging import canonical_staging, first_seen, ingest, stage_rows, with_job_id
 from normspark.schemas import JOBS_COLUMNS, STAGING_COLUMNS
@@ -32,11 +33,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "posting_rows"))
+    return spread(spark.read.parquet(table_path(data_dir, "posting_rows")))
 
 
-def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.postings(raw_rows(spark, data_dir))
+def _postings(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
+    """Deduplicated, parsed postings; ``reused`` checkpoints them for plans that read them twice."""
+    rows = M.postings(raw_rows(spark, data_dir))
+    return materialize(rows) if reused else rows
 
 
 def _model(spark: SparkSession, data_dir: str, profile: str) -> dict[str, DataFrame]:
@@ -175,7 +178,7 @@ def lookup_jobs_dimensions(spark, data_dir):
     Both dimensions grow with the data, so adaptive execution picks broadcast or sort-merge
     from their measured sizes; each is unique on the lookup column, so rows never multiply.
     """
-    rows = _postings(spark, data_dir)
+    rows = _postings(spark, data_dir, reused=True)
     companies = M.companies(rows)
     locations = M.locations(rows, M.STRICT).select(
         F.col("location_string").alias("job_location"), "location_id", "country"
@@ -221,7 +224,7 @@ def normalize_postings_strict(spark, data_dir):
 
 
 def top_skills_by_postings_and_pay(spark, data_dir):
-    return R.top_skills_by_postings_and_pay(_postings(spark, data_dir))
+    return R.top_skills_by_postings_and_pay(_postings(spark, data_dir, reused=True))
 
 
 def company_hiring_leaderboard(spark, data_dir):
@@ -237,7 +240,7 @@ def platform_share_by_title(spark, data_dir):
 
 
 def skill_category_summary(spark, data_dir):
-    return R.skill_category_summary(_postings(spark, data_dir))
+    return R.skill_category_summary(_postings(spark, data_dir, reused=True))
 
 
 def skill_demand_by_month(spark, data_dir):
@@ -296,7 +299,7 @@ def preview_tables(spark, data_dir):
 
 
 def _star(spark, data_dir) -> dict[str, DataFrame]:
-    rows = _postings(spark, data_dir)
+    rows = _postings(spark, data_dir, reused=True)
     model = M.build_model(rows, M.STRICT)
     companies_dim = S.dim_company(model["companies"])
     locations_dim = S.dim_location(model["locations"])
@@ -420,13 +423,10 @@ def skills_per_job(spark, data_dir):
 
 
 def _check_tables(spark, data_dir) -> dict:
-    raw = raw_rows(spark, data_dir)
-    rows = M.postings(raw)
-    return {
-        "staging_jobs": lambda: with_job_id(ingest(raw)),
-        "stg_jobs": lambda: M.stg_jobs(rows),
-        **{name: df for name, df in M.build_model(rows, M.MARTS).items()},
-    }
+    """Staging and the marts model, written once and read back for the checks."""
+    out = run_dir(spark, "checked")
+    _write_staging_and_model(spark, raw_rows(spark, data_dir), out)
+    return stored_check_tables(spark, out)
 
 
 def run_model_schema_tests(spark, data_dir):

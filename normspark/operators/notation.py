@@ -1,9 +1,9 @@
 """Parse the two skill columns of posting rows, natively where the shape allows.
 
 Rows whose skill texts have a regular shape are parsed with Spark SQL functions. The few
-others go through an Arrow-batched pandas UDF holding the pure-Python definition. The two
-sets of rows are split with complementary filters and unioned again, so the Python worker
-only ever sees the irregular rows (a ``when`` would still feed every row to the UDF).
+others are parsed by an Arrow-batched pandas UDF holding the pure-Python definition. Both
+run in one projection: the UDF receives NULL for every row the native path covers and skips
+it without parsing, so the table is read once and only irregular rows cost Python work.
 """
 
 from __future__ import annotations
@@ -27,10 +27,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @pandas_udf(PARSED_STRUCT)
-def _parse_rows(skills: pd.Series, types: pd.Series) -> pd.DataFrame:
+def _parse_rows(skills: pd.Series, types: pd.Series, todo: pd.Series) -> pd.DataFrame:
+    skipped = dict.fromkeys(PARSED_COLUMNS)
     rows = [
-        parse_both(None if pd.isna(a) else a, None if pd.isna(b) else b)
-        for a, b in zip(skills.tolist(), types.tolist())
+        parse_both(None if pd.isna(a) else a, None if pd.isna(b) else b) if flag else skipped
+        for a, b, flag in zip(skills.tolist(), types.tolist(), todo.tolist())
     ]
     return pd.DataFrame(rows, columns=PARSED_COLUMNS)
 
@@ -50,11 +51,14 @@ def parse_skill_notation(df: DataFrame, skills_col: str = "job_skills", types_co
     an object, in key order) and ``_type_all_lists``.
     """
     base = df.columns
-    sv, tv = "_skills_text", "_types_text"
-    prepared = df.withColumn(sv, prepared_text(F.col(skills_col))).withColumn(tv, prepared_text(F.col(types_col)))
-    ok = S.native_ok(F.col(sv), F.col(tv))
-    native_cols = {**S.native_skills(F.col(sv)), **S.native_types(F.col(tv))}
-    native = prepared.where(ok).select(*base, *[native_cols[name].alias(name) for name in S.PARSED_COLUMNS])
-    parsed = prepared.where(~ok).select(*base, _parse_rows(F.col(sv), F.col(tv)).alias("_parsed"))
-    fallback = parsed.select(*base, *[F.col("_parsed")[name].alias(name) for name in S.PARSED_COLUMNS])
-    return native.unionByName(fallback)
+    sv, tv = prepared_text(F.col(skills_col)), prepared_text(F.col(types_col))
+    texts = df.select(*base, sv.alias("_skills_text"), tv.alias("_types_text"))
+    sv, tv = F.col("_skills_text"), F.col("_types_text")
+    ok = S.native_ok(sv, tv)
+    flagged = texts.withColumn("_native", ok)
+    native_cols = {**S.native_skills(sv), **S.native_types(tv)}
+    native = F.struct(*[native_cols[name].alias(name) for name in PARSED_COLUMNS]).cast(PARSED_STRUCT)
+    irregular = ~F.col("_native")
+    fallback = _parse_rows(F.when(irregular, sv), F.when(irregular, tv), irregular)
+    parsed = flagged.select(*base, F.when(F.col("_native"), native).otherwise(fallback).alias("_parsed"))
+    return parsed.select(*base, *[F.col("_parsed")[name].alias(name) for name in PARSED_COLUMNS])

@@ -38,6 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
         return root
     master = spark.sparkContext.master
     if not master.startswith("local"):
