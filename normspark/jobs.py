@@ -530,3 +530,10 @@ def refresh(spark: SparkSession, raw: DataFrame, out_dir: str) -> list[tuple]:
 def refresh_postings_end_to_end(spark, data_dir):
     rows = refresh(spark, raw_rows(spark, data_dir), run_dir(spark, "refresh"))
     return spark.createDataFrame(rows, C.REPORT_SCHEMA)
+
+
+def title_standardizer(spark, data_dir):
+    """Strict postings with standardised titles, missing ones predicted from the scraped title."""
+    from normspark.plans.titles import standardize_titles
+
+    return standardize_titles(_postings(spark, data_dir, reused=True))
