@@ -112,26 +112,14 @@ def skill_pay_by_title(rows: DataFrame) -> DataFrame:
 def skill_cooccurrence_pairs(rows: DataFrame) -> DataFrame:
     """Postings listing both skills, for every unordered pair of different skills.
 
-    Each posting emits the pairs of its own sorted distinct skill list in its row (no join);
-    the pair counts are then aggregated with map-side combining.
+    Each posting emits the pairs of its own distinct skills in its row (each skill with the
+    skills that sort after it; no join), and the pair counts are aggregated with map-side
+    combining. String comparison is byte order, so ``skill_a`` sorts before ``skill_b``.
     """
-    sorted_skills = F.array_sort(F.array_distinct(F.col("_skills_strict")))
-    listed = rows.select(sorted_skills.alias("s")).where(F.size("s") > 1)
-    n = F.size("s")
-    pairs = listed.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(1), n - 1),
-                    lambda i: F.transform(
-                        F.sequence(i + 1, n),
-                        lambda j: F.struct(F.element_at("s", i).alias("skill_a"), F.element_at("s", j).alias("skill_b")),
-                    ),
-                )
-            )
-        ).alias("p")
-    )
-    return pairs.groupBy("p.skill_a", "p.skill_b").agg(F.count(F.lit(1)).alias("postings"))
+    listed = rows.select(F.array_distinct(F.col("_skills_strict")).alias("s")).where(F.size("s") > 1)
+    firsts = listed.select("s", F.explode("s").alias("skill_a"))
+    pairs = firsts.select("skill_a", F.explode(F.filter("s", lambda x: x > F.col("skill_a"))).alias("skill_b"))
+    return pairs.groupBy("skill_a", "skill_b").agg(F.count(F.lit(1)).alias("postings"))
 
 
 def skill_postings(rows: DataFrame) -> DataFrame:
