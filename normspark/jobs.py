@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normspark.functions.skills import type_flat
+from normspark.functions.text import null_if_missing
 from normspark.operators import checks as C
 from normspark.operators.notation import parse_skill_notation
 from normspark.operators.partitioning import materialize, spread
@@ -100,12 +101,11 @@ def dedup_postings_first_seen(spark, data_dir):
 
 
 def check_blank_titles(spark, data_dir):
+    """Raw rows whose staged title is NULL or empty, with the title text as delivered."""
     raw = raw_rows(spark, data_dir)
-    staged_title = stage_rows(raw).select("src_row", F.col("job_title").alias("_title"))
-    blank = staged_title.where(F.coalesce(F.col("_title"), F.lit("")) == "")
-    return blank.join(raw.select("src_row", F.col("job_title").alias("raw_title")), "src_row").select(
-        "src_row", "raw_title"
-    )
+    staged_title = null_if_missing(F.col("job_title"))
+    blank = raw.where(F.coalesce(staged_title, F.lit("")) == "")
+    return blank.select("src_row", F.col("job_title").alias("raw_title"))
 
 
 def quarantine_bad_postings(spark, data_dir):

@@ -2,7 +2,7 @@
 
 Two profiles build it from the same deduplicated postings:
 
-* ``marts`` keeps the behaviour of the SQL models: missing names hash as the empty string,
+* ``marts`` builds the tables as a warehouse's SQL models typically do: missing names hash as the empty string,
   NULL flags become false, only JSON-list skill values contribute, skill items are taken as
   written in ``skills`` but space-trimmed in ``job_skills``, and a location seen with several
   countries gives several ``locations`` rows sharing one id.

@@ -58,7 +58,7 @@ def test_native_and_python_paths_agree(spark, which):
             assert value == want, (a, b, name, value, want)
 
 
-def test_reference_unit_vectors():
+def test_canonical_json_vectors():
     assert json.loads(S.canonical_json("['Python', 'SQL']")[1]) == ["Python", "SQL"]
     assert S.canonical_json('["A","B"]') == ("json_list", '["A", "B"]')
     assert S.canonical_json("")[1] is None and S.canonical_json(None)[1] is None
