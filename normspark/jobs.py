@@ -23,7 +23,7 @@ from normspark.plans import defects, model as M, quality as Q, reports as R, sta
 from normspark.plans.staging import canonical_staging, first_seen, ingest, stage_rows, with_job_id
 from normspark.schemas import JOBS_COLUMNS, STAGING_COLUMNS
 from normspark.session import run_dir
-from normspark.sources.tables import read_table, table_exists, write_table
+from normspark.sources.tables import publish_view, read_table, table_exists, write_table
 
 # Name looked up by the case-insensitive company search job.
 COMPANY_SEARCH_NAME = "northgate STAFFING collective"
@@ -43,10 +43,6 @@ def _postings(spark: SparkSession, data_dir: str, reused: bool = False) -> DataF
     return materialize(rows) if reused else rows
 
 
-def _model(spark: SparkSession, data_dir: str, profile: str) -> dict[str, DataFrame]:
-    return M.build_model(_postings(spark, data_dir), profile)
-
-
 # ------------------------------------------------------------------------------------------
 # Field parsing and staging
 # ------------------------------------------------------------------------------------------
@@ -131,8 +127,6 @@ def skills_parse_fallback_report(spark, data_dir):
 
 def build_stg_jobs(spark, data_dir):
     """The keyed staging view (marts profile), published under the name ``stg_jobs``."""
-    from normspark.sources.tables import publish_view
-
     return publish_view(M.stg_jobs(_postings(spark, data_dir)), "stg_jobs")
 
 

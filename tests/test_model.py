@@ -1,8 +1,8 @@
 """The two model profiles on hand-made postings, plus invariants on delivered data."""
 
+import hashlib
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from normspark import jobs
@@ -10,8 +10,6 @@ from normspark.functions.keys import SEP
 from normspark.plans import model as M
 from tests.helpers import raw_frame
 
-import hashlib
-
 
 def md5(s):
     return hashlib.md5(s.encode("utf-8")).hexdigest()
