@@ -531,3 +531,11 @@ def title_standardizer(spark, data_dir):
     from normspark.plans.titles import standardize_titles
 
     return standardize_titles(_postings(spark, data_dir, reused=True))
+
+
+def company_duplicate_candidates(spark, data_dir):
+    return R.company_duplicate_candidates(_postings(spark, data_dir))
+
+
+def salary_outliers_by_title(spark, data_dir):
+    return R.salary_outliers_by_title(_postings(spark, data_dir, reused=True))

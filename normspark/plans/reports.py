@@ -210,3 +210,56 @@ def skills_parse_fallback_report(parsed_raw: DataFrame) -> DataFrame:
     return parsed_raw.groupBy(F.col("_skills_kind").alias("notation")).agg(
         F.count(F.lit(1)).alias("raw_rows"), F.sum(F.size("_skills_strict")).cast("bigint").alias("items")
     )
+
+
+def company_duplicate_candidates(rows: DataFrame) -> DataFrame:
+    """Companies whose names differ only in case or spacing, with the id to merge them into.
+
+    Within each normalised-name group of two or more companies the survivor is the company
+    with the most postings (ties: smallest ``company_id``). The window runs over companies
+    already aggregated per name, so a group holds one row per name variant.
+    """
+    per_name = rows.where(F.col("company_name").isNotNull()).groupBy("company_name").agg(
+        F.count(F.lit(1)).alias("postings")
+    )
+    named = per_name.select(
+        F.lower(squash_spaces(F.col("company_name"))).alias("normalized"),
+        md5_text(F.col("company_name")).alias("company_id"),
+        "company_name",
+        "postings",
+    )
+    group = Window.partitionBy("normalized")
+    ranked = named.withColumn("_names", F.count(F.lit(1)).over(group)).withColumn(
+        "merge_into_company_id",
+        F.first("company_id").over(group.orderBy(F.col("postings").desc(), F.col("company_id").asc())
+                                   .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    )
+    return ranked.where(F.col("_names") >= 2).select(
+        "normalized", "company_id", "company_name", "postings", "merge_into_company_id"
+    )
+
+
+def salary_outliers_by_title(rows: DataFrame, whisker: float = 1.5, accuracy: int = 10_000) -> DataFrame:
+    """Postings whose yearly salary lies outside the interquartile fences of their title.
+
+    Quartiles per standardised title come from ``percentile_approx`` (a mergeable sketch, so
+    the per-title aggregation stays partial before the shuffle); the fences are
+    ``q1 - whisker * iqr`` and ``q3 + whisker * iqr``. The quartile table has one row per title.
+    """
+    paid = rows.where(F.col("salary_year_avg").isNotNull()).select(
+        "job_id", "job_title_short", F.col("salary_year_avg").cast("double").alias("salary")
+    )
+    quartiles = paid.groupBy("job_title_short").agg(
+        F.percentile_approx("salary", [0.25, 0.75], accuracy).alias("_q")
+    ).select("job_title_short", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    fences = quartiles.select(
+        "job_title_short", "q1", "q3",
+        (F.col("q1") - F.lit(whisker) * (F.col("q3") - F.col("q1"))).alias("low_fence"),
+        (F.col("q3") + F.lit(whisker) * (F.col("q3") - F.col("q1"))).alias("high_fence"),
+    )
+    joined = paid.join(fences, paid["job_title_short"].eqNullSafe(fences["job_title_short"])).drop(
+        fences["job_title_short"]
+    )
+    return joined.where((F.col("salary") < F.col("low_fence")) | (F.col("salary") > F.col("high_fence"))).select(
+        "job_id", "job_title_short", F.col("salary").alias("salary_year_avg"), "q1", "q3", "low_fence", "high_fence"
+    )

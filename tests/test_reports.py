@@ -1,5 +1,6 @@
 """Skill reports, approximate counts and dense keys against brute-force Python versions."""
 
+import math
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -100,3 +101,36 @@ def test_star_laws(spark, sf001):
     per_job = {r["job_id"]: r["skill_count"] for r in jobs.skills_per_job(spark, sf001).collect()}
     from_bridge = Counter(r["job_id"] for r in bridge.collect())
     assert all(per_job[j] == from_bridge.get(j, 0) for j in per_job)
+
+
+def test_duplicate_candidates_merge_into_busiest_variant(spark, sf001):
+    rows = strict_rows(spark, sf001)
+    out = R.company_duplicate_candidates(rows).collect()
+    groups = defaultdict(list)
+    for r in out:
+        groups[r["normalized"]].append(r)
+    assert groups and all(len(g) >= 2 for g in groups.values())
+    for g in groups.values():
+        best = sorted(g, key=lambda r: (-r["postings"], r["company_id"]))[0]
+        assert {r["merge_into_company_id"] for r in g} == {best["company_id"]}
+
+
+def test_salary_outliers_lie_outside_their_fences(spark, sf001):
+    rows = strict_rows(spark, sf001)
+    out = R.salary_outliers_by_title(rows).collect()
+    assert all(r["salary_year_avg"] < r["low_fence"] or r["salary_year_avg"] > r["high_fence"] for r in out)
+    paid = rows.where(F.col("salary_year_avg").isNotNull()).select("job_title_short", "salary_year_avg").collect()
+    by_title = defaultdict(list)
+    for r in paid:
+        by_title[r[0]].append(float(r[1]))
+    for r in out:
+        values = sorted(by_title[r["job_title_short"]])
+        for q, p in ((r["q1"], 0.25), (r["q3"], 0.75)):
+            rank = max(math.ceil(p * len(values)) - 1, 0)
+            assert values[max(rank - 1, 0)] <= q <= values[min(rank + 1, len(values) - 1)]
+    flagged = {r["job_id"] for r in out}
+    fences = {r["job_title_short"]: (r["low_fence"], r["high_fence"]) for r in out}
+    for r in rows.where(F.col("salary_year_avg").isNotNull()).select("job_id", "job_title_short", "salary_year_avg").collect():
+        if r[1] in fences:
+            low, high = fences[r[1]]
+            assert (r[0] in flagged) == (float(r[2]) < low or float(r[2]) > high)
