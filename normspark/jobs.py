@@ -10,6 +10,7 @@ session's shared folder (``spark.checkpoint.dir``) and return what they read bac
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,22 +186,27 @@ def lookup_jobs_dimensions(spark, data_dir):
     )
 
 
+def write_tables(tables: dict[str, DataFrame], out_dir: str, parallelism: int = 8) -> dict[str, str]:
+    """Write independent tables at once (one Spark job per table, submitted from threads)."""
+    paths = {name: os.path.join(out_dir, name) for name in tables}
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for future in [pool.submit(write_table, df, paths[name]) for name, df in tables.items()]:
+            future.result()
+    return paths
+
+
 def normalize(spark: SparkSession, raw: DataFrame, out_dir: str, profile: str) -> DataFrame:
     """Rebuild the five model tables of ``profile`` under ``out_dir``; return their row counts.
 
     The deduplicated, parsed postings are written once (``postings``) and the five tables
-    are derived from that stored copy, parents before children. Each write is a new snapshot,
-    so a rerun replaces every table whole.
+    are derived from that stored copy and written together. Each write is a new snapshot, so
+    a rerun replaces every table whole.
     """
     rows_path = os.path.join(out_dir, "postings")
     write_table(M.postings(raw), rows_path)
     rows = read_table(spark, rows_path)
-    model = M.build_model(rows, profile)
-    counts = []
-    for name in M.MODEL_TABLES:
-        path = os.path.join(out_dir, name)
-        write_table(model[name], path)
-        counts.append((name, read_table(spark, path).count()))
+    paths = write_tables(M.build_model(rows, profile), out_dir)
+    counts = [(name, read_table(spark, paths[name]).count()) for name in M.MODEL_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -354,15 +360,13 @@ def build_star(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, s
         "dim_date": S.dim_date(stored["jobs"]),
         "dim_job_flags": S.dim_job_flags(spark),
     }
-    paths = {}
-    for name, df in dims.items():
-        paths[name] = os.path.join(out_dir, name)
-        write_table(df, paths[name])
+    paths = write_tables(dims, out_dir)
     read = lambda name: read_table(spark, paths[name])
-    paths["bridge_job_skills"] = os.path.join(out_dir, "bridge_job_skills")
-    write_table(S.bridge_job_skills(stored["job_skills"], read("dim_skill")), paths["bridge_job_skills"])
-    paths["fact_job_postings"] = os.path.join(out_dir, "fact_job_postings")
-    write_table(S.fact_job_postings(stored["jobs"], read("dim_company"), read("dim_location")), paths["fact_job_postings"])
+    facts = {
+        "bridge_job_skills": S.bridge_job_skills(stored["job_skills"], read("dim_skill")),
+        "fact_job_postings": S.fact_job_postings(stored["jobs"], read("dim_company"), read("dim_location")),
+    }
+    paths.update(write_tables(facts, out_dir))
     return paths
 
 
@@ -494,8 +498,11 @@ def table_census(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def _write_staging_and_model(spark, raw, out_dir, profile=M.MARTS) -> dict[str, str]:
-    write_table(ingest(raw), os.path.join(out_dir, "staging_jobs"))
-    normalize(spark, raw, out_dir, profile)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        staging = pool.submit(write_table, ingest(raw), os.path.join(out_dir, "staging_jobs"))
+        model = pool.submit(normalize, spark, raw, out_dir, profile)
+        staging.result()
+        model.result()
     return {name: os.path.join(out_dir, name) for name in CENSUS_TABLES}
 
 
