@@ -24,3 +24,9 @@ def parse_decimal(c: Column, dtype: str = SALARY_TYPE, scale: int = 6) -> Column
 def bad_number(raw: Column, parsed: Column) -> Column:
     """True when the text holds a value (not NULL, not a missing token) that is not a number."""
     return ~is_missing(raw) & parsed.isNull()
+
+
+def parse_decimal_strict(c: Column, dtype: str = SALARY_TYPE, scale: int = 6) -> Column:
+    """Like ``parse_decimal`` but text that is not a number fails the job."""
+    parsed = parse_decimal(c, dtype, scale)
+    return F.when(bad_number(c, parsed), F.raise_error(F.concat(F.lit("not a number: "), c))).otherwise(parsed)

@@ -27,6 +27,12 @@ def parse_iso_timestamp(c: Column) -> Column:
     )
 
 
+def parse_iso_timestamp_strict(c: Column) -> Column:
+    """Like ``parse_iso_timestamp`` but a value that does not parse fails the job."""
+    parsed = parse_iso_timestamp(c)
+    return F.when(unparseable_time(c, parsed), F.raise_error(F.concat(F.lit("not an ISO time: "), c))).otherwise(parsed)
+
+
 def unparseable_time(raw: Column, parsed: Column) -> Column:
     """True when the text holds a value (not NULL, not a missing token) that did not parse."""
     return ~is_missing(raw) & parsed.isNull()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from normspark.functions.skills import type_flat
 from normspark.functions.text import null_if_missing
 from normspark.operators import checks as C
+from normspark.operators.lookup import lookup
 from normspark.operators.notation import parse_skill_notation
 from normspark.operators.partitioning import materialize, spread
 from normspark.plans import defects, model as M, quality as Q, reports as R, star as S
@@ -174,16 +175,10 @@ def lookup_jobs_dimensions(spark, data_dir):
     from their measured sizes; each is unique on the lookup column, so rows never multiply.
     """
     rows = _postings(spark, data_dir, reused=True)
-    companies = M.companies(rows)
-    locations = M.locations(rows, M.STRICT).select(
-        F.col("location_string").alias("job_location"), "location_id", "country"
-    )
     base = rows.select("job_id", "company_name", "job_location")
-    return (
-        base.join(companies, "company_name", "left")
-        .join(locations, "job_location", "left")
-        .select("job_id", "company_name", "company_id", "job_location", "location_id", "country")
-    )
+    with_company = lookup(base, M.companies(rows), "company_name", "company_name", ["company_id"])
+    located = lookup(with_company, M.locations(rows, M.STRICT), "job_location", "location_string", ["location_id", "country"])
+    return located.select("job_id", "company_name", "company_id", "job_location", "location_id", "country")
 
 
 def write_tables(tables: dict[str, DataFrame], out_dir: str, parallelism: int = 8) -> dict[str, str]:
