@@ -28,12 +28,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @pandas_udf(PARSED_STRUCT)
 def _parse_rows(skills: pd.Series, types: pd.Series, todo: pd.Series) -> pd.DataFrame:
-    skipped = dict.fromkeys(PARSED_COLUMNS)
-    rows = [
-        parse_both(None if pd.isna(a) else a, None if pd.isna(b) else b) if flag else skipped
-        for a, b, flag in zip(skills.tolist(), types.tolist(), todo.tolist())
-    ]
-    return pd.DataFrame(rows, columns=PARSED_COLUMNS)
+    out = {name: [None] * len(todo) for name in PARSED_COLUMNS}
+    for i in todo.to_numpy().nonzero()[0]:
+        a, b = skills.iat[i], types.iat[i]
+        parsed = parse_both(None if pd.isna(a) else a, None if pd.isna(b) else b)
+        for name in PARSED_COLUMNS:
+            out[name][i] = parsed[name]
+    return pd.DataFrame(out, columns=PARSED_COLUMNS)
 
 
 def prepared_text(c):
