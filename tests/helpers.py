@@ -6,6 +6,7 @@ import datetime as dt
 
 from normspark.schemas import RAW_COLUMNS
 
+# Postings built here are made up for the tests.
 RAW_SCHEMA = "src_row bigint, src_file string, loaded_at timestamp, " + ", ".join(f"{c} string" for c in RAW_COLUMNS)
 
 BASE = {

@@ -9,7 +9,8 @@ from normspark.functions import skills as S
 from normspark.functions.text import MISSING_TOKENS
 from normspark.operators.notation import parse_skill_notation
 
-# Values in every notation the skill columns arrive in, including broken ones.
+# Made-up skill values for the test, in every notation the skill columns arrive in,
+# including deliberately broken ones.
 SKILL_VALUES = [
     "['Python', 'SQL']", '["A","B"]', "", None, "['sql', 'python']", "['r', None]", "('a',)", "['a',]",
     "[' SQL ']", "['', 'SQL']", "['SQL', 'SQL', 'sql']", "[]", "Python, SQL", "python", "{'a': ['x'], 'b': 'y'}",
@@ -90,12 +91,12 @@ def test_marts_lists_keep_null_items_and_map_needs_string_lists(spark):
     assert rows[1]["_skills_marts"] is None and rows[1]["_type_all_lists"] is True
 
 
-def test_native_path_has_no_python_for_regular_rows(spark):
-    df = spark.createDataFrame([(0, "['a', 'b']", "{'k': ['a']}")], "src_row bigint, job_skills string, job_type_skills string")
-    plan = parse_skill_notation(df).select("_skills_strict")._jdf.queryExecution().executedPlan().toString()
-    assert "ArrowEvalPython" in plan
-    native_only = df.select(S.native_ok(F.col("job_skills"), F.col("job_type_skills")).alias("ok")).first()["ok"]
-    assert native_only is True
+def test_regular_shapes_take_the_native_path(spark):
+    regular = [("['a', 'b']", "{'k': ['a']}"), ('["a"]', None), ("sql, c++", '{"k": []}'), (None, None)]
+    irregular = [("('a',)", None), ("['a', None]", None), ("{'a': ['x']}", None), ("1, 2", None), ("['x']", "{'k': 'v'}")]
+    df = spark.createDataFrame(regular + irregular, "job_skills string, job_type_skills string")
+    flags = [r[0] for r in df.select(S.native_ok(F.col("job_skills"), F.col("job_type_skills"))).collect()]
+    assert flags == [True] * len(regular) + [False] * len(irregular)
 
 
 def test_all_delivered_rows_agree(spark, data_root):

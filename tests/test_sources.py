@@ -12,6 +12,7 @@ from tests.helpers import raw_frame
 
 
 def test_csv_round_trip_keeps_quoted_fields_and_nulls_tokens(spark):
+    # Made-up rows with quoting, line breaks, tokens and padding that CSV must carry intact.
     rows = [
         {"job_title": 'Senior "Data" Engineer, Platform\nteam', "company_name": "  Acme  "},
         {"job_title": "NA", "company_name": "N/A", "job_skills": "['a', 'b']"},
