@@ -2,6 +2,7 @@
 
     python -m normspark.cli refresh --data DIR --out OUT
     python -m normspark.cli checks --data DIR --suite schema|staging|basic|foreign_keys|all
+    python -m normspark.cli checks --out OUT --stored   (check tables an earlier refresh wrote)
     python -m normspark.cli normalize --data DIR --out OUT --profile marts|strict
     python -m normspark.cli ingest --data DIR --out OUT   (or --csv PATH for delivered CSV files)
     python -m normspark.cli star --data DIR --out OUT
@@ -57,11 +58,16 @@ def main(argv=None) -> int:
     parser.add_argument("--out", help="folder for written tables")
     parser.add_argument("--profile", choices=M.PROFILES, default=M.MARTS)
     parser.add_argument("--suite", choices=sorted(SUITES), default="all")
+    parser.add_argument("--stored", action="store_true", help="check the tables already written under --out")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = get_session(args.master)
-    raw = _raw(spark, args)
     out = args.out or os.path.join(os.getcwd(), "normspark-out")
+    if args.command == "checks" and args.stored:
+        rows = C.evaluate(jobs.stored_check_tables(spark, out), SUITES[args.suite]())
+        _print_report(rows)
+        return FAILED_EXIT if C.failed(rows) else 0
+    raw = _raw(spark, args)
     if args.command == "ingest":
         print(write_table(ingest(raw), os.path.join(out, "staging_jobs")))
         return 0
