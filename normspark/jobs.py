@@ -541,3 +541,9 @@ def company_duplicate_candidates(spark, data_dir):
 
 def salary_outliers_by_title(spark, data_dir):
     return R.salary_outliers_by_title(_postings(spark, data_dir, reused=True))
+
+
+def posting_changes_since_last_load(spark, data_dir):
+    """Postings of the new batch already in the stored jobs table whose attributes changed."""
+    stored = spark.read.parquet(table_path(data_dir, "loaded_jobs"))
+    return R.posting_changes_since_last_load(M.jobs(_postings(spark, data_dir), M.STRICT), stored)

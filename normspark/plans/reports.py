@@ -263,3 +263,21 @@ def salary_outliers_by_title(rows: DataFrame, whisker: float = 1.5, accuracy: in
     return joined.where((F.col("salary") < F.col("low_fence")) | (F.col("salary") > F.col("high_fence"))).select(
         "job_id", "job_title_short", F.col("salary").alias("salary_year_avg"), "q1", "q3", "low_fence", "high_fence"
     )
+
+
+def posting_changes_since_last_load(new_jobs: DataFrame, stored_jobs: DataFrame) -> DataFrame:
+    """Stored postings delivered again with different values: which columns changed.
+
+    One row per ``job_id`` present in both tables whose values differ in at least one column,
+    with ``changed_columns`` in table order. NULL equals NULL (null-safe comparison). Both sides
+    grow with the data, so the join is a shuffle join on ``job_id`` chosen by the planner.
+    """
+    compared = [c for c in new_jobs.columns if c != "job_id" and c in stored_jobs.columns]
+    new = new_jobs.select("job_id", *[F.col(c).alias(f"_new_{c}") for c in compared])
+    old = stored_jobs.select("job_id", *[F.col(c).alias(f"_old_{c}") for c in compared])
+    joined = new.join(old, "job_id")
+    changed = F.filter(
+        F.array(*[F.when(~F.col(f"_new_{c}").eqNullSafe(F.col(f"_old_{c}")), F.lit(c)) for c in compared]),
+        lambda x: x.isNotNull(),
+    )
+    return joined.select("job_id", changed.alias("changed_columns")).where(F.size("changed_columns") > 0)

@@ -134,3 +134,19 @@ def test_salary_outliers_lie_outside_their_fences(spark, sf001):
         if r[1] in fences:
             low, high = fences[r[1]]
             assert (r[0] in flagged) == (float(r[2]) < low or float(r[2]) > high)
+
+
+def test_posting_changes_match_brute_force(spark, sf001):
+    new = M.jobs(strict_rows(spark, sf001), M.STRICT)
+    stored = spark.read.parquet(f"{sf001}/loaded_jobs.parquet")
+    got = {r["job_id"]: list(r["changed_columns"]) for r in R.posting_changes_since_last_load(new, stored).collect()}
+    old_rows = {r["job_id"]: r.asDict() for r in stored.collect()}
+    expected = {}
+    for r in new.collect():
+        old = old_rows.get(r["job_id"])
+        if old is None:
+            continue
+        changed = [c for c in new.columns if c != "job_id" and r[c] != old[c]]
+        if changed:
+            expected[r["job_id"]] = changed
+    assert got == expected and got
