@@ -547,3 +547,7 @@ def posting_changes_since_last_load(spark, data_dir):
     """Postings of the new batch already in the stored jobs table whose attributes changed."""
     stored = spark.read.parquet(table_path(data_dir, "loaded_jobs"))
     return R.posting_changes_since_last_load(M.jobs(_postings(spark, data_dir), M.STRICT), stored)
+
+
+def skill_demand_growth(spark, data_dir):
+    return R.skill_demand_growth(_postings(spark, data_dir))

@@ -281,3 +281,22 @@ def posting_changes_since_last_load(new_jobs: DataFrame, stored_jobs: DataFrame)
         lambda x: x.isNotNull(),
     )
     return joined.select("job_id", changed.alias("changed_columns")).where(F.size("changed_columns") > 0)
+
+
+def skill_demand_growth(rows: DataFrame) -> DataFrame:
+    """Per skill and month with postings: postings, the previous month's postings and the change.
+
+    ``previous_postings`` is the count of the calendar month before (0 when that month had none),
+    and ``growth`` is the difference. The window runs over monthly counts, so each skill's
+    partition holds at most one row per month.
+    """
+    monthly = skill_demand_by_month(rows).withColumn("_month_index", F.col("year") * 12 + F.col("month") - 1)
+    before = Window.partitionBy("skill").orderBy("_month_index")
+    prior = F.lag("postings").over(before)
+    prior_index = F.lag("_month_index").over(before)
+    previous = F.when(prior_index == F.col("_month_index") - 1, prior).otherwise(F.lit(0)).cast("bigint")
+    out = monthly.withColumn("previous_postings", previous)
+    return out.select(
+        "skill", "year", "month", "postings", "previous_postings",
+        (F.col("postings") - F.col("previous_postings")).alias("growth"),
+    )

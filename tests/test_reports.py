@@ -150,3 +150,13 @@ def test_posting_changes_match_brute_force(spark, sf001):
         if changed:
             expected[r["job_id"]] = changed
     assert got == expected and got
+
+
+def test_skill_demand_growth_matches_monthly_counts(spark, sf001):
+    rows = strict_rows(spark, sf001)
+    monthly = {(r["skill"], r["year"], r["month"]): r["postings"] for r in R.skill_demand_by_month(rows).collect()}
+    for r in R.skill_demand_growth(rows).collect():
+        y, m = (r["year"], r["month"] - 1) if r["month"] > 1 else (r["year"] - 1, 12)
+        assert r["postings"] == monthly[(r["skill"], r["year"], r["month"])]
+        assert r["previous_postings"] == monthly.get((r["skill"], y, m), 0)
+        assert r["growth"] == r["postings"] - r["previous_postings"]
