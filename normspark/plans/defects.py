@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from normspark.functions.flags import parse_flag
@@ -26,7 +26,7 @@ def parse_posted_dates(raw: DataFrame) -> DataFrame:
     return raw.select("src_row", parsed.alias("job_posted_date"), unparseable_time(text, parsed).alias("unparseable"))
 
 
-def _bad_salary(raw_cols: dict) -> F.Column:
+def _bad_salary(raw_cols: dict) -> Column:
     flags = [bad_number(raw_cols[c], parse_decimal(null_if_missing(raw_cols[c]))) for c in SALARY_COLUMNS]
     return flags[0] | flags[1]
 
