@@ -81,7 +81,7 @@ def main(argv=None) -> int:
     if args.command == "refresh":
         rows = jobs.refresh(spark, raw, out)
     else:
-        rows = C.evaluate(jobs._check_tables(spark, args.data), SUITES[args.suite]())
+        rows = C.evaluate(jobs.built_check_tables(spark, args.data), SUITES[args.suite]())
     _print_report(rows)
     return FAILED_EXIT if C.failed(rows) else 0
 

@@ -415,31 +415,31 @@ def skills_per_job(spark, data_dir):
 # ------------------------------------------------------------------------------------------
 
 
-def _check_tables(spark, data_dir) -> dict:
-    """Staging and the marts model, written once and read back for the checks."""
+def built_check_tables(spark, data_dir) -> dict:
+    """Staging and the marts model built from ``data_dir``, written once and read back for checks."""
     out = run_dir(spark, "checked")
     _write_staging_and_model(spark, raw_rows(spark, data_dir), out)
     return stored_check_tables(spark, out)
 
 
 def run_model_schema_tests(spark, data_dir):
-    return C.run_checks(spark, _check_tables(spark, data_dir), Q.schema_tests())
+    return C.run_checks(spark, built_check_tables(spark, data_dir), Q.schema_tests())
 
 
 def run_staging_quality_checks(spark, data_dir):
-    return C.run_checks(spark, _check_tables(spark, data_dir), Q.staging_checks())
+    return C.run_checks(spark, built_check_tables(spark, data_dir), Q.staging_checks())
 
 
 def run_basic_checks(spark, data_dir):
-    return C.run_checks(spark, _check_tables(spark, data_dir), Q.basic_checks())
+    return C.run_checks(spark, built_check_tables(spark, data_dir), Q.basic_checks())
 
 
 def check_foreign_keys(spark, data_dir):
-    return C.run_checks(spark, _check_tables(spark, data_dir), Q.foreign_key_checks())
+    return C.run_checks(spark, built_check_tables(spark, data_dir), Q.foreign_key_checks())
 
 
 def postings_quality_report(spark, data_dir):
-    return C.run_checks(spark, _check_tables(spark, data_dir), Q.all_checks())
+    return C.run_checks(spark, built_check_tables(spark, data_dir), Q.all_checks())
 
 
 CENSUS_TABLES = ("staging_jobs", "companies", "locations", "skills", "jobs", "job_skills")
@@ -447,7 +447,7 @@ CENSUS_TABLES = ("staging_jobs", "companies", "locations", "skills", "jobs", "jo
 
 def check_min_rows(spark, data_dir):
     checks = [C.row_count(name, "min_rows") for name in CENSUS_TABLES]
-    report = C.run_checks(spark, _check_tables(spark, data_dir), checks)
+    report = C.run_checks(spark, built_check_tables(spark, data_dir), checks)
     return report.select("table_name", "observed", "status")
 
 
@@ -467,7 +467,7 @@ def check_unique_keys(spark, data_dir):
 
 
 def key_count_and_distinct(spark, data_dir):
-    tables = _check_tables(spark, data_dir)
+    tables = built_check_tables(spark, data_dir)
     keys = [("stg_jobs", "job_id"), ("jobs", "job_id"), ("companies", "company_id"),
             ("locations", "location_id"), ("skills", "skill_id"), ("job_skills", "id")]
     parts = []
