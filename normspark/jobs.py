@@ -551,3 +551,7 @@ def posting_changes_since_last_load(spark, data_dir):
 
 def skill_demand_growth(spark, data_dir):
     return R.skill_demand_growth(_postings(spark, data_dir))
+
+
+def skill_pay_premium(spark, data_dir):
+    return R.skill_pay_premium(_postings(spark, data_dir, reused=True))

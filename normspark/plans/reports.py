@@ -300,3 +300,32 @@ def skill_demand_growth(rows: DataFrame) -> DataFrame:
         "skill", "year", "month", "postings", "previous_postings",
         (F.col("postings") - F.col("previous_postings")).alias("growth"),
     )
+
+
+def skill_pay_premium(rows: DataFrame) -> DataFrame:
+    """Average yearly pay with a skill against the same standardised title without it.
+
+    Per (title, skill): salaried postings with the skill and their average, salaried postings
+    of that title without the skill and their average, and the difference. "Without" is the
+    title's totals minus the skill's, so only two grouped aggregates and a join of their
+    (small) results are needed; a NULL title is its own group.
+    """
+    salaried = rows.where(F.col("salary_year_avg").isNotNull())
+    per_title = salaried.groupBy("job_title_short").agg(
+        F.count(F.lit(1)).alias("_n_title"), F.sum("salary_year_avg").alias("_sum_title")
+    )
+    pairs = _posting_skills(salaried, STRICT, "job_title_short", "salary_year_avg")
+    per_skill = pairs.groupBy("job_title_short", "skill").agg(
+        F.count(F.lit(1)).alias("with_skill"), F.sum("salary_year_avg").alias("_sum_with")
+    )
+    joined = per_skill.join(per_title, per_skill["job_title_short"].eqNullSafe(per_title["job_title_short"])).drop(
+        per_title["job_title_short"]
+    )
+    without = F.col("_n_title") - F.col("with_skill")
+    avg_with = F.col("_sum_with").cast("double") / F.col("with_skill")
+    avg_without = F.when(without > 0, (F.col("_sum_title") - F.col("_sum_with")).cast("double") / without)
+    return joined.select(
+        "job_title_short", "skill", "with_skill", avg_with.alias("avg_salary_with"),
+        without.alias("without_skill"), avg_without.alias("avg_salary_without"),
+        (avg_with - avg_without).alias("premium"),
+    )

@@ -160,3 +160,24 @@ def test_skill_demand_growth_matches_monthly_counts(spark, sf001):
         assert r["postings"] == monthly[(r["skill"], r["year"], r["month"])]
         assert r["previous_postings"] == monthly.get((r["skill"], y, m), 0)
         assert r["growth"] == r["postings"] - r["previous_postings"]
+
+
+def test_skill_pay_premium_matches_brute_force(spark, sf001):
+    rows = strict_rows(spark, sf001)
+    data = rows.where(F.col("salary_year_avg").isNotNull()).select("job_title_short", "_skills_strict", "salary_year_avg").collect()
+    got = {(r["job_title_short"], r["skill"]): r for r in R.skill_pay_premium(rows).collect()}
+    by_title = defaultdict(list)
+    for r in data:
+        by_title[r[0]].append((set(r[1]), float(r[2])))
+    checked = 0
+    for (title, skill), r in got.items():
+        with_pay = [p for s, p in by_title[title] if skill in s]
+        without = [p for s, p in by_title[title] if skill not in s]
+        assert r["with_skill"] == len(with_pay) and r["without_skill"] == len(without)
+        assert math.isclose(r["avg_salary_with"], sum(with_pay) / len(with_pay), rel_tol=1e-9)
+        if without:
+            assert math.isclose(r["avg_salary_without"], sum(without) / len(without), rel_tol=1e-9)
+        else:
+            assert r["avg_salary_without"] is None and r["premium"] is None
+        checked += 1
+    assert checked == len({(t, s) for t, items in by_title.items() for skills, _ in items for s in skills})
