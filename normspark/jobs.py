@@ -555,3 +555,7 @@ def skill_demand_growth(spark, data_dir):
 
 def skill_pay_premium(spark, data_dir):
     return R.skill_pay_premium(_postings(spark, data_dir, reused=True))
+
+
+def remote_share_by_month(spark, data_dir):
+    return R.remote_share_by_month(_postings(spark, data_dir))

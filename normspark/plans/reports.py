@@ -329,3 +329,14 @@ def skill_pay_premium(rows: DataFrame) -> DataFrame:
         without.alias("without_skill"), avg_without.alias("avg_salary_without"),
         (avg_with - avg_without).alias("premium"),
     )
+
+
+def remote_share_by_month(rows: DataFrame) -> DataFrame:
+    """Postings, remote postings and remote share per calendar month of posting (undated: NULL)."""
+    stats = rows.groupBy(
+        F.year("job_posted_date").alias("year"), F.month("job_posted_date").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count_if(F.col("job_work_from_home") == F.lit(True)).alias("remote_postings"),
+    )
+    return stats.withColumn("remote_share", F.col("remote_postings") / F.col("postings"))

@@ -17,3 +17,9 @@ HIRING_LEADERBOARD_SQL = f"""{JOBS_STRICT}, g AS (SELECT company_name, count(*)
           FROM jobs WHERE company_name IS NOT NULL GROUP BY company_name)
         SELECT CAST(row_number() OVER (ORDER BY postings DESC, company_name) AS INTEGER) AS rank,
           company_name, postings, remote_share FROM g ORDER BY postings DESC, company_name LIMIT 20"""
+
+# remote_share_by_month
+REMOTE_SHARE_BY_MONTH_SQL = f"""{JOBS_STRICT} SELECT CAST(year(job_posted_date) AS INTEGER) AS year,
+        CAST(month(job_posted_date) AS INTEGER) AS month, count(*) AS postings,
+        count(*) FILTER (WHERE job_work_from_home) AS remote_postings,
+        count(*) FILTER (WHERE job_work_from_home) / count(*) AS remote_share FROM jobs GROUP BY 1, 2"""

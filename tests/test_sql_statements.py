@@ -41,6 +41,7 @@ STATED = [
     ("preview_tables", model_sql.JOBS_PREVIEW_SQL),
     ("remote_salary_premium", star_sql.REMOTE_PREMIUM_SQL),
     ("remote_share_by_country", reports_sql.REMOTE_SHARE_SQL),
+    ("remote_share_by_month", reports_sql.REMOTE_SHARE_BY_MONTH_SQL),
     ("repost_detection", staging_sql.REPOSTED_KEYS_SQL),
     ("salary_by_company", star_sql.SALARY_BY_COMPANY_SQL),
     ("salary_by_job_flags", star_sql.SALARY_BY_FLAGS_SQL),
