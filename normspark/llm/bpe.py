@@ -1,8 +1,9 @@
 """Byte-level BPE encoding by certain cuts, and decoding.
 
 A pair of bytes that no vocabulary token contains can never be merged, so wherever it
-occurs in a text two tokens meet. Texts are cut at such pairs in front of white space, where
-the tokenizer's own split pattern also starts a new piece. Each fragment is then encoded on
+occurs in a text two tokens meet. Texts are cut at such pairs in front of white space and
+between words and punctuation, where the tokenizer's own split pattern starts a new piece or
+goes on as before. Each fragment is then encoded on
 its own, mostly from a memo of fragments seen before, and the ids are concatenated. The
 result equals encoding the whole text at once.
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import json
 import re
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +28,10 @@ WHITE_SPACE = b" \t\n\r\x0b\x0c"
 # A memo of this many fragments takes about 200 MB; it starts afresh when full.
 MEMO_FRAGMENTS = 1_000_000
 MEMO_FRAGMENT_BYTES = 40
-# One piece of the split pattern each: a word with at most one space before it, and the
-# punctuation after it (no apostrophe, which may open a contraction).
-SIMPLE_FRAGMENT = re.compile(
-    rb"( ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]+)?"
-)
+# ASCII punctuation without the apostrophe, which may open a contraction.
+PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+# A word with at most one space before it is one piece of the split pattern.
+WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
 
 
 def byte_characters() -> dict[int, str]:
@@ -57,16 +58,21 @@ def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
 def cut_pattern(tokens: list[bytes]) -> re.Pattern:
     """Matches the fragments of a text between certain cuts.
 
-    A cut lies between a byte that is not white space and a white-space byte, where no
-    token holds the pair. Bytes that some token joins to white space after them (the end
-    of a no-break space, say) never end a fragment.
+    Cuts lie in front of white space that follows another byte, and in front of punctuation
+    that follows neither white space nor punctuation, if no token holds the pair of bytes.
+    Bytes that some token joins to white space or punctuation (the end of a no-break space,
+    say) never end a fragment.
     """
     inside = {pair for t in tokens for pair in zip(t, t[1:])}
-    joined = bytes(sorted({a for a, b in inside if b in WHITE_SPACE and a not in WHITE_SPACE}))
-    space = b"[" + re.escape(WHITE_SPACE) + b"]"
-    other = b"[^" + re.escape(WHITE_SPACE) + b"]"
-    more = b"(?:(?<=[" + re.escape(joined) + b"])" + space + b"+" + other + b"*)*" if joined else b""
-    return re.compile(space + b"*" + other + b"+" + more + b"|" + space + b"+")
+    marks = WHITE_SPACE + PUNCTUATION
+    joined = bytes(sorted({a for a, b in inside if b in marks and a not in marks}))
+    if any(b in WHITE_SPACE and a in PUNCTUATION for a, b in inside):
+        raise ValueError("a token holds punctuation before white space; these cuts do not apply")
+    space, mark, both = (re.escape(x) for x in (WHITE_SPACE, PUNCTUATION, marks))
+    more = b"(?:(?<=[" + re.escape(joined) + b"])[" + both + b"]+[^" + both + b"]*)*" if joined else b""
+    return re.compile(
+        b"[" + space + b"]*(?:[^" + both + b"]+" + more + b"|[" + mark + b"]+)|[" + space + b"]+"
+    )
 
 
 class _Memo(dict):
@@ -76,7 +82,7 @@ class _Memo(dict):
         self.encode = encode
 
     def __missing__(self, fragment: bytes) -> bytes:
-        ids = np.array(self.encode(fragment), "<u4").tobytes()
+        ids = self.encode(fragment)
         if len(fragment) <= MEMO_FRAGMENT_BYTES:
             if len(self) >= MEMO_FRAGMENTS:
                 self.clear()
@@ -93,29 +99,42 @@ class Codec:
         self.tokenizer.no_padding()
         parts = json.loads(spec)
         splits = (parts.get("pre_tokenizer") or {}).get("type") == "ByteLevel" and parts["pre_tokenizer"]["use_regex"]
-        added = [t["content"] for t in parts.get("added_tokens", [])]
+        added = {t["content"]: t["id"] for t in parts.get("added_tokens", [])}
         if not splits or parts["pre_tokenizer"]["add_prefix_space"] or parts.get("normalizer"):
             raise ValueError("certain cuts need a byte-level tokenizer without normalisation or added spaces")
-        if any(re.search(r"\s", t) for t in added):
-            raise ValueError("special tokens with white space could be cut apart")
+        if any(t[k] for t in parts.get("added_tokens", []) for k in ("single_word", "lstrip", "rstrip", "normalized")):
+            raise ValueError("special tokens that depend on the text around them are not supported")
+        self.special_ids = {t.encode(): pack("<I", i) for t, i in added.items()}
+        self.special = re.compile(b"(" + b"|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True))) + b")")
         self.tokens = token_bytes(self.tokenizer)
         self.fragments = cut_pattern([t for i, t in enumerate(self.tokens) if self.tokenizer.id_to_token(i) not in added])
-        # A special token of letters or one that starts inside a word must be looked for in every fragment.
-        self.simple = SIMPLE_FRAGMENT if all(re.match(r"<.*\w", t) for t in added) else re.compile(rb"(?!)")
         self.characters = {b: c for b, c in byte_characters().items() if chr(b) != c}
+        self.model = self.tokenizer.model
         self.memo = _Memo(self._encode_fragment)
 
-    def _encode_fragment(self, fragment: bytes) -> list[int]:
-        if simple := self.simple.fullmatch(fragment):
-            pieces = (p.decode("latin-1").translate(self.characters) for p in simple.groups() if p)
-            return [t.id for piece in pieces for t in self.tokenizer.model.tokenize(piece)]
-        return self.tokenizer.encode(fragment.decode(), add_special_tokens=False).ids
+    def _encode_fragment(self, fragment: bytes) -> bytes:
+        bare = fragment.removeprefix(b" ")
+        if bare.isalpha() or WORD.fullmatch(fragment):
+            word = bare.decode("latin-1")
+            word = word if bare.isascii() else word.translate(self.characters)
+            word = self.characters[0x20] + word if len(bare) < len(fragment) else word
+            ids = [t.id for t in self.model.tokenize(word)]
+        else:
+            ids = self.tokenizer.encode(fragment.decode(), add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        return b"".join(map(self.memo.__getitem__, self.fragments.findall(text.encode())))
+        data = text.encode()
+        if self.special_ids and self.special.search(data):
+            parts = self.special.split(data)
+            return b"".join(self.special_ids[p] if i % 2 else self._encode_plain(p) for i, p in enumerate(parts))
+        return self._encode_plain(data)
+
+    def _encode_plain(self, data: bytes) -> bytes:
+        return b"".join(map(self.memo.__getitem__, self.fragments.findall(data)))
 
     def decode(self, ids: bytes) -> str:
         """The text of ids as ``encode`` returns them; bytes that are no UTF-8 become U+FFFD."""

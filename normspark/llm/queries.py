@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from normspark.llm import bpe, token_files
+from normspark.llm import bpe, decontaminate, divergence, secret_spans, token_files
 from normspark.llm.texts import read_folder_table, tokenizer_file
 from normspark.session import run_dir
 
@@ -23,3 +23,19 @@ def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document to BPE ids, decode them, and return digests of both."""
     return bpe.encoding_digests(read_folder_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER))
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, keys and other secrets in every document."""
+    return secret_spans.secret_digests(read_folder_table(spark, data_dir, "documents"))
+
+
+def judge_writing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word statistics of every document and whether its writing is usual for its language."""
+    return divergence.quality_rules(read_folder_table(spark, data_dir, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages in every document."""
+    benchmark = read_folder_table(spark, data_dir, "benchmark")
+    return decontaminate.passage_digests(read_folder_table(spark, data_dir, "documents"), benchmark)

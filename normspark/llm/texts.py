@@ -7,7 +7,10 @@ import os
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType, _parse_datatype_string
 
 # Text held in one output batch, in characters: bounds a worker's memory with long documents.
 BATCH_CHARS = 8_000_000
@@ -17,43 +20,48 @@ def read_folder_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def map_texts(df: DataFrame, make_row, schema: str, keys: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
-    """One output row per input row: the ``keys`` columns, then what ``make_row()(text)`` returns.
+def map_values(df: DataFrame, make_row, schema: str, keys: tuple[str, ...], value: str) -> DataFrame:
+    """One output row per input row: the ``keys`` columns, then what ``make_row()(value)`` returns.
 
-    ``make_row`` is called once per task and returns the function applied to each text, a
-    null text being passed as ``None``. ``schema`` names the columns after the keys.
+    ``make_row`` is called once per task and returns the function applied to each value of
+    the column ``value``, nulls being passed as ``None``; it returns a tuple with the
+    columns that ``schema`` names. The order of rows is kept.
     """
-    kept = df.select(*keys, text)
-    full = ", ".join([*(f"`{k}` {kept.schema[k].dataType.simpleString()}" for k in keys), schema])
-    arrow_types = _arrow_schema(df.sparkSession, full)
+    kept = df.select(*keys, value)
+    out = StructType([*kept.select(*keys).schema.fields, *_parse_datatype_string(schema).fields])
+    arrow = to_arrow_schema(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = make_row()
         for batch in batches:
-            for part in slices(batch, batch.num_columns - 1):
-                made = [row(t) for t in part.column(part.num_columns - 1).to_pylist()]
-                columns = [part.column(i).cast(arrow_types.field(i).type) for i in range(len(keys))]
-                for i, values in enumerate(zip(*made, strict=True)):
-                    columns.append(pa.array(values, arrow_types.field(len(keys) + i).type))
-                yield pa.RecordBatch.from_arrays(columns, schema=arrow_types)
+            for part in slices(batch, len(keys)):
+                made = [row(v) for v in part.column(len(keys)).to_pylist()]
+                columns = [part.column(i).cast(arrow.field(i).type) for i in range(len(keys))]
+                columns += [
+                    pa.array([m[i] for m in made], arrow.field(len(keys) + i).type) for i in range(len(arrow) - len(keys))
+                ]
+                yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
-    return kept.mapInArrow(run, full)
+    return kept.mapInArrow(run, out)
 
 
-def _arrow_schema(spark: SparkSession, ddl: str) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
-
-    return to_arrow_schema(_parse_datatype_string(ddl))
+def map_texts(df: DataFrame, make_row, schema: str, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``map_values`` over the column ``text``."""
+    return map_values(df, make_row, schema, keys, "text")
 
 
 def slices(batch: pa.RecordBatch, column: int, limit: int = BATCH_CHARS) -> Iterator[pa.RecordBatch]:
-    """Consecutive non-empty pieces of ``batch`` whose texts in ``column`` hold about ``limit`` bytes."""
+    """Consecutive non-empty pieces of ``batch`` whose texts in ``column`` hold about ``limit`` bytes.
+
+    Columns of another type are not measured: their batches pass whole.
+    """
     if batch.num_rows == 0:
         return
-    import pyarrow.compute as pc
-
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    values = batch.column(column)
+    if not pa.types.is_string(values.type) and not pa.types.is_large_string(values.type):
+        yield batch
+        return
+    sizes = pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False)
     start, held = 0, 0
     for i, size in enumerate(sizes):
         if i > start and held + size > limit:
