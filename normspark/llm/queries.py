@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from normspark.llm import bpe, decontaminate, divergence, secret_spans, token_files
+from normspark.llm import (
+    bpe,
+    decontaminate,
+    divergence,
+    host_trust,
+    private_data,
+    secret_spans,
+    token_files,
+    toxicity,
+)
 from normspark.llm.texts import read_folder_table, tokenizer_file
 from normspark.session import run_dir
 
@@ -39,3 +48,19 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages in every document."""
     benchmark = read_folder_table(spark, data_dir, "benchmark")
     return decontaminate.passage_digests(read_folder_table(spark, data_dir, "documents"), benchmark)
+
+
+def judge_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every toxicity category for every document."""
+    labels = read_folder_table(spark, data_dir, "labels")
+    return toxicity.score_toxicity(read_folder_table(spark, data_dir, "documents"), labels)
+
+
+def find_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return private_data.private_data_digests(read_folder_table(spark, data_dir, "documents"))
+
+
+def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or by the links of its host."""
+    return host_trust.judge_pages(read_folder_table(spark, data_dir, "pages"))
