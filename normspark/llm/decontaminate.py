@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
@@ -183,3 +184,21 @@ def cut_words(text: str, numbers: list[int]) -> str:
     if not cut:
         kept.append(text[last:])
     return "\n\n".join(k for k in kept if k)
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` with every benchmark passage cut out of ``text``; ``n_chars``, if there, follows the new text."""
+    found = find_passages(docs, benchmark)
+    kept, at = docs.schema, docs.columns.index("text")
+
+    def run(batches):
+        for batch in batches:
+            if not pc.any(pc.greater(pc.list_value_length(batch.column("hit_words")), 0)).as_py():
+                yield batch.select(kept.names)
+                continue
+            texts, hits = batch.column("text").to_pylist(), batch.column("hit_words").to_pylist()
+            cut = pa.array([cut_words(t, h) if h else t for t, h in zip(texts, hits)], batch.column("text").type)
+            yield batch.set_column(at, "text", cut).select(kept.names)
+
+    result = found.mapInArrow(run, kept)
+    return result.withColumn("n_chars", F.length("text").cast(kept["n_chars"].dataType)) if "n_chars" in kept.names else result

@@ -145,53 +145,78 @@ CANDIDATES = (
 )
 
 
-def find_private_data(docs: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The ``keys`` columns with ``spans``, a list of (kind, start, end) in code points."""
-
-    def make_row():
-        def row(text):
-            if not text:
-                return [], []
-            base = base_spans(text)
-            listed = [(a, b, True) for _, a, b in base]
-            taken = sorted((a, b) for _, a, b in base)
-            for m in CANDIDATE.finditer(text):
-                while taken and taken[0][1] <= m.start():
-                    taken.pop(0)
-                if not taken or taken[0][0] >= m.end():
-                    listed.append((*m.span(), False))
-            out = []
-            for a, b, fixed in listed:
-                votes, features = judged(text, a, b)
-                out.append({"start": a, "end": b, "fixed": fixed, "votes": votes, "features": features})
-            return [{"kind": k, "start": a, "end": b} for k, a, b in base], out
+def judged_spans(text: str | None) -> tuple[list[dict], list[dict]]:
+    """The fixed patterns' spans, and every candidate span with its votes and features."""
+    if not text:
+        return [], []
+    base = base_spans(text)
+    listed = [(a, b, True) for _, a, b in base]
+    taken, passed = sorted((a, b) for _, a, b in base), 0
+    for m in CANDIDATE.finditer(text):
+        while passed < len(taken) and taken[passed][1] <= m.start():
+            passed += 1
+        if passed == len(taken) or taken[passed][0] >= m.end():
+            listed.append((*m.span(), False))
+    out = []
+    for a, b, fixed in listed:
+        votes, features = judged(text, a, b)
+        out.append({"start": a, "end": b, "fixed": fixed, "votes": votes, "features": features})
+    return [{"kind": k, "start": a, "end": b} for k, a, b in base], out
+
+
+def train(candidates: DataFrame) -> np.ndarray:
+    """The span classifier's weights from the column ``judged``.
+
+    Votes and features take few values, so their counts are small however many candidates there are.
+    """
+    patterns = candidates.select(F.explode("judged").alias("j")).groupBy("j.votes", "j.features").count().collect()
+    if not patterns:
+        return np.zeros(len(FEATURES) + 1)
+    patterns.sort(key=lambda r: (r.votes, r.features))
+    votes, features = (np.array([r[i] for r in patterns]) for i in (0, 1))
+    counts = np.array([r[2] for r in patterns], "f8")
+    return fit_classifier(features, reliabilities(votes, counts), counts)
+
+
+def accepted(base: list[dict], candidates: list[dict], weights: np.ndarray) -> list[tuple[str, int, int]]:
+    """The fixed spans, and the candidates that two labelers and the classifier take for personal data."""
+    spans = [(s["kind"], s["start"], s["end"]) for s in base]
+    for c in candidates:
+        if not c["fixed"] and c["votes"].count(1) > 1:
+            if 1 / (1 + np.exp(-(weights[:-1] @ np.array(c["features"]) + weights[-1]))) >= ACCEPT:
+                spans.append(("other", c["start"], c["end"]))
+    return spans
 
-        return row
 
-    found = materialize(map_texts(docs, make_row, CANDIDATES, keys))
-    # Votes and features take few values, so their counts are small however many candidates there are.
-    patterns = found.select(F.explode("judged").alias("j")).groupBy("j.votes", "j.features").count().collect()
-    patterns.sort(key=lambda r: (r.votes, r.features))
-    weights = np.zeros(len(FEATURES) + 1)
-    if patterns:
-        votes, features = (np.array([r[i] for r in patterns]) for i in (0, 1))
-        counts = np.array([r[2] for r in patterns], "f8")
-        weights = fit_classifier(features, reliabilities(votes, counts), counts)
+def find_private_data(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``spans``, a list of (kind, start, end) in code points. Texts are read once."""
+    found = materialize(map_texts(docs, lambda: judged_spans, CANDIDATES))
+    weights = train(found)
 
-    def make_verdict():
+    def make_row():
         def row(value):
-            spans = [(s["kind"], s["start"], s["end"]) for s in value["base"]]
-            for c in value["judged"]:
-                if not c["fixed"] and c["votes"].count(1) > 1:
-                    score = 1 / (1 + np.exp(-(weights[:-1] @ np.array(c["features"]) + weights[-1])))
-                    if score >= ACCEPT:
-                        spans.append(("other", c["start"], c["end"]))
+            spans = accepted(value["base"], value["judged"], weights)
             return ([{"kind": k, "start": a, "end": b} for k, a, b in spans],)
 
         return row
 
-    both = found.select(*keys, F.struct("base", "judged").alias("value"))
-    return map_values(both, make_verdict, "spans array<struct<kind:string,start:int,end:int>>", keys, "value")
+    both = found.select("doc_id", F.struct("base", "judged").alias("value"))
+    return map_values(both, make_row, "spans array<struct<kind:string,start:int,end:int>>", ("doc_id",), "value")
+
+
+def masked(docs: DataFrame) -> DataFrame:
+    """``docs`` with personal data masked in ``text``; ``n_chars``, if there, follows the new text.
+
+    The texts are read twice, to train and to mask, rather than stored between.
+    """
+    weights = train(map_texts(docs, lambda: judged_spans, CANDIDATES))
+
+    def make_row():
+        return lambda text: (text and mask(text, accepted(*judged_spans(text), weights)),)
+
+    others = tuple(c for c in docs.columns if c != "text")
+    result = map_texts(docs, make_row, "text string", others).select(*docs.columns)
+    return result.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in others else result
 
 
 def private_data_digests(docs: DataFrame) -> DataFrame:

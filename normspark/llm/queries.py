@@ -9,6 +9,8 @@ from normspark.llm import (
     decontaminate,
     divergence,
     host_trust,
+    language_model,
+    near_duplicates,
     private_data,
     secret_spans,
     token_files,
@@ -64,3 +66,14 @@ def find_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's url is allowed, by rule or by the links of its host."""
     return host_trust.judge_pages(read_folder_table(spark, data_dir, "pages"))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class, near-duplicate group and number of similar documents of every document."""
+    return near_duplicates.near_duplicates(read_folder_table(spark, data_dir, "documents"))
+
+
+def judge_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The perplexity of every document, and whether it is usual for its language."""
+    labels = read_folder_table(spark, data_dir, "labels")
+    return language_model.perplexities(read_folder_table(spark, data_dir, "documents"), labels)

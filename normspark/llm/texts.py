@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -27,7 +28,7 @@ def map_values(df: DataFrame, make_row, schema: str, keys: tuple[str, ...], valu
     the column ``value``, nulls being passed as ``None``; it returns a tuple with the
     columns that ``schema`` names. The order of rows is kept.
     """
-    kept = df.select(*keys, value)
+    kept = df.select(*keys, F.col(value).alias("_value"))
     out = StructType([*kept.select(*keys).schema.fields, *_parse_datatype_string(schema).fields])
     arrow = to_arrow_schema(out)
 
