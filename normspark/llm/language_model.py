@@ -108,9 +108,9 @@ def perplexities(docs: DataFrame, labels: DataFrame) -> DataFrame:
     A language without trusted documents has no threshold, and keeps all.
     """
     trusted = trusted_ids(labels)
-    model = docs.sparkSession.sparkContext.broadcast(
-        kneser_ney(count_ngrams(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi")))
-    )
+    # Labels grow with the documents, so both sides are dealt by id.
+    texts = docs.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left_semi")
+    model = docs.sparkSession.sparkContext.broadcast(kneser_ney(count_ngrams(texts)))
 
     def make_row():
         table = model.value
