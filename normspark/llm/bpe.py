@@ -70,9 +70,9 @@ def cut_pattern(tokens: list[bytes]) -> re.Pattern:
         raise ValueError("a token holds punctuation before white space; these cuts do not apply")
     space, mark, both = (re.escape(x) for x in (WHITE_SPACE, PUNCTUATION, marks))
     more = b"(?:(?<=[" + re.escape(joined) + b"])[" + both + b"]+[^" + both + b"]*)*" if joined else b""
-    return re.compile(
-        b"[" + space + b"]*(?:[^" + both + b"]+" + more + b"|[" + mark + b"]+)|[" + space + b"]+"
-    )
+    # Punctuation may go on with an apostrophe or a mark beyond ASCII: then there is no cut before white space.
+    marked = b"[" + mark + b"]+(?:['\x80-\xff][^" + space + b"]*)?"
+    return re.compile(b"[" + space + b"]*(?:[^" + both + b"]+" + more + b"|" + marked + b")|[" + space + b"]+")
 
 
 class _Memo(dict):

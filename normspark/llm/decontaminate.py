@@ -113,11 +113,11 @@ def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, str | None]]]:
         yield block
 
 
-FOUND = {"n_words": LongType(), "hit_words": ArrayType(LongType()), "items": ArrayType(StringType())}
+FOUND = {"_n_words": LongType(), "_hit_words": ArrayType(LongType()), "_items": ArrayType(StringType())}
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Per document: its number of words, the numbers of those inside benchmark windows, and the items found.
+    """Adds `_n_words`, the numbers of the words inside benchmark windows (`_hit_words`), and the `_items` found.
 
     Other columns of ``docs`` are kept, ``text`` included. Documents are not shuffled.
     """
@@ -144,8 +144,8 @@ def _search_block(docs: DataFrame, items, earlier) -> DataFrame:
                 found = windows.search(part.column(text).to_pylist())
                 hits, listed = [f[1].tolist() for f in found], [sorted(f[2]) for f in found]
                 if earlier:
-                    hits = [sorted({*a, *b}) for a, b in zip(hits, part.column("hit_words").to_pylist())]
-                    listed = [sorted({*a, *b}) for a, b in zip(listed, part.column("items").to_pylist())]
+                    hits = [sorted({*a, *b}) for a, b in zip(hits, part.column("_hit_words").to_pylist())]
+                    listed = [sorted({*a, *b}) for a, b in zip(listed, part.column("_items").to_pylist())]
                 yield pa.RecordBatch.from_arrays(
                     [
                         *part.columns[: len(names)],
@@ -153,7 +153,7 @@ def _search_block(docs: DataFrame, items, earlier) -> DataFrame:
                         pa.array(hits, pa.list_(pa.int64())),
                         pa.array(listed, pa.list_(pa.string())),
                     ],
-                    names=[*names, "n_words", "hit_words", "items"],
+                    names=[*names, *FOUND],
                 )
 
     return docs.mapInArrow(run, schema)
@@ -164,11 +164,11 @@ def passage_digests(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = find_passages(docs.select("doc_id", "text"), benchmark)
     return found.select(
         "doc_id",
-        "n_words",
-        F.size("hit_words").cast("bigint").alias("n_hit"),
-        F.size("items").cast("bigint").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        (F.size("hit_words") > 0).alias("contaminated"),
+        F.col("_n_words").alias("n_words"),
+        F.size("_hit_words").cast("bigint").alias("n_hit"),
+        F.size("_items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("_items", ","), 256).alias("items_sha256"),
+        (F.size("_hit_words") > 0).alias("contaminated"),
     )
 
 
@@ -193,10 +193,10 @@ def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            if not pc.any(pc.greater(pc.list_value_length(batch.column("hit_words")), 0)).as_py():
+            if not pc.any(pc.greater(pc.list_value_length(batch.column("_hit_words")), 0)).as_py():
                 yield batch.select(kept.names)
                 continue
-            texts, hits = batch.column("text").to_pylist(), batch.column("hit_words").to_pylist()
+            texts, hits = batch.column("text").to_pylist(), batch.column("_hit_words").to_pylist()
             cut = pa.array([cut_words(t, h) if h else t for t, h in zip(texts, hits)], batch.column("text").type)
             yield batch.set_column(at, "text", cut).select(kept.names)
 

@@ -49,14 +49,14 @@ def traits_of(text: str | None) -> set[str]:
     return words | {w[:n] + "*" for w in words for n in BEGINNINGS if len(w) >= n}
 
 
-def without_near_copies(listed: list[set[str]]) -> list[int]:
+def without_near_copies(texts: list[str | None]) -> list[int]:
     """Places of the texts left when texts that share most words with an earlier one are skipped.
 
     Copies would make every word of a copied toxic text look telling.
     """
     seen, kept = set(), []
-    for i, traits in enumerate(listed):
-        data = [t.encode() for t in traits if t[-1] != "*"]
+    for i, text in enumerate(texts):
+        data = [w.encode() for w in set(words_of(text))]
         keys = {(seed, *sorted(crc32(w, seed) for w in data)[:3]) for seed in range(4)}
         if seen.isdisjoint(keys):
             kept.append(i)
@@ -64,13 +64,19 @@ def without_near_copies(listed: list[set[str]]) -> list[int]:
     return kept
 
 
-def telling_traits(listed: list[set[str]], toxic: np.ndarray) -> list[str]:
-    with_toxic = Counter(t for traits, bad in zip(listed, toxic) if bad for t in traits)
-    n_bad, n_good = max(toxic.sum(), 1), max(len(toxic) - toxic.sum(), 1)
-    frequent = {t for t, n in with_toxic.items() if n >= MIN_DOCUMENTS}
-    with_good = Counter(t for traits, bad in zip(listed, toxic) if not bad for t in traits & frequent)
+def telling_traits(texts: list[str | None], toxic: list[bool]) -> list[str]:
+    """Traits that toxic texts hold clearly more often. Only one text's traits are held beside the counts."""
+    n_bad, n_good = max(sum(toxic), 1), max(len(toxic) - sum(toxic), 1)
+    with_toxic, with_good = Counter(), Counter()
+    for text, bad in zip(texts, toxic):
+        if bad:
+            with_toxic.update(traits_of(text))
+    with_toxic = {t: n for t, n in with_toxic.items() if n >= MIN_DOCUMENTS}
+    for text, bad in zip(texts, toxic):
+        if not bad:
+            with_good.update(traits_of(text) & with_toxic.keys())
     chosen = []
-    for t in sorted(frequent):
+    for t in sorted(with_toxic):
         a, b = with_toxic[t], with_good[t]
         share = (a + b + 1) / (n_bad + n_good + 2)
         if (a / n_bad - b / n_good) / np.sqrt(share * (1 - share) * (1 / n_bad + 1 / n_good)) >= TELLING:
@@ -117,20 +123,19 @@ class Chain:
     """The trained models in order, and the words they know. Texts without any of these score 0."""
 
     def __init__(self, texts: list[str | None], toxic: list[bool]):
-        listed = [traits_of(t) for t in texts]
-        chosen = without_near_copies(listed)
-        listed, toxic = [listed[i] for i in chosen], [toxic[i] for i in chosen]
-        known = telling_traits(listed, np.array(toxic, "f8"))
+        chosen = without_near_copies(texts)
+        texts, toxic = [texts[i] for i in chosen], [toxic[i] for i in chosen]
+        known = telling_traits(texts, toxic)
         self.numbers = {w: i for i, w in enumerate(known)}
         self.names = [*CATEGORIES, "toxic"]
         self.models: list[Linear] = []
-        docs = [np.array(sorted(self.numbers[w] for w in ws if w in self.numbers), "i8") for ws in listed]
+        docs = [np.array(sorted(self.numbers[t] for t in traits_of(x) & self.numbers.keys()), "i8") for x in texts]
         truth = np.array(toxic, "f8")
         fold = np.arange(len(docs)) % FOLDS
         before = np.zeros((len(docs), 0))
         for name in self.names:
             marks = CATEGORIES.get(name)
-            wanted = truth * [marks is None or not set(ws).isdisjoint(marks) for ws in listed] if docs else truth
+            wanted = truth if marks is None else truth * np.array([not set(words_of(x)).isdisjoint(marks) for x in texts], "f8")
             held_out = np.zeros(len(docs))
             for k in range(FOLDS):
                 seen, unseen = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
@@ -169,7 +174,8 @@ def train(docs: DataFrame, labels: DataFrame) -> bytes:
         chain = Chain([r[1] for r in rows], [r[2] for r in rows])
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(chain)], pa.binary())], names=["chain"])
 
-    return bytes(training_sample(docs, labels).repartition(1).mapInArrow(run, "chain binary").first().chain)
+    trained = training_sample(docs, labels).repartition(1).mapInArrow(run, "chain binary").first()
+    return bytes(trained.chain) if trained else pickle.dumps(Chain([], []))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
