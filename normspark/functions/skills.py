@@ -64,7 +64,9 @@ def canonical_json(s: str | None) -> tuple[str, str | None]:
     ok, value = parse_notation(s)
     if ok:
         try:
-            return kind_of(value), json.dumps(value, ensure_ascii=False, allow_nan=False)
+            # Reading the text back merges keys that become equal as text; the later value stays.
+            value = json.loads(json.dumps(value, allow_nan=False))
+            return kind_of(value), json.dumps(value, ensure_ascii=False)
         except (TypeError, ValueError):
             pass
     return KIND_TEXT, s
@@ -137,11 +139,11 @@ def object_entries(s: str | None) -> tuple[list[dict], bool]:
     if not ok or not isinstance(value, dict):
         return [], False
     entries, all_lists = [], True
-    for key, val in value.items():
+    for key, val in {_key_text(k): v for k, v in value.items()}.items():
         if isinstance(val, (list, tuple)):
             if not all(x is None or isinstance(x, str) for x in val):
                 all_lists = False
-            entries.append({"key": _key_text(key), "items": [None if x is None else _as_text(x) for x in val]})
+            entries.append({"key": key, "items": [None if x is None else _as_text(x) for x in val]})
         else:
             all_lists = False
     return entries, all_lists
@@ -206,13 +208,15 @@ PARSED_COLUMNS = [
 # Native shapes
 # ---------------------------------------------------------------------------------------------
 
+# Repeated groups are possessive (``*+``): they never give items back, so a list of any length
+# is matched without deep recursion.
 # A quoted string without quotes, backslashes or control characters inside, in either quote.
 _PLAIN_STRING = r"""(?:'[^'"\\\x00-\x1f]*'|"[^'"\\\x00-\x1f]*")"""
-_PLAIN_LIST = rf"\[ *(?:{_PLAIN_STRING}(?: *, *{_PLAIN_STRING})*)? *\]"
+_PLAIN_LIST = rf"\[ *(?:{_PLAIN_STRING}(?: *, *{_PLAIN_STRING})*+)? *\]"
 # Whole value is a list of plain strings.
 PLAIN_LIST = rf"^{_PLAIN_LIST}$"
 # Whole value is an object whose keys are plain strings and whose values are plain lists.
-PLAIN_OBJECT = rf"^\{{ *(?:{_PLAIN_STRING} *: *{_PLAIN_LIST}(?: *, *{_PLAIN_STRING} *: *{_PLAIN_LIST})*)? *\}}$"
+PLAIN_OBJECT = rf"^\{{ *(?:{_PLAIN_STRING} *: *{_PLAIN_LIST}(?: *, *{_PLAIN_STRING} *: *{_PLAIN_LIST})*+)? *\}}$"
 _OBJECT_KEY = r'"([^"]*)" *:'
 # Characters that can make text JSON or a Python literal beyond bare numbers and keywords.
 _LITERAL_MARKS = r"""[\[\]{}()'"\\#]"""

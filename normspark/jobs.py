@@ -20,7 +20,7 @@ from normspark.functions.text import null_if_missing
 from normspark.operators import checks as C
 from normspark.operators.lookup import lookup
 from normspark.operators.notation import parse_skill_notation
-from normspark.operators.partitioning import materialize, spread
+from normspark.operators.partitioning import materialize
 from normspark.plans import defects, model as M, quality as Q, reports as R, star as S
 from normspark.plans.staging import canonical_staging, first_seen, ingest, stage_rows, with_job_id
 from normspark.schemas import JOBS_COLUMNS, STAGING_COLUMNS
@@ -36,12 +36,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(data_dir, "posting_rows")))
+    return spark.read.parquet(table_path(data_dir, "posting_rows"))
 
 
-def _postings(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
-    """Deduplicated, parsed postings; ``reused`` checkpoints them for plans that read them twice."""
-    rows = M.postings(raw_rows(spark, data_dir))
+def _postings(spark: SparkSession, data_dir: str, *columns: str, reused: bool = False) -> DataFrame:
+    """Deduplicated postings with the ``columns`` a job needs, skill columns parsed.
+
+    ``reused`` checkpoints them for plans that read them twice.
+    """
+    rows = M.postings(raw_rows(spark, data_dir), *columns)
     return materialize(rows) if reused else rows
 
 
@@ -133,39 +136,39 @@ def build_stg_jobs(spark, data_dir):
 
 
 def build_companies(spark, data_dir):
-    return M.companies(_postings(spark, data_dir))
+    return M.companies(_postings(spark, data_dir, "company_name"))
 
 
 def build_locations_marts(spark, data_dir):
-    return M.locations(_postings(spark, data_dir), M.MARTS)
+    return M.locations(_postings(spark, data_dir, "job_location", "job_country"), M.MARTS)
 
 
 def build_locations_strict(spark, data_dir):
-    return M.locations(_postings(spark, data_dir), M.STRICT)
+    return M.locations(_postings(spark, data_dir, "job_location", "job_country"), M.STRICT)
 
 
 def build_skills_marts(spark, data_dir):
-    return M.skills(_postings(spark, data_dir), M.MARTS)
+    return M.skills(_postings(spark, data_dir, "job_skills"), M.MARTS)
 
 
 def build_skills_strict(spark, data_dir):
-    return M.skills(_postings(spark, data_dir), M.STRICT)
+    return M.skills(_postings(spark, data_dir, "job_skills"), M.STRICT)
 
 
 def build_job_skills_marts(spark, data_dir):
-    return M.job_skills(_postings(spark, data_dir), M.MARTS)
+    return M.job_skills(_postings(spark, data_dir, "job_skills"), M.MARTS)
 
 
 def build_job_skills_strict(spark, data_dir):
-    return M.job_skills(_postings(spark, data_dir), M.STRICT)
+    return M.job_skills(_postings(spark, data_dir, "job_skills"), M.STRICT)
 
 
 def build_jobs_marts(spark, data_dir):
-    return M.jobs(_postings(spark, data_dir), M.MARTS)
+    return M.jobs(_postings(spark, data_dir, *M.JOBS_SOURCES), M.MARTS)
 
 
 def build_jobs_strict(spark, data_dir):
-    return M.jobs(_postings(spark, data_dir), M.STRICT)
+    return M.jobs(_postings(spark, data_dir, *M.JOBS_SOURCES), M.STRICT)
 
 
 def lookup_jobs_dimensions(spark, data_dir):
@@ -174,7 +177,7 @@ def lookup_jobs_dimensions(spark, data_dir):
     Both dimensions grow with the data, so adaptive execution picks broadcast or sort-merge
     from their measured sizes; each is unique on the lookup column, so rows never multiply.
     """
-    rows = _postings(spark, data_dir, reused=True)
+    rows = _postings(spark, data_dir, "job_location", "job_country", reused=True)
     base = rows.select("job_id", "company_name", "job_location")
     with_company = lookup(base, M.companies(rows), "company_name", "company_name", ["company_id"])
     located = lookup(with_company, M.locations(rows, M.STRICT), "job_location", "location_string", ["location_id", "country"])
@@ -219,48 +222,48 @@ def normalize_postings_strict(spark, data_dir):
 
 
 def top_skills_by_postings_and_pay(spark, data_dir):
-    return R.top_skills_by_postings_and_pay(_postings(spark, data_dir, reused=True))
+    return R.top_skills_by_postings_and_pay(_postings(spark, data_dir, "job_skills", "salary_year_avg", "salary_hour_avg", reused=True))
 
 
 def company_hiring_leaderboard(spark, data_dir):
-    return R.company_hiring_leaderboard(_postings(spark, data_dir))
+    return R.company_hiring_leaderboard(_postings(spark, data_dir, "job_work_from_home"))
 
 
 def remote_share_by_country(spark, data_dir):
-    return R.remote_share_by_country(_postings(spark, data_dir))
+    return R.remote_share_by_country(_postings(spark, data_dir, "job_country", "job_work_from_home"))
 
 
 def platform_share_by_title(spark, data_dir):
-    return R.platform_share_by_title(_postings(spark, data_dir))
+    return R.platform_share_by_title(_postings(spark, data_dir, "job_title_short", "job_via"))
 
 
 def skill_category_summary(spark, data_dir):
-    return R.skill_category_summary(_postings(spark, data_dir, reused=True))
+    return R.skill_category_summary(_postings(spark, data_dir, "job_type_skills", reused=True))
 
 
 def skill_demand_by_month(spark, data_dir):
-    return R.skill_demand_by_month(_postings(spark, data_dir))
+    return R.skill_demand_by_month(_postings(spark, data_dir, "job_skills"))
 
 
 def skill_pay_by_title(spark, data_dir):
-    return R.skill_pay_by_title(_postings(spark, data_dir))
+    return R.skill_pay_by_title(_postings(spark, data_dir, "job_skills", "job_title_short", "salary_year_avg"))
 
 
 def skill_cooccurrence_pairs(spark, data_dir):
-    return R.skill_cooccurrence_pairs(_postings(spark, data_dir))
+    return R.skill_cooccurrence_pairs(_postings(spark, data_dir, "job_skills"))
 
 
 def new_skills_since_last_load(spark, data_dir):
     stored = spark.read.parquet(table_path(data_dir, "loaded_skills"))
-    return R.new_skills_since_last_load(_postings(spark, data_dir), stored)
+    return R.new_skills_since_last_load(_postings(spark, data_dir, "job_skills"), stored)
 
 
 def approx_company_count_by_country(spark, data_dir):
-    return R.approx_company_count_by_country(_postings(spark, data_dir))
+    return R.approx_company_count_by_country(_postings(spark, data_dir, "job_country"))
 
 
 def approx_skill_reach(spark, data_dir):
-    return R.approx_skill_reach(_postings(spark, data_dir))
+    return R.approx_skill_reach(_postings(spark, data_dir, "job_skills"))
 
 
 def repost_detection(spark, data_dir):
@@ -280,12 +283,12 @@ def company_name_variants(spark, data_dir):
 
 
 def find_company_ignore_case(spark, data_dir):
-    return R.find_company_ignore_case(M.companies(_postings(spark, data_dir)), COMPANY_SEARCH_NAME)
+    return R.find_company_ignore_case(M.companies(_postings(spark, data_dir, "company_name")), COMPANY_SEARCH_NAME)
 
 
 def preview_tables(spark, data_dir):
     """The five jobs rows with the smallest ids (a top-k, not a full sort)."""
-    return M.jobs(_postings(spark, data_dir), M.MARTS).orderBy("job_id").limit(5)
+    return M.jobs(_postings(spark, data_dir, *M.JOBS_SOURCES), M.MARTS).orderBy("job_id").limit(5)
 
 
 # ------------------------------------------------------------------------------------------
@@ -293,48 +296,41 @@ def preview_tables(spark, data_dir):
 # ------------------------------------------------------------------------------------------
 
 
-def _star(spark, data_dir) -> dict[str, DataFrame]:
-    rows = _postings(spark, data_dir, reused=True)
-    model = M.build_model(rows, M.STRICT)
-    companies_dim = S.dim_company(model["companies"])
-    locations_dim = S.dim_location(model["locations"])
-    skills_dim = S.dim_skill(model["skills"])
-    return {
-        "rows": rows,
-        "model": model,
-        "dim_company": companies_dim,
-        "dim_location": locations_dim,
-        "dim_skill": skills_dim,
-        "dim_date": S.dim_date(model["jobs"]),
-        "dim_job_flags": S.dim_job_flags(spark),
-        "fact_job_postings": S.fact_job_postings(model["jobs"], companies_dim, locations_dim),
-        "bridge_job_skills": S.bridge_job_skills(model["job_skills"], skills_dim),
-    }
+def _company_dimension(spark, data_dir) -> DataFrame:
+    return S.dim_company(build_companies(spark, data_dir))
+
+
+def _location_dimension(spark, data_dir) -> DataFrame:
+    return S.dim_location(build_locations_strict(spark, data_dir))
 
 
 def dim_company(spark, data_dir):
-    return _star(spark, data_dir)["dim_company"].select("company_key", "company_name")
+    return _company_dimension(spark, data_dir).select("company_key", "company_name")
 
 
 def dim_location(spark, data_dir):
-    return _star(spark, data_dir)["dim_location"].select("location_key", "location_string", "country")
+    return _location_dimension(spark, data_dir).select("location_key", "location_string", "country")
 
 
 def dim_date(spark, data_dir):
-    return _star(spark, data_dir)["dim_date"]
+    return S.dim_date(_postings(spark, data_dir, "job_posted_date"))
 
 
 def fact_job_postings(spark, data_dir):
-    return _star(spark, data_dir)["fact_job_postings"]
+    jobs = build_jobs_strict(spark, data_dir)
+    return S.fact_job_postings(jobs, _company_dimension(spark, data_dir), _location_dimension(spark, data_dir))
+
+
+def platform_share_by_month(spark, data_dir):
+    """Each platform's share of the postings of every calendar month, to follow shifts between job boards."""
+    return R.platform_share_by_month(_postings(spark, data_dir, "job_via"))
 
 
 def bridge_job_skills(spark, data_dir):
     """Write ``dim_skill`` and return the bridge read against the stored dimension."""
-    star = _star(spark, data_dir)
     path = os.path.join(run_dir(spark, "star"), "dim_skill")
-    write_table(star["dim_skill"], path)
-    stored_dim = read_table(spark, path)
-    return S.bridge_job_skills(star["model"]["job_skills"], stored_dim)
+    write_table(S.dim_skill(build_skills_strict(spark, data_dir)), path)
+    return S.bridge_job_skills(build_job_skills_strict(spark, data_dir), read_table(spark, path))
 
 
 STAR_TABLES = ("dim_company", "dim_location", "dim_date", "dim_job_flags", "dim_skill", "bridge_job_skills", "fact_job_postings")
@@ -370,43 +366,43 @@ def build_star_schema(spark, data_dir):
     return read_table(spark, paths["fact_job_postings"])
 
 
+def _measured(spark, data_dir) -> DataFrame:
+    """Postings with their date and flag keys, for measures that need no dimension to group by."""
+    return S.with_own_keys(M.jobs(_postings(spark, data_dir, *M.JOBS_SOURCES), M.STRICT))
+
+
 def postings_by_company(spark, data_dir):
-    star = _star(spark, data_dir)
-    return S.postings_by_company(star["fact_job_postings"], star["dim_company"])
+    return S.postings_by_company(_measured(spark, data_dir), _company_dimension(spark, data_dir))
 
 
 def postings_by_posted_day(spark, data_dir):
-    star = _star(spark, data_dir)
-    return S.postings_by_posted_day(star["fact_job_postings"], star["dim_date"])
+    return S.postings_by_posted_day(_measured(spark, data_dir), dim_date(spark, data_dir))
 
 
 def salary_by_company(spark, data_dir):
-    star = _star(spark, data_dir)
-    return S.salary_by_company(star["fact_job_postings"], star["dim_company"])
+    return S.salary_by_company(_measured(spark, data_dir), _company_dimension(spark, data_dir))
 
 
 def salary_by_location(spark, data_dir):
-    star = _star(spark, data_dir)
-    return S.salary_by_location(star["fact_job_postings"], star["dim_location"])
+    return S.salary_by_location(_measured(spark, data_dir), _location_dimension(spark, data_dir))
 
 
 def salary_by_month(spark, data_dir):
-    return S.salary_by_month(_star(spark, data_dir)["fact_job_postings"])
+    return S.salary_by_month(_measured(spark, data_dir))
 
 
 def salary_by_job_flags(spark, data_dir):
-    star = _star(spark, data_dir)
-    return S.salary_by_job_flags(star["fact_job_postings"], star["dim_job_flags"])
+    return S.salary_by_job_flags(_measured(spark, data_dir), S.dim_job_flags(spark))
 
 
 def remote_salary_premium(spark, data_dir):
-    return S.remote_salary_premium(_star(spark, data_dir)["fact_job_postings"])
+    return S.remote_salary_premium(_measured(spark, data_dir))
 
 
 def skills_per_job(spark, data_dir):
     """Bridge rows per posting. Under the strict profile every junction pair has its skill
     dimension row, so the count is the posting's distinct skills, read from its own row."""
-    rows = _postings(spark, data_dir)
+    rows = _postings(spark, data_dir, "job_skills")
     return rows.select("job_id", F.size(F.array_distinct("_skills_strict")).cast("bigint").alias("skill_count"))
 
 
@@ -452,14 +448,14 @@ def check_min_rows(spark, data_dir):
 
 
 def check_not_null_columns(spark, data_dir):
-    jobs = M.jobs(_postings(spark, data_dir), M.STRICT)
+    jobs = M.jobs(_postings(spark, data_dir, *M.JOBS_SOURCES), M.STRICT)
     counts = jobs.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in JOBS_COLUMNS])
     long = counts.unpivot([], JOBS_COLUMNS, "column_name", "null_count")
     return long.withColumn("status", F.when(F.col("null_count") == 0, "pass").otherwise("fail"))
 
 
 def check_unique_keys(spark, data_dir):
-    locations = M.locations(_postings(spark, data_dir), M.MARTS)
+    locations = M.locations(_postings(spark, data_dir, "job_location", "job_country"), M.MARTS)
     counts = locations.where(F.col("location_id").isNotNull()).groupBy("location_id").agg(
         F.count(F.lit(1)).alias("occurrences")
     )
@@ -532,30 +528,30 @@ def title_standardizer(spark, data_dir):
     """Strict postings with standardised titles, missing ones predicted from the scraped title."""
     from normspark.plans.titles import standardize_titles
 
-    return standardize_titles(_postings(spark, data_dir, reused=True))
+    return standardize_titles(_postings(spark, data_dir, "job_title_short", reused=True))
 
 
 def company_duplicate_candidates(spark, data_dir):
-    return R.company_duplicate_candidates(_postings(spark, data_dir))
+    return R.company_duplicate_candidates(_postings(spark, data_dir, "company_name"))
 
 
 def salary_outliers_by_title(spark, data_dir):
-    return R.salary_outliers_by_title(_postings(spark, data_dir, reused=True))
+    return R.salary_outliers_by_title(_postings(spark, data_dir, "job_title_short", "salary_year_avg", reused=True))
 
 
 def posting_changes_since_last_load(spark, data_dir):
     """Postings of the new batch already in the stored jobs table whose attributes changed."""
     stored = spark.read.parquet(table_path(data_dir, "loaded_jobs"))
-    return R.posting_changes_since_last_load(M.jobs(_postings(spark, data_dir), M.STRICT), stored)
+    return R.posting_changes_since_last_load(M.jobs(_postings(spark, data_dir, *M.JOBS_SOURCES), M.STRICT), stored)
 
 
 def skill_demand_growth(spark, data_dir):
-    return R.skill_demand_growth(_postings(spark, data_dir))
+    return R.skill_demand_growth(_postings(spark, data_dir, "job_skills"))
 
 
 def skill_pay_premium(spark, data_dir):
-    return R.skill_pay_premium(_postings(spark, data_dir, reused=True))
+    return R.skill_pay_premium(_postings(spark, data_dir, "job_skills", "job_title_short", "salary_year_avg", reused=True))
 
 
 def remote_share_by_month(spark, data_dir):
-    return R.remote_share_by_month(_postings(spark, data_dir))
+    return R.remote_share_by_month(_postings(spark, data_dir, "job_work_from_home"))

@@ -7,19 +7,6 @@ from pyspark.sql import DataFrame
 from normspark.session import shared_dir
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Rebalance a scan that yields fewer partitions than the cluster can run at once.
-
-    A small input stored as one Parquet row group scans as a single task, which then does
-    every row's parsing alone. Large inputs scan as many partitions and pass through
-    unchanged, so no shuffle is added where the data is big.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a result that several branches of a plan read.
 

@@ -27,7 +27,7 @@ def parse_posted_dates(raw: DataFrame) -> DataFrame:
 
 
 def _bad_salary(raw_cols: dict) -> Column:
-    flags = [bad_number(raw_cols[c], parse_decimal(null_if_missing(raw_cols[c]))) for c in SALARY_COLUMNS]
+    flags = [bad_number(raw_cols[c]) for c in SALARY_COLUMNS]
     return flags[0] | flags[1]
 
 

@@ -41,13 +41,29 @@ STG_JOBS_COLUMNS = [
 ]
 
 
-def postings(raw: DataFrame) -> DataFrame:
+# Columns that a posting's key and its place in delivery order come from.
+KEY_COLUMNS = ("src_row", "job_title", "company_name", "job_posted_date")
+# Staged columns behind the jobs table.
+JOBS_SOURCES = (*(c for c in JOBS_COLUMNS if c not in ("job_id", "company_id", "location_id")), "company_name", "job_location")
+
+
+def postings(raw: DataFrame, *columns: str) -> DataFrame:
     """Staged postings, one per ``job_id`` (lowest ``src_row``), with parsed skill columns.
 
     Flags are as staged (NULL when unknown). The skill columns are still delivered text;
-    the parsed values are in the ``_skills_*`` and ``_type_*`` columns.
+    the parsed values are in the ``_skills_*`` and ``_type_*`` columns. With ``columns``,
+    only these and the key's columns are read and moved, and only the skill columns among
+    them are parsed.
     """
-    return parse_skill_notation(first_seen(stage_rows(raw)))
+    staged = stage_rows(raw)
+    if not columns:
+        return parse_skill_notation(first_seen(staged))
+    rows = first_seen(staged.select(*[c for c in staged.columns if c in (*KEY_COLUMNS, *columns)]))
+    skills = [c for c in ("job_skills", "job_type_skills") if c in columns]
+    if not skills:
+        return rows
+    absent = {c: F.lit(None).cast("string") for c in ("job_skills", "job_type_skills") if c not in skills}
+    return parse_skill_notation(rows.withColumns(absent)).drop(*absent)
 
 
 def stg_jobs(rows: DataFrame) -> DataFrame:

@@ -40,12 +40,11 @@ def top_skills_by_postings_and_pay(rows: DataFrame, n: int = 10) -> DataFrame:
     """
     pairs = _posting_skills(rows, MARTS, "salary_year_avg", "salary_hour_avg")
     known = skills_table(rows, MARTS).select("skill")
-    kept = pairs.join(known, "skill", "left_semi")
-    stats = kept.groupBy("skill").agg(
+    stats = pairs.groupBy("skill").agg(
         F.count(F.lit(1)).alias("postings"),
         F.avg("salary_year_avg").cast("double").alias("avg_salary_year"),
         F.avg("salary_hour_avg").cast("double").alias("avg_salary_hour"),
-    )
+    ).join(known, "skill", "left_semi")
     top = _ranked_top(stats, n, [F.col("postings").desc(), F.col("skill").asc()])
     return top.select("rank", "skill", "postings", "avg_salary_year", "avg_salary_hour")
 
@@ -75,6 +74,13 @@ def platform_share_by_title(rows: DataFrame) -> DataFrame:
     return pairs.withColumn("share", F.col("postings") / title_total)
 
 
+def platform_share_by_month(rows: DataFrame) -> DataFrame:
+    """Postings per month and platform, and their share of the month; undated postings form a month of their own."""
+    year, month = F.year("job_posted_date").alias("year"), F.month("job_posted_date").alias("month")
+    counts = rows.groupBy(year, month, "job_via").agg(F.count(F.lit(1)).alias("postings"))
+    return counts.withColumn("share", F.col("postings") / F.sum("postings").over(Window.partitionBy("year", "month")))
+
+
 def skill_category_summary(rows: DataFrame) -> DataFrame:
     """Per category: postings with a non-empty item under it, and distinct items under it."""
     entries = rows.select("job_id", F.explode("_type_entries").alias("e"))

@@ -4,8 +4,8 @@ the skill bridge, and the measures read from them.
 Dense keys come from ``dense_keys`` (bucketed numbering, no single-task sort). The fact joins
 the company and location dimensions on their hash ids; both grow with the data, so the join
 is left to adaptive execution, which broadcasts a side only once its measured size is below
-the threshold and otherwise sort-merges with skew splitting. Measures aggregate the fact by
-its integer key first and attach dimension attributes to the small aggregated result.
+the threshold and otherwise sort-merges with skew splitting. Measures aggregate postings by
+their own ids and keys first and attach dimension attributes to the small aggregated result.
 """
 
 from __future__ import annotations
@@ -73,19 +73,23 @@ def flags_key(remote: Column, no_degree: Column, insurance: Column) -> Column:
     return (bit(remote, 4) + bit(no_degree, 2) + bit(insurance, 1)).cast("int")
 
 
+def with_own_keys(jobs: DataFrame) -> DataFrame:
+    """Postings with the ``date_key`` and ``flags_key`` that their own columns give."""
+    flags = flags_key(F.col("job_work_from_home"), F.col("job_no_degree_mention"), F.col("job_health_insurance"))
+    return jobs.withColumns({"date_key": date_key(F.col("job_posted_date")), "flags_key": flags})
+
+
 def fact_job_postings(jobs: DataFrame, companies_dim: DataFrame, locations_dim: DataFrame) -> DataFrame:
     """One row per posting with integer dimension keys and the two salary measures."""
     company = companies_dim.select("company_id", "company_key")
     location = locations_dim.select("location_id", "location_key")
-    joined = jobs.join(company, "company_id", "left").join(location, "location_id", "left")
+    joined = with_own_keys(jobs).join(company, "company_id", "left").join(location, "location_id", "left")
     return joined.select(
         "job_id",
         "company_key",
         "location_key",
-        date_key(F.col("job_posted_date")).alias("date_key"),
-        flags_key(F.col("job_work_from_home"), F.col("job_no_degree_mention"), F.col("job_health_insurance")).alias(
-            "flags_key"
-        ),
+        "date_key",
+        "flags_key",
         "salary_year_avg",
         "salary_hour_avg",
     )
@@ -130,16 +134,15 @@ def _final_stats(partial: DataFrame, keys: list[str]) -> DataFrame:
     return partial.groupBy(*keys).agg(*aggs)
 
 
-def salary_by_company(fact: DataFrame, companies_dim: DataFrame) -> DataFrame:
-    stats = _final_stats(_partial_stats(fact, ["company_key"]), ["company_key"])
-    names = companies_dim.select("company_key", "company_name")
-    return stats.join(names, "company_key", "left").select("company_key", "company_name", *SALARY_STATS_COLUMNS)
+def salary_by_company(jobs: DataFrame, companies_dim: DataFrame) -> DataFrame:
+    stats = _final_stats(_partial_stats(jobs, ["company_id"]), ["company_id"])
+    return stats.join(companies_dim, "company_id", "left").select("company_key", "company_name", *SALARY_STATS_COLUMNS)
 
 
-def salary_by_location(fact: DataFrame, locations_dim: DataFrame) -> DataFrame:
-    """Statistics per country; facts without a location or country form the NULL group."""
-    partial = _partial_stats(fact, ["location_key"])
-    with_country = partial.join(locations_dim.select("location_key", "country"), "location_key", "left")
+def salary_by_location(jobs: DataFrame, locations_dim: DataFrame) -> DataFrame:
+    """Statistics per country; postings without a location or country form the NULL group."""
+    partial = _partial_stats(jobs, ["location_id"])
+    with_country = partial.join(locations_dim.select("location_id", "country"), "location_id", "left")
     return _final_stats(with_country, ["country"]).select("country", *SALARY_STATS_COLUMNS)
 
 
@@ -159,10 +162,9 @@ def salary_by_job_flags(fact: DataFrame, flags_dim: DataFrame) -> DataFrame:
     )
 
 
-def postings_by_company(fact: DataFrame, companies_dim: DataFrame) -> DataFrame:
-    counts = fact.groupBy("company_key").agg(F.count("job_id").alias("postings"))
-    names = companies_dim.select("company_key", "company_name")
-    return counts.join(names, "company_key", "left").select("company_key", "company_name", "postings")
+def postings_by_company(jobs: DataFrame, companies_dim: DataFrame) -> DataFrame:
+    counts = jobs.groupBy("company_id").agg(F.count("job_id").alias("postings"))
+    return counts.join(companies_dim, "company_id", "left").select("company_key", "company_name", "postings")
 
 
 def postings_by_posted_day(fact: DataFrame, dates_dim: DataFrame) -> DataFrame:
@@ -185,9 +187,3 @@ def remote_salary_premium(fact: DataFrame) -> DataFrame:
         (F.col("remote_avg") - F.col("overall_avg")).alias("premium"),
         F.when(F.col("overall_avg") != 0, F.col("remote_avg") / F.col("overall_avg")).alias("ratio"),
     )
-
-
-def skills_per_job(fact: DataFrame, bridge: DataFrame) -> DataFrame:
-    counts = bridge.groupBy("job_id").agg(F.count(F.lit(1)).alias("_n"))
-    joined = fact.select("job_id").join(counts, "job_id", "left")
-    return joined.select("job_id", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("skill_count"))

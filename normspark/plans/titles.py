@@ -11,7 +11,16 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
+from pyspark.ml.feature import (
+    IDF,
+    HashingTF,
+    IndexToString,
+    NGram,
+    RegexTokenizer,
+    SQLTransformer,
+    StringIndexer,
+    StringIndexerModel,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +41,8 @@ def title_pipeline(num_features: int = 1 << 18, smoothing: float = 0.5) -> Pipel
             NGram(n=2, inputCol="_words", outputCol="_pairs"),
             SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__"),
             HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_features),
-            IDF(inputCol="_tf", outputCol="_features", minDocFreq=2),
-            StringIndexer(inputCol="job_title_short", outputCol="_label", handleInvalid="skip"),
+            IDF(inputCol="_tf", outputCol="_features"),
+            StringIndexer(inputCol="job_title_short", outputCol="_label"),
             NaiveBayes(featuresCol="_features", labelCol="_label", smoothing=smoothing, modelType="multinomial",
                        predictionCol="_prediction", probabilityCol="_probability", rawPredictionCol="_raw"),
         ]
@@ -51,8 +60,11 @@ def train(rows: DataFrame) -> PipelineModel:
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``predicted_title_short`` and its ``confidence`` for rows with a scraped title."""
-    labels = model.stages[-2].labels
-    scored = model.transform(rows.where(_has_text(F.col("job_title"))))
+    indexer = next(s for s in model.stages if isinstance(s, StringIndexerModel))
+    # The indexer reads the standardised title, which these rows need not have.
+    scorer = PipelineModel([s for s in model.stages if s is not indexer])
+    labels = indexer.labels
+    scored = scorer.transform(rows.where(_has_text(F.col("job_title"))))
     named = IndexToString(inputCol="_prediction", outputCol="predicted_title_short", labels=labels).transform(scored)
     return named.withColumn("confidence", F.array_max(vector_to_array("_probability")))
 
@@ -65,7 +77,7 @@ def standardize_titles(rows: DataFrame) -> DataFrame:
     """
     model = train(rows)
     missing = rows.where(~_has_text(F.col("job_title_short")))
-    predicted = predict(model, missing.drop("job_title_short").withColumn("job_title_short", F.lit("")))
+    predicted = predict(model, missing)
     filled = predicted.select("job_id", "predicted_title_short", "confidence")
     joined = rows.select("job_id", "job_title", "job_title_short").join(filled, "job_id", "left")
     delivered = _has_text(F.col("job_title_short"))

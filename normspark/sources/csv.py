@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,23 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], multiline: bool =
 def read_postings_csv(
     spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], multiline: bool = True
 ) -> DataFrame:
-    """Delivered posting files bound by header name to ``columns`` (absent ones NULL)."""
-    return conform_columns(read_csv(spark, paths, multiline), columns)
+    """Delivered posting files bound by header name to ``columns`` (absent ones NULL).
+
+    Spark takes one header for all files of a read, so files are grouped by their header
+    line and each group is read by its own.
+    """
+    listed = [paths] if isinstance(paths, str) else list(paths)
+    parts = [conform_columns(read_csv(spark, group, multiline), columns) for group in by_header(spark, listed)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def by_header(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """The files of ``paths`` (files, folders or patterns) grouped by their column names."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "[!_.]*").load(list(paths)).select("path")
+    groups: dict[tuple, list[str]] = {}
+    for row in files.orderBy("path").toLocalIterator():
+        groups.setdefault(tuple(spark.read.options(**CSV_OPTIONS).csv(row.path).columns), []).append(row.path)
+    return list(groups.values()) or [list(paths)]
 
 
 def write_csv(df: DataFrame, path: str) -> None:

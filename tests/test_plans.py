@@ -12,6 +12,7 @@ def plan_of(df) -> str:
 
 
 def raw(spark, sf001):
+    spark.catalog.clearCache()  # plans would show what other tests have cached
     return spark.read.parquet(os.path.join(sf001, "posting_rows.parquet"))
 
 

@@ -12,6 +12,8 @@ from normspark.functions.text import MISSING_TOKENS
 from normspark.operators.dense_keys import dense_keys
 from normspark.plans import model as M
 from normspark.plans import reports as R
+from normspark.session import run_dir
+from normspark.sources.tables import read_table
 
 
 def strict_rows(spark, data_dir):
@@ -90,14 +92,15 @@ def test_dense_keys_equal_global_positions(spark, sf001):
 
 
 def test_star_laws(spark, sf001):
-    star = jobs._star(spark, sf001)
+    paths = jobs.build_star(spark, jobs.raw_rows(spark, sf001), run_dir(spark, "test-star"))
+    star = {name: read_table(spark, path) for name, path in paths.items()}
     fact = star["fact_job_postings"]
-    assert fact.count() == star["model"]["jobs"].count()
+    assert fact.count() == jobs.build_jobs_strict(spark, sf001).count()
     for key, dim in [("company_key", "dim_company"), ("location_key", "dim_location"), ("date_key", "dim_date"), ("flags_key", "dim_job_flags")]:
         keys = fact.where(F.col(key).isNotNull()).select(key)
         assert keys.join(star[dim].select(key), key, "left_anti").count() == 0
     bridge = star["bridge_job_skills"]
-    assert bridge.count() == star["model"]["job_skills"].count()
+    assert bridge.count() == jobs.build_job_skills_strict(spark, sf001).count()
     per_job = {r["job_id"]: r["skill_count"] for r in jobs.skills_per_job(spark, sf001).collect()}
     from_bridge = Counter(r["job_id"] for r in bridge.collect())
     assert all(per_job[j] == from_bridge.get(j, 0) for j in per_job)

@@ -26,3 +26,6 @@ def test_fills_only_missing_titles(spark, sf001):
         rows.select("job_id", F.col("job_title_short").alias("given")), "job_id")
     assert delivered.where(F.col("given") != F.col("job_title_short")).count() == 0
     assert out.where((F.col("title_source") == "predicted") & F.col("job_title_short").isNull()).count() == 0
+    has_text = lambda c: F.length(F.trim(F.coalesce(c, F.lit("")))) > 0
+    fillable = rows.where(has_text(F.col("job_title")) & ~has_text(F.col("job_title_short"))).count()
+    assert out.where(F.col("title_source") == "predicted").count() == fillable > 0
