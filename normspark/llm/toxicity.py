@@ -91,7 +91,7 @@ class Linear:
         self.words, self.more, self.bias = np.zeros(n_words), np.zeros(n_more), 0.0
 
     def score(self, docs: list[np.ndarray], more: np.ndarray) -> np.ndarray:
-        lengths = np.array([len(d) for d in docs])
+        lengths = np.array([len(d) for d in docs], "i8")
         owner = np.repeat(np.arange(len(docs)), lengths)
         flat = np.concatenate(docs) if len(docs) else np.zeros(0, "i8")
         sums = np.bincount(owner, self.words[flat.astype("i8")], len(docs))
@@ -99,7 +99,7 @@ class Linear:
 
     def fit(self, docs: list[np.ndarray], more: np.ndarray, wanted: np.ndarray, steps: int = 150) -> Linear:
         """Adagrad on the whole sample, with a small ridge penalty on the words."""
-        lengths = np.array([len(d) for d in docs])
+        lengths = np.array([len(d) for d in docs], "i8")
         owner = np.repeat(np.arange(len(docs)), lengths)
         flat = (np.concatenate(docs) if len(docs) else np.zeros(0, "i8")).astype("i8")
         seen_w, seen_m, seen_b = np.full_like(self.words, 1e-8), np.full_like(self.more, 1e-8), 1e-8
