@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from normspark.functions.skills import type_flat
 from normspark.functions.text import null_if_missing
 from normspark.operators import checks as C
+from normspark.operators.dependencies import column_dependencies
 from normspark.operators.lookup import lookup
 from normspark.operators.notation import parse_skill_notation
 from normspark.operators.partitioning import materialize
-from normspark.plans import defects, model as M, quality as Q, reports as R, star as S
+from normspark.plans import defects, history as H, model as M, quality as Q, reports as R, star as S
 from normspark.plans.staging import canonical_staging, first_seen, ingest, stage_rows, with_job_id
-from normspark.schemas import JOBS_COLUMNS, STAGING_COLUMNS
+from normspark.schemas import JOBS_COLUMNS, RAW_COLUMNS, STAGING_COLUMNS
 from normspark.session import run_dir
 from normspark.sources.tables import publish_view, read_table, table_exists, write_table
 
@@ -200,8 +201,17 @@ def normalize(spark: SparkSession, raw: DataFrame, out_dir: str, profile: str) -
     are derived from that stored copy and written together. Each write is a new snapshot, so
     a rerun replaces every table whole.
     """
+    return _store_model(spark, M.postings(raw), out_dir, profile)
+
+
+def normalize_staged(spark: SparkSession, staged: DataFrame, out_dir: str) -> DataFrame:
+    """Rebuild the ``marts`` tables from a stored staging table, without the raw rows."""
+    return _store_model(spark, M.staged_postings(staged), out_dir, M.MARTS)
+
+
+def _store_model(spark: SparkSession, postings: DataFrame, out_dir: str, profile: str) -> DataFrame:
     rows_path = os.path.join(out_dir, "postings")
-    write_table(M.postings(raw), rows_path)
+    write_table(postings, rows_path)
     rows = read_table(spark, rows_path)
     paths = write_tables(M.build_model(rows, profile), out_dir)
     counts = [(name, read_table(spark, paths[name]).count()) for name in M.MODEL_TABLES]
@@ -216,6 +226,16 @@ def normalize_postings_strict(spark, data_dir):
     return normalize(spark, raw_rows(spark, data_dir), run_dir(spark, "model-strict"), M.STRICT)
 
 
+def build_posting_history(spark, data_dir):
+    """Every version of a posting that the delivered files show, with its period of validity."""
+    return H.posting_history(raw_rows(spark, data_dir))
+
+
+def find_column_dependencies(spark, data_dir):
+    """For each pair of raw columns, whether the first determines the second."""
+    return column_dependencies(raw_rows(spark, data_dir).select(*[null_if_missing(F.col(c)).alias(c) for c in RAW_COLUMNS]))
+
+
 # ------------------------------------------------------------------------------------------
 # Reports
 # ------------------------------------------------------------------------------------------
@@ -344,6 +364,20 @@ def build_star(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, s
     """
     normalize(spark, raw, os.path.join(out_dir, "model"), M.STRICT)
     stored = {name: read_table(spark, os.path.join(out_dir, "model", name)) for name in M.MODEL_TABLES}
+    return _store_star(spark, stored, out_dir)
+
+
+def build_star_from_model(spark: SparkSession, stored: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+    """Write the star of model tables that an earlier load stored; return table paths.
+
+    ``stored`` holds ``companies``, ``locations``, ``skills``, ``jobs`` and ``job_skills``.
+    Their references may dangle: a posting without its company or location gets a NULL key,
+    and a skill pair without its posting or skill is left out.
+    """
+    return _store_star(spark, stored | {"job_skills": S.stored_pairs(stored["job_skills"], stored["jobs"])}, out_dir)
+
+
+def _store_star(spark: SparkSession, stored: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     dims = {
         "dim_company": S.dim_company(stored["companies"]),
         "dim_location": S.dim_location(stored["locations"]),
@@ -352,10 +386,10 @@ def build_star(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, s
         "dim_job_flags": S.dim_job_flags(spark),
     }
     paths = write_tables(dims, out_dir)
-    read = lambda name: read_table(spark, paths[name])
+    keys = lambda name: S.one_key_per_id(read_table(spark, paths[f"dim_{name}"]), f"{name}_id", f"{name}_key")
     facts = {
-        "bridge_job_skills": S.bridge_job_skills(stored["job_skills"], read("dim_skill")),
-        "fact_job_postings": S.fact_job_postings(stored["jobs"], read("dim_company"), read("dim_location")),
+        "bridge_job_skills": S.bridge_job_skills(stored["job_skills"], keys("skill")),
+        "fact_job_postings": S.fact_job_postings(stored["jobs"], keys("company"), keys("location")),
     }
     paths.update(write_tables(facts, out_dir))
     return paths

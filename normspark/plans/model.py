@@ -66,6 +66,15 @@ def postings(raw: DataFrame, *columns: str) -> DataFrame:
     return parse_skill_notation(rows.withColumns(absent)).drop(*absent)
 
 
+def staged_postings(staged: DataFrame) -> DataFrame:
+    """The rows of ``postings`` from a stored staging table instead of raw rows.
+
+    They give the ``marts`` profile the same tables. The ``strict`` profile also depends on
+    the notation that skills were delivered in, which canonical JSON no longer shows.
+    """
+    return parse_skill_notation(first_seen(staged))
+
+
 def stg_jobs(rows: DataFrame) -> DataFrame:
     """The keyed staging view: flags default to false and the skill columns are typed."""
     return rows.select(
@@ -143,8 +152,11 @@ def job_skills(rows: DataFrame, profile: str = MARTS) -> DataFrame:
     )
 
 
-def jobs(rows: DataFrame, profile: str = MARTS) -> DataFrame:
-    """Postings with employer and location names replaced by their hashed ids."""
+def jobs(rows: DataFrame, profile: str = MARTS, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Postings with employer and location names replaced by their hashed ids.
+
+    The columns ``carried`` follow unchanged.
+    """
     marts = profile == MARTS
     derived = {
         "company_id": entity_key(F.col("company_name"), null_as_empty=marts),
@@ -158,7 +170,7 @@ def jobs(rows: DataFrame, profile: str = MARTS) -> DataFrame:
             cols.append(flag_or_false(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
-    return rows.select(*cols)
+    return rows.select(*cols, *carried)
 
 
 def build_model(rows: DataFrame, profile: str = MARTS) -> dict[str, DataFrame]:

@@ -100,6 +100,16 @@ def bridge_job_skills(job_skills: DataFrame, skills_dim: DataFrame) -> DataFrame
     return job_skills.join(skills_dim.select("skill_id", "skill_key"), "skill_id").select("job_id", "skill_key")
 
 
+def stored_pairs(job_skills: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Each junction pair once, without those whose posting is not stored."""
+    return job_skills.select("job_id", "skill_id").distinct().join(jobs.select("job_id"), "job_id", "left_semi")
+
+
+def one_key_per_id(dimension: DataFrame, id_column: str, key_column: str) -> DataFrame:
+    """The smallest key of each id, so that a repeated id cannot multiply the rows joined to it."""
+    return dimension.groupBy(id_column).agg(F.min(key_column).alias(key_column))
+
+
 # ------------------------------------------------------------------------------------------
 # Measures
 # ------------------------------------------------------------------------------------------
