@@ -241,7 +241,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents that name their group: one of each group of near-duplicates stays."""
-    groups = near_duplicates(docs)
-    gone = groups.where("doc_id <> group_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    """The documents that name their group: one of each group of near-duplicates stays.
+
+    Repeated rows (equal ``doc_id`` and text) stay once. Where different texts share a
+    ``doc_id`` they stay if any of them leads its group, so that no group loses all its texts.
+    """
+    groups = near_duplicates(docs).groupBy("doc_id").agg(
+        F.bool_and(F.col("doc_id") != F.col("group_id")).alias("gone"), F.count("*").alias("rows")
+    )
+    apart = materialize(groups.where("gone or rows > 1"))
+    single = docs.join(apart.select("doc_id"), "doc_id", "left_anti")
+    repeated = apart.where("not gone").select("doc_id")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
