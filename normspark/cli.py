@@ -5,11 +5,13 @@
     python -m normspark.cli checks --out OUT --stored   (check tables an earlier refresh wrote)
     python -m normspark.cli normalize --data DIR --out OUT --profile marts|strict
     python -m normspark.cli ingest --data DIR --out OUT   (or --csv PATH for delivered CSV files)
+    python -m normspark.cli ingest --data DIR --out OUT --whole-files   (load each file whole or not at all)
     python -m normspark.cli star --data DIR --out OUT
 
 ``checks`` and ``refresh`` print the report and exit with status 2 when a check fails or
-cannot run; the tables written before that stay written. Writes go below ``--out``, which
-should be on storage every executor can reach.
+cannot run; the tables written before that stay written. ``ingest --whole-files`` exits with 2
+when it rejects a file. Writes go below ``--out``, which should be on storage every executor
+can reach.
 """
 
 from __future__ import annotations
@@ -59,15 +61,23 @@ def main(argv=None) -> int:
     parser.add_argument("--profile", choices=M.PROFILES, default=M.MARTS)
     parser.add_argument("--suite", choices=sorted(SUITES), default="all")
     parser.add_argument("--stored", action="store_true", help="check the tables already written under --out")
+    parser.add_argument("--whole-files", action="store_true", help="ingest: leave out files with unreadable times or salaries")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if args.out is None and (args.command != "checks" or args.stored):
+        parser.error("--out is required")
     spark = get_session(args.master)
-    out = args.out or os.path.join(os.getcwd(), "normspark-out")
+    out = args.out
     if args.command == "checks" and args.stored:
         rows = C.evaluate(jobs.stored_check_tables(spark, out), SUITES[args.suite]())
         _print_report(rows)
         return FAILED_EXIT if C.failed(rows) else 0
     raw = _raw(spark, args)
+    if args.command == "ingest" and args.whole_files:
+        verdicts = jobs.load_whole_files(spark, raw, out)
+        rejected = verdicts.where("status = 'rejected'")
+        rejected.orderBy("src_file").show(truncate=False)
+        return 0 if rejected.isEmpty() else FAILED_EXIT
     if args.command == "ingest":
         print(write_table(ingest(raw), os.path.join(out, "staging_jobs")))
         return 0

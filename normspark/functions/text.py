@@ -42,6 +42,11 @@ def squash_spaces(c: Column) -> Column:
     return strip(F.regexp_replace(c, _ANY_SPACE_RUN, " "))
 
 
+def normalized(c: Column) -> Column:
+    """Lower case with single spaces: the form in which spelling variants of a name are equal."""
+    return F.lower(squash_spaces(c))
+
+
 def blank_to_null(c: Column) -> Column:
     """NULL for the empty string."""
     return F.when(c == "", F.lit(None).cast("string")).otherwise(c)

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from normspark.functions.keys import entity_key
 from normspark.functions.skills import type_flat
 from normspark.functions.text import null_if_missing
 from normspark.operators import checks as C
@@ -22,9 +23,9 @@ from normspark.operators.dependencies import column_dependencies
 from normspark.operators.lookup import lookup
 from normspark.operators.notation import parse_skill_notation
 from normspark.operators.partitioning import materialize
-from normspark.plans import defects, history as H, model as M, quality as Q, reports as R, star as S
+from normspark.plans import defects, history as H, model as M, quality as Q, reports as R, star as S, unify as U, vacancies as V
 from normspark.plans.staging import canonical_staging, first_seen, ingest, stage_rows, with_job_id
-from normspark.schemas import JOBS_COLUMNS, RAW_COLUMNS, STAGING_COLUMNS
+from normspark.schemas import FLAG_COLUMNS, JOBS_COLUMNS, RAW_COLUMNS, SALARY_COLUMNS, STAGING_COLUMNS
 from normspark.session import run_dir
 from normspark.sources.tables import publish_view, read_table, table_exists, write_table
 
@@ -121,6 +122,21 @@ def quarantine_bad_postings(spark, data_dir):
     return read_table(spark, os.path.join(out, "quarantine"))
 
 
+def load_whole_files(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+    """Stage the rows of faultless files under ``out_dir``; return every file's verdict.
+
+    A file with an unreadable posting time or salary is left out whole.
+    """
+    verdicts = materialize(defects.file_verdicts(raw))
+    write_table(ingest(defects.of_loaded_files(raw, verdicts)), os.path.join(out_dir, "staging_jobs"))
+    return verdicts
+
+
+def ingest_files_all_or_nothing(spark, data_dir):
+    """Load each delivered file whole or not at all, and report which were rejected and why."""
+    return load_whole_files(spark, raw_rows(spark, data_dir), run_dir(spark, "whole-files"))
+
+
 def skills_parse_fallback_report(spark, data_dir):
     parsed = parse_skill_notation(raw_rows(spark, data_dir).select("src_row", "job_skills", "job_type_skills"))
     return R.skills_parse_fallback_report(parsed)
@@ -226,6 +242,29 @@ def normalize_postings_strict(spark, data_dir):
     return normalize(spark, raw_rows(spark, data_dir), run_dir(spark, "model-strict"), M.STRICT)
 
 
+def unify_model(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
+    """Write the strict model of ``rows`` with one spelling per entity; return each posting's entities.
+
+    ``rows`` are stored postings with the columns of the jobs table, countries and skills.
+    """
+    _store_model(spark, U.unify_spellings(rows), out_dir, M.STRICT)
+    stored = read_table(spark, os.path.join(out_dir, "postings"))
+    return stored.select(
+        "job_id",
+        entity_key(F.col("company_name")).alias("company_id"),
+        "company_name",
+        entity_key(F.col("job_location")).alias("location_id"),
+        "job_location",
+        F.col("_skills_strict").alias("skills"),
+    )
+
+
+def unify_model_entities(spark, data_dir):
+    """The strict model without case and spacing variants of companies, locations and skills."""
+    rows = _postings(spark, data_dir, *M.JOBS_SOURCES, "job_country", "job_skills", reused=True)
+    return unify_model(spark, rows, run_dir(spark, "model-unified"))
+
+
 def build_posting_history(spark, data_dir):
     """Every version of a posting that the delivered files show, with its period of validity."""
     return H.posting_history(raw_rows(spark, data_dir))
@@ -290,6 +329,11 @@ def repost_detection(spark, data_dir):
     return R.repost_detection(with_job_id(stage_rows(raw_rows(spark, data_dir))))
 
 
+def track_vacancies(spark, data_dir):
+    """Vacancies that were advertised again, with their first and last posting and their reach."""
+    return V.track_vacancies(with_job_id(stage_rows(raw_rows(spark, data_dir))))
+
+
 def surplus_raw_keys(spark, data_dir):
     return R.surplus_raw_keys(with_job_id(stage_rows(raw_rows(spark, data_dir))))
 
@@ -429,6 +473,13 @@ def salary_by_job_flags(spark, data_dir):
     return S.salary_by_job_flags(_measured(spark, data_dir), S.dim_job_flags(spark))
 
 
+def build_dashboard_cube(spark, data_dir):
+    """Postings and pay by company, country, month and job flags, with every subtotal."""
+    columns = ("job_location", "job_country", *FLAG_COLUMNS, *SALARY_COLUMNS)
+    rows = _postings(spark, data_dir, *columns, reused=True)
+    return S.dashboard_cube(rows, M.locations(rows, M.STRICT))
+
+
 def remote_salary_premium(spark, data_dir):
     return S.remote_salary_premium(_measured(spark, data_dir))
 

@@ -40,6 +40,34 @@ def parse_salaries(raw: DataFrame) -> DataFrame:
     )
 
 
+def file_verdicts(raw: DataFrame) -> DataFrame:
+    """Per ``src_file``: its rows, those with an unreadable time or salary, and ``loaded`` or ``rejected``.
+
+    One bad row rejects its file. Missing values are not bad.
+    """
+    posted = F.col("job_posted_date")
+    flagged = raw.select(
+        "src_file",
+        "src_row",
+        unparseable_time(posted, parse_iso_timestamp(null_if_missing(posted))).alias("bad_date"),
+        _bad_salary({c: F.col(c) for c in SALARY_COLUMNS}).alias("bad_salary"),
+    )
+    counted = flagged.groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if("bad_date").alias("bad_dates"),
+        F.count_if("bad_salary").alias("bad_salaries"),
+        F.min(F.when(F.col("bad_date") | F.col("bad_salary"), F.col("src_row"))).alias("first_bad_row"),
+    )
+    bad = F.col("bad_dates") + F.col("bad_salaries") > 0
+    return counted.withColumn("status", F.when(bad, "rejected").otherwise("loaded"))
+
+
+def of_loaded_files(raw: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of files that ``verdicts`` doesn't reject."""
+    rejected = verdicts.where("status = 'rejected'").select(F.col("src_file").alias("_rejected"))
+    return raw.join(rejected, F.col("src_file").eqNullSafe(F.col("_rejected")), "left_anti")
+
+
 def defect_flags(parsed_raw: DataFrame) -> dict:
     """Defect predicates over raw text columns plus ``_skills_kind`` from skill parsing."""
     title = null_if_missing(F.col("job_title"))

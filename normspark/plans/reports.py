@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from normspark.functions.keys import md5_text
-from normspark.functions.text import squash_spaces, strip, trim_spaces
+from normspark.functions.text import normalized, strip, trim_spaces
 from normspark.plans.model import MARTS, STRICT
 from normspark.plans.model import skills as skills_table
 
@@ -199,9 +199,9 @@ def company_name_variants(staged: DataFrame) -> DataFrame:
     names = staged.where(F.col("company_name").isNotNull()).groupBy("company_name").agg(
         F.count(F.lit(1)).alias("raw_rows")
     )
-    normalized = names.withColumn("normalized", F.lower(squash_spaces(F.col("company_name"))))
+    named = names.withColumn("normalized", normalized(F.col("company_name")))
     spread = F.count(F.lit(1)).over(Window.partitionBy("normalized"))
-    return normalized.withColumn("_names", spread).where(F.col("_names") >= 2).select(
+    return named.withColumn("_names", spread).where(F.col("_names") >= 2).select(
         "normalized", "company_name", "raw_rows"
     )
 
@@ -229,7 +229,7 @@ def company_duplicate_candidates(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("postings")
     )
     named = per_name.select(
-        F.lower(squash_spaces(F.col("company_name"))).alias("normalized"),
+        normalized(F.col("company_name")).alias("normalized"),
         md5_text(F.col("company_name")).alias("company_id"),
         "company_name",
         "postings",

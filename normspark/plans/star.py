@@ -133,7 +133,8 @@ def _partial_stats(fact: DataFrame, keys: list[str]) -> DataFrame:
     return fact.groupBy(*keys).agg(*aggs)
 
 
-def _final_stats(partial: DataFrame, keys: list[str]) -> DataFrame:
+def _final_aggregates() -> list[Column]:
+    """``SALARY_STATS_COLUMNS`` from the columns of ``_partial_stats``."""
     aggs = [F.sum("_n").alias("postings")]
     for tag, label in (("y", "year"), ("h", "hour")):
         aggs += [
@@ -141,7 +142,11 @@ def _final_stats(partial: DataFrame, keys: list[str]) -> DataFrame:
             F.min(f"_min_{tag}").alias(f"min_salary_{label}"),
             F.max(f"_max_{tag}").alias(f"max_salary_{label}"),
         ]
-    return partial.groupBy(*keys).agg(*aggs)
+    return aggs
+
+
+def _final_stats(partial: DataFrame, keys: list[str]) -> DataFrame:
+    return partial.groupBy(*keys).agg(*_final_aggregates())
 
 
 def salary_by_company(jobs: DataFrame, companies_dim: DataFrame) -> DataFrame:
@@ -172,6 +177,24 @@ def salary_by_job_flags(fact: DataFrame, flags_dim: DataFrame) -> DataFrame:
     )
 
 
+CUBE_KEYS = ("company_name", "country", "month", "flags_key")
+
+
+def dashboard_cube(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    """Postings and pay for every combination of company, country, month and job flags, with all subtotals.
+
+    ``summed_over`` tells which attributes a row adds up (8 company, 4 country, 2 month,
+    1 flags); they are NULL there, as is a missing value. Postings are reduced to one row
+    per combination first, and only those rows are multiplied for the subtotals.
+    """
+    keyed = with_own_keys(rows).withColumn("month", (F.col("date_key") / 100).cast("int"))
+    partial = _partial_stats(keyed, ["company_name", "job_location", "month", "flags_key"])
+    countries = locations.select(F.col("location_string").alias("job_location"), "country")
+    finest = partial.join(countries, "job_location", "left")
+    cube = finest.cube(*CUBE_KEYS).agg(F.grouping_id().cast("int").alias("summed_over"), *_final_aggregates())
+    return cube.select("summed_over", *CUBE_KEYS, *SALARY_STATS_COLUMNS)
+
+
 def postings_by_company(jobs: DataFrame, companies_dim: DataFrame) -> DataFrame:
     counts = jobs.groupBy("company_id").agg(F.count("job_id").alias("postings"))
     return counts.join(companies_dim, "company_id", "left").select("company_key", "company_name", "postings")
