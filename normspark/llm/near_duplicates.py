@@ -232,7 +232,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.coalesce("group_id", "class_id").alias("group_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
-    return seen.select("doc_id", "class").join(result, "class", "left").select(
+    # Stored first, so that Spark can split the join where one class has very many copies.
+    return seen.select("doc_id", "class").join(materialize(result), "class", "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("group_id", "doc_id").alias("group_id"),
