@@ -3,7 +3,10 @@
 For every language two reference histograms are counted over all documents: characters by
 class, and common words. A document's own histograms are compared with them by
 Jensen-Shannon distance (0: equal, 1: nothing in common). Texts too short for a steady
-histogram are not judged by it.
+histogram are not judged by it, nor are texts of a language with too little text for a
+reference. Languages never lend each other a reference, so a rare one is judged by its own
+writing, and texts in other languages don't change a verdict. Texts without a language form
+a group of their own.
 
 Words are runs of characters other than ASCII white space. Null and empty texts have none.
 """
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from normspark.llm.texts import map_values
+from normspark.operators.partitioning import materialize
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
@@ -30,8 +34,8 @@ MAX_WORD_DISTANCE = 0.45
 # Words are counted by hash bucket, so that a language's counts have a fixed size.
 WORD_BUCKETS = 1 << 16
 COMMON_WORDS = 64
-# Languages with a smaller share of all words are compared with the whole corpus.
-MIN_LANGUAGE_SHARE = 0.001
+# A language's histogram is a reference if it holds this many times the text that a document's needs.
+REFERENCE_TEXTS = 10
 # Classes of bytes: white space, lower and upper case, digits, sentence marks, other ASCII,
 # and the bytes of other characters.
 CLASS_BYTES = (
@@ -87,11 +91,12 @@ def repeated_lines(data: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def language_references(docs: DataFrame) -> dict[str | None, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per language: class counts, the buckets of its common words, and their counts with the rest last.
+def language_references(docs: DataFrame) -> DataFrame:
+    """One row per language: ``lang``, the ``slots`` it keeps with their counts ``held``, and its number of ``words``.
 
-    Key ``None`` holds the whole corpus. Every text is counted; each task adds up its own
-    before the shuffle, and a language keeps a fixed number of values.
+    Slots below ``CLASSES`` are classes of characters, the others buckets of common words.
+    Every text is counted; each task adds up its own before the shuffle, and a language
+    keeps a fixed number of values.
     """
 
     def count(batches):
@@ -121,38 +126,35 @@ def language_references(docs: DataFrame) -> dict[str | None, tuple[np.ndarray, n
     ranked = total.withColumn("words", words).withColumn(
         "place", F.row_number().over(Window.partitionBy("lang", F.col("slot") < CLASSES).orderBy(F.desc("n"), "slot"))
     )
-    kept = ranked.where((F.col("slot") < CLASSES) | (F.col("place") <= 4 * COMMON_WORDS))
-    every = kept.agg(F.sum(F.when(F.col("slot") < 1, F.col("n")))).first()[0] or 0
-    large = kept.where(F.col("words") >= MIN_LANGUAGE_SHARE * every).select("lang", "slot", "n", "words").collect()
-
-    by_lang: dict = {}
-    for r in large:
-        for lang in {r.lang, None}:
-            held = by_lang.setdefault(lang, [np.zeros(CLASSES), {}, {}])
-            if r.slot < CLASSES:
-                held[0][r.slot] += r.n
-            else:
-                held[1][r.slot - CLASSES] = held[1].get(r.slot - CLASSES, 0) + r.n
-            held[2][r.lang] = r.words
-    out = {}
-    for lang, (classes, common, sizes) in by_lang.items():
-        buckets = np.array(sorted(sorted(common, key=lambda b: (-common[b], b))[:COMMON_WORDS]), "i8")
-        held = np.array([common[b] for b in buckets], "f8")
-        out[lang] = classes, buckets, np.append(held, max(sum(w or 0 for w in sizes.values()) - held.sum(), 0))
-    return out
+    kept = ranked.where((F.col("slot") < CLASSES) | (F.col("place") <= COMMON_WORDS))
+    listed = F.sort_array(F.collect_list(F.struct("slot", "n")))
+    by_lang = kept.groupBy("lang").agg(listed.alias("kept"), F.coalesce(F.max("words"), F.lit(0)).alias("words"))
+    return by_lang.select("lang", F.col("kept.slot").alias("slots"), F.col("kept.n").alias("held"), "words")
+
+
+def distances(classes: np.ndarray, words: list[bytes], n_chars: int, reference: dict) -> tuple[float | None, float | None]:
+    """A text's distances by class and by common word from its language's ``reference``; None where text is lacking."""
+    slots, held = np.array(reference["slots"] or [], "i8"), np.array(reference["held"] or [], "f8")
+    common = slots >= CLASSES
+    by_class = by_word = None
+    if n_chars >= MIN_CLASS_CHARS and held[~common].sum() >= REFERENCE_TEXTS * MIN_CLASS_CHARS:
+        by_class = distance(classes, np.bincount(slots[~common], held[~common], CLASSES))
+    if len(words) >= MIN_COMMON_WORDS and reference["words"] >= REFERENCE_TEXTS * MIN_COMMON_WORDS:
+        own = np.bincount(word_buckets(words), minlength=WORD_BUCKETS)[slots[common] - CLASSES]
+        usual = np.append(held[common], reference["words"] - held[common].sum())
+        by_word = distance(np.append(own, len(words) - own.sum()), usual)
+    return by_class, by_word
 
 
 def quality_rules(docs: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Each document's word statistics, its two distances and the verdict ``kept``.
 
-    A distance is null where the text is too short for it. ``base_failed`` marks texts
-    with too few words or mostly repeated ones; they are never kept.
+    A distance is null where the text or all its language's text is too short for it.
+    ``base_failed`` marks texts with too few words or mostly repeated ones; they are never kept.
     """
-    references = docs.sparkSession.sparkContext.broadcast(language_references(docs))
+    references = materialize(language_references(docs)).withColumnRenamed("lang", "of")
 
     def make_row():
-        refs = references.value
-
         def row(value):
             data = (value["text"] or "").encode()
             words = data.split()
@@ -161,13 +163,7 @@ def quality_rules(docs: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataF
             repeats = repeated_words(words)
             n_chars = len(value["text"] or "")
             failed = len(words) < MIN_WORDS or 100 * repeats > MAX_REPEATED_PERCENT * len(words)
-            by_class = by_word = None
-            if ref := refs.get(value["lang"]) or refs.get(None):
-                if n_chars >= MIN_CLASS_CHARS:
-                    by_class = distance(classes, ref[0])
-                if len(words) >= MIN_COMMON_WORDS:
-                    own = np.bincount(word_buckets(words), minlength=WORD_BUCKETS)[ref[1]]
-                    by_word = distance(np.append(own, len(words) - own.sum()), ref[2])
+            by_class, by_word = distances(classes, words, n_chars, value)
             kept = not failed and (by_class or 0) <= MAX_CLASS_DISTANCE and (by_word or 0) <= MAX_WORD_DISTANCE
             return (
                 len(words), n_chars - spaces, len(data) - len(data.translate(None, SYMBOLS)), repeated_lines(data),
@@ -180,5 +176,6 @@ def quality_rules(docs: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataF
         "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
         "base_failed boolean, kept boolean, class_distance double, word_distance double"
     )
-    texts = docs.select(*keys, F.struct("text", "lang").alias("value"))
-    return map_values(texts, make_row, schema, keys, "value")
+    # A row of fixed size per language: small enough to send everywhere, so texts aren't shuffled.
+    texts = docs.select(*keys, "text", "lang").join(F.broadcast(references), F.col("lang").eqNullSafe(F.col("of")), "left")
+    return map_values(texts.withColumn("value", F.struct("text", "slots", "held", "words")), make_row, schema, keys, "value")
