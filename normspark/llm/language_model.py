@@ -1,99 +1,139 @@
-"""Quality by perplexity under an interpolated modified Kneser-Ney model of characters.
+"""Quality by perplexity under an interpolated modified Kneser-Ney model of words.
 
-The model is trained on trusted text and scores every document. It reads texts as a fixed
-alphabet of symbols, so that its tables have a fixed largest size (``SYMBOLS ** ORDER``
-numbers) whatever the corpus, and scoring needs no shuffle of documents or n-grams. Counts
-cover all trusted texts; each task adds up its own before the shuffle.
+The model is trained on trusted text and scores every document. It has no largest size:
+n-grams are counted per task, then dealt by n-gram, and so are the documents' own n-grams
+that look up their probabilities. No machine holds the whole model.
 
-A document is kept unless its perplexity lies well above that of nearly all trusted
-documents of its language. Null, empty and very short texts have no perplexity and are kept.
+One in ``HELD_OUT`` trusted documents is kept out of training. A model knows the n-grams of
+its own training texts, so only the others show how well it predicts good text. A document
+is kept unless its perplexity lies well above that of nearly all held-out documents of its
+language. Null, empty and very short texts have no perplexity and are kept.
 """
 
 from __future__ import annotations
 
+import re
+from functools import lru_cache
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from normspark.llm.texts import map_texts
 from normspark.operators.partitioning import materialize
 
-ORDER = 4
+ORDER = 3
 MIN_CHARS = 40
+HELD_OUT = 10
 QUANTILE = 0.99
 # A document may exceed the quantile of its language by this factor.
 SLACK = 1.15
+# Characters of scripts written without spaces count as words: Thai, Lao, Burmese, Khmer, Chinese, Japanese.
+UNSPACED = "฀-໿က-႟ក-៿⺀-鿿豈-﫿"
+WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+|[^\w\s]")
+# N-grams gathered in a task before they are added up and passed on.
+GATHERED = 1 << 20
+# Odd factors that mix the numbers of an n-gram's words into one.
+FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], "u8").view("i8")
+PARTS = tuple(f"w{i}" for i in range(ORDER))
 
-# Symbols: a-z; white space, line end; digit; capital; marks in these groups; other ASCII;
-# bytes of other characters by their lowest three bits.
-MARKS = (b".", b",", b"!?;:", b"'\"()[]{}-/", b"#$%&*+<=>@\\^_`|~")
 
+@lru_cache(1 << 18)
+def word_number(word: str) -> int:
+    return int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little", signed=True)
 
-def _symbols() -> np.ndarray:
-    table = np.full(256, 30 + len(MARKS), "i8")
-    table[ord("a") : ord("z") + 1] = np.arange(26)
-    table[list(b" \t\r")], table[ord("\n")] = 26, 27
-    table[ord("0") : ord("9") + 1], table[ord("A") : ord("Z") + 1] = 28, 29
-    for i, marks in enumerate(MARKS):
-        table[list(marks)] = 30 + i
-    table[128:] = 31 + len(MARKS) + (np.arange(128) & 7)
-    return table
 
+def ngrams(text: str | None) -> np.ndarray:
+    """A line of word numbers for each word of the text: those before it, 0 standing before the start, and its own."""
+    words = WORD.findall(text or "")
+    numbers = np.zeros(len(words) + ORDER - 1, "i8")
+    numbers[ORDER - 1 :] = np.fromiter(map(word_number, words), "i8", len(words))
+    return np.lib.stride_tricks.sliding_window_view(numbers, ORDER) if words else np.zeros((0, ORDER), "i8")
 
-SYMBOL_OF = _symbols()
-SYMBOLS = int(SYMBOL_OF.max()) + 1
 
+def mixed(lines: np.ndarray) -> np.ndarray:
+    return (lines * FACTORS).sum(1)
 
-def ngrams(text: str | None) -> np.ndarray:
-    """The number of each n-gram of the highest order, in text order; the text starts after white space."""
-    symbols = SYMBOL_OF[np.frombuffer((text or "").encode(), "u1")]
-    padded = np.concatenate([np.full(ORDER - 1, 26), symbols])
-    codes = np.zeros(len(symbols), "i8")
-    for i in range(ORDER):
-        codes = codes * SYMBOLS + padded[i : i + len(symbols)]
-    return codes
 
+def count_ngrams(texts: DataFrame) -> DataFrame:
+    """Every distinct n-gram of the column ``text``: its words ``w0``, ``w1``, ..., its number ``ngram`` and its count ``n``."""
 
-def count_ngrams(texts: DataFrame) -> np.ndarray:
-    """How often every n-gram occurs in the column ``text``."""
+    def added(held):
+        lines = np.concatenate(held)
+        keys, first, n = np.unique(mixed(lines), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([*(pa.array(lines[first, i]) for i in range(ORDER)), pa.array(keys), pa.array(n)], names=[*PARTS, "ngram", "n"])
 
     def run(batches):
-        held = np.zeros(SYMBOLS**ORDER, "i8")
+        held, size = [], 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                np.add.at(held, ngrams(text), 1)
-        seen = held.nonzero()[0]
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(held[seen])], names=["ngram", "n"])
+                held.append(ngrams(text))
+                size += len(held[-1])
+                if size >= GATHERED:
+                    yield added(held)
+                    held, size = [], 0
+        if size:
+            yield added(held)
 
-    counted = texts.select("text").mapInArrow(run, "ngram bigint, n bigint").groupBy("ngram").agg(F.sum("n").alias("n"))
-    found = counted.toArrow()
-    counts = np.zeros(SYMBOLS**ORDER, "i8")
-    counts[found.column("ngram").to_numpy()] = found.column("n").to_numpy()
-    return counts
+    schema = ", ".join(f"{c} bigint" for c in (*PARTS, "ngram", "n"))
+    return texts.select("text").mapInArrow(run, schema).groupBy(*PARTS, "ngram").agg(F.sum("n").alias("n"))
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Natural logarithm of every n-gram's last symbol's probability after the others.
+def ngrams_by_text(texts: DataFrame) -> DataFrame:
+    """``doc``, ``ngram`` and ``n``: how often each n-gram occurs in each text."""
 
-    Lower orders use continuation counts: before how many different symbols' contexts an
-    n-gram occurs. Each order subtracts one of three discounts, for counts of 1, 2 and
-    more, and passes the mass on to the order below.
+    def run(batches):
+        for batch in batches:
+            docs, keys, counts, size = [], [], [], 0
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                own, n = np.unique(mixed(ngrams(text)), return_counts=True)
+                docs.append(np.full(len(own), doc, "i8"))
+                keys.append(own)
+                counts.append(n.astype("i4"))
+                size += len(own)
+                if size >= GATHERED:
+                    yield joined(docs, keys, counts)
+                    docs, keys, counts, size = [], [], [], 0
+            if size:
+                yield joined(docs, keys, counts)
+
+    def joined(*columns):
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], names=["doc", "ngram", "n"])
+
+    return texts.select("doc", "text").mapInArrow(run, "doc bigint, ngram bigint, n int")
+
+
+def discount(counts: DataFrame) -> Column:
+    """What is taken off a count ``n``: one of three discounts, for counts of 1, 2 and more."""
+    found = {r.n: r["count"] for r in counts.where("n <= 4").groupBy("n").count().collect()}
+    n = [max(found.get(i, 0), 1) for i in range(1, 5)]
+    y = n[0] / (n[0] + 2 * n[1])
+    one, two, more = (min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.1) for i in (1, 2, 3))
+    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+
+
+def kneser_ney(asked: DataFrame, counts: DataFrame, parts: tuple[str, ...] = PARTS) -> DataFrame:
+    """The probability ``p`` of the last word of every n-gram in ``asked`` after the others.
+
+    Both tables hold distinct n-grams in the columns ``parts``. Lower orders use continuation
+    counts: after how many different words an n-gram occurs. Each order passes the mass of
+    its discounts on to the order below; the lowest passes it to all words alike.
     """
-    levels = [counts.reshape(-1, SYMBOLS)]
-    while levels[-1].size > SYMBOLS:
-        levels.append((levels[-1].reshape(SYMBOLS, -1) > 0).sum(0).reshape(-1, SYMBOLS))
-    below = np.full(SYMBOLS, 1 / SYMBOLS)
-    for held in reversed(levels):
-        n = [max(int((held == i).sum()), 1) for i in range(1, 5)]
-        y = n[0] / (n[0] + 2 * n[1])
-        discounts = [0.0, *(min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.1) for i in (1, 2, 3))]
-        cut = np.take(discounts, np.minimum(held, 3))
-        total = held.sum(1, keepdims=True)
-        shorter = np.tile(below.reshape(-1, SYMBOLS), (len(held) // max(below.size // SYMBOLS, 1), 1))
-        own = np.maximum(held - cut, 0) / np.maximum(total, 1)
-        below = np.where(total > 0, own + cut.sum(1, keepdims=True) / np.maximum(total, 1) * shorter, shorter)
-    return np.log(below).astype("f4").ravel()
+    context, rest = list(parts[:-1]), list(parts[1:])
+    cut = discount(counts)
+    sums = F.sum("n").alias("total"), F.sum(cut).alias("freed")
+    own = asked.join(counts.select(*parts, (F.col("n") - cut).alias("own")), list(parts), "left")
+    if rest:
+        shorter = materialize(counts.groupBy(*rest).agg(F.count("*").alias("n")))
+        below = kneser_ney(asked.select(*rest).distinct(), shorter, tuple(rest)).withColumnRenamed("p", "below")
+        own = own.join(counts.groupBy(*context).agg(*sums), context, "left").join(below, rest)
+    else:
+        total, freed, words = counts.agg(*sums, F.count("*")).first()
+        # One more word stands for all that were never seen.
+        own = own.select("*", F.lit(total).alias("total"), F.lit(freed).alias("freed"), F.lit(1 / (words + 1)).alias("below"))
+    p = (F.coalesce("own", F.lit(0.0)) + F.col("freed") * F.col("below")) / F.col("total")
+    return own.select(*asked.columns, F.coalesce(p, "below").alias("p"))
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -105,24 +145,23 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 def perplexities(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document: ``lang``, ``perplexity``, its language's ``threshold`` and the verdict ``kept``.
 
-    A language without trusted documents has no threshold, and keeps all.
+    A language without held-out trusted documents has no threshold, and keeps all.
     """
     trusted = trusted_ids(labels)
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     # Labels grow with the documents, so both sides are dealt by id.
-    texts = docs.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left_semi")
-    model = docs.sparkSession.sparkContext.broadcast(kneser_ney(count_ngrams(texts)))
-
-    def make_row():
-        table = model.value
-
-        def row(text):
-            codes = ngrams(text)
-            return (float(np.exp(-table[codes].mean(dtype="f8"))) if len(codes) >= MIN_CHARS else None,)
-
-        return row
-
-    scored = materialize(map_texts(docs, make_row, "perplexity double", ("doc_id", "lang")))
-    usual = scored.join(trusted, "doc_id", "left_semi").groupBy("lang")
+    training = docs.select("doc_id", "text").join(trusted.where(~held_out).hint("merge"), "doc_id", "left_semi")
+    # Rows that agree in id and text share their number, and so their perplexity.
+    numbered = docs.select("doc_id", "lang", "text", F.xxhash64("doc_id", "text").alias("doc"))
+    long = numbered.where(F.octet_length("text") >= MIN_CHARS)
+
+    model = kneser_ney(count_ngrams(long).drop("n"), materialize(count_ngrams(training))).select("ngram", F.log("p").alias("log_p"))
+    looked_up = ngrams_by_text(long).join(model.hint("merge"), "ngram")
+    mean = F.sum(F.col("n") * F.col("log_p")) / F.sum("n")
+    by_text = looked_up.groupBy("doc").agg(F.exp(-mean).alias("perplexity"))
+    scored = materialize(numbered.drop("text").join(by_text, "doc", "left").drop("doc"))
+
+    usual = scored.join(trusted.where(held_out), "doc_id", "left_semi").groupBy("lang")
     limits = usual.agg((SLACK * F.percentile_approx("perplexity", F.lit(QUANTILE), F.lit(10000))).alias("threshold"))
     joined = scored.join(limits.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")), "left")
     return joined.select(
