@@ -7,12 +7,14 @@ Fixed kinds, each the leftmost non-overlapping matches of its pattern:
 * ``card``, 14 to 19 digits, singly spaced or dashed, with a valid check digit;
 * ``phone``, an international number of 10 to 15 digits.
 
-``other`` spans are found under weak supervision. Digit groups and written-out addresses are
-candidates. Labelers vote on each: its shape (regular expressions), the words before it
+``other`` spans are found under weak supervision. Numbers, grouped or not, and written-out
+addresses are candidates. Labelers vote on each: its shape (regular expressions), the words before it
 (a gazetteer of contact words) and its surroundings. Expectation maximisation over the votes
 of all candidates estimates how reliable each labeler is; the resulting probabilities train
-a logistic classifier, which decides. Spans of the fixed patterns take part in the
-estimates, and always stay.
+a logistic classifier, which alone decides on every candidate. A few examples whose answer is
+known take part in both, so that texts with hardly any candidates, or with one sort only,
+are judged soundly too. Spans of the fixed patterns always stay; looking unlike candidates,
+they don't take part.
 
 Null and empty texts have no spans.
 """
@@ -36,7 +38,7 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9]){13,}+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 CANDIDATE = re.compile(
-    r"(?<![\w.+-])\(?[0-9]{2,5}\)?(?:[\x20./-][0-9]{2,5}){1,5}+(?![\w-])"
+    r"(?<![\w.+-])\(?[0-9]{2,15}+\)?(?:[\x20./-][0-9]{2,15}+){1,5}+(?![\w-])|(?<![\w.+-])[0-9]{7,15}+(?![\w-])"
     r"|[A-Za-z0-9_-]{2,40}+(?:\x20?[(\[]at[)\]]\x20?)[A-Za-z0-9-]{2,40}+(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z]{2,10}+",
 )
 CONTACT_WORDS = (
@@ -48,8 +50,17 @@ BEFORE = 40
 # Votes: 1 personal, 0 not, -1 abstains. Features are 0 or 1.
 LABELERS = ("shape", "gazetteer", "context")
 FEATURES = ("digits_7_15", "phone_groups", "id_groups", "written_address", "contact_word", "colon", "date_like", "money")
+# Made-up examples with the span in braces, and whether it is personal. Each counts as several candidates.
+EXAMPLES = (
+    ("write to {jo [at] example [dot] org}", 1), ("email: {jo (at) example.org}", 1), ("call {030 12345 67}", 1),
+    ("phone: {030 1234567}", 1), ("mobile {0612345678}", 1), ("tel: {555-0123}", 1), ("{555-010-0123}", 1), ("ssn {123-45-6789}", 1),
+    ("in {1234567890} units", 0), ("{12345678}", 0), ("lot: {1234567}", 0), ("from {10 20 30 40}", 0), ("{12 34}", 0), ("text {12 34}", 0),
+    ("on {1990-12-03}", 0), ("call on {03.12.1990}", 0), ("contact: {1990-12-03}", 0), ("in {1990-2000}", 0), ("for ${1234567}", 0), ("account: ${1234567}", 0),
+)
+EXAMPLE_COUNT = 20
 EM_ROUNDS = 30
-ACCEPT = 0.9
+# Accepted when more likely personal than not.
+ACCEPT = 0.5
 
 
 def passes_check_digit(digits: str) -> bool:
@@ -92,27 +103,28 @@ def judged(text: str, a: int, b: int) -> tuple[list[int], list[int]]:
     named = any(re.search(rf"\b{w}\b", before) for w in CONTACT_WORDS)
     colon = bool(re.search(r"[:=#]\s*$", before))
     address = "@" in value or bool(re.search(r"[(\[]at[)\]]", value))
-    phone = groups[-2:] == [3, 4] or 9 <= len(digits) <= 15
+    phone = groups[-2:] == [3, 4]
     date = bool(re.fullmatch(r"(?:[12][0-9]{3}[-/.][01]?[0-9][-/.][0-3]?[0-9]|[0-3]?[0-9][-/.][0-3]?[0-9][-/.](?:[12][0-9])?[0-9]{2})", value))
     span_of_years = groups == [4, 4]
     money = bool(re.search(r"[$€£]\s*$", before))
     votes = [
         1 if address or groups in ([3, 3, 4], [3, 2, 4]) or value[0] == "+" else 0 if date or span_of_years or len(digits) < 7 else -1,
-        1 if named else 0,
+        1 if named else -1 if address else 0,
         0 if money or date else 1 if colon and named else -1,
     ]
     features = [7 <= len(digits) <= 15, phone, groups == [3, 2, 4], address, named, colon, date or span_of_years, money]
     return votes, [int(f) for f in features]
 
 
-def reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def reliabilities(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Probability that candidates with each pattern of votes are personal data.
 
     ``votes`` has a line for each distinct pattern and ``counts`` the candidates with it.
+    ``known`` holds the answer where there is one, else -1.
     The labelers are taken as independent given the truth.
     """
     chance = np.where(votes == 1, 1.0, 0.0).sum(1) / np.maximum((votes >= 0).sum(1), 1)
-    chance = np.clip(chance, 0.05, 0.95)
+    chance = np.where(known >= 0, known, np.clip(chance, 0.05, 0.95))
     for _ in range(EM_ROUNDS):
         log_odds = np.zeros(len(votes))
         for truth, weight in ((1, chance * counts), (0, (1 - chance) * counts)):
@@ -123,7 +135,7 @@ def reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
                 # Each labeler starts from the belief that it is right four times in five.
                 right = (weight[labeler == truth].sum() + 8) / (held + 10)
                 log_odds += sign * np.where(labeler == truth, np.log(right), np.where(labeler >= 0, np.log(1 - right), 0))
-        chance = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
+        chance = np.where(known >= 0, known, 1 / (1 + np.exp(-np.clip(log_odds, -30, 30))))
     return chance
 
 
@@ -169,20 +181,25 @@ def train(candidates: DataFrame) -> np.ndarray:
 
     Votes and features take few values, so their counts are small however many candidates there are.
     """
-    patterns = candidates.select(F.explode("judged").alias("j")).groupBy("j.votes", "j.features").count().collect()
-    if not patterns:
-        return np.zeros(len(FEATURES) + 1)
-    patterns.sort(key=lambda r: (r.votes, r.features))
-    votes, features = (np.array([r[i] for r in patterns]) for i in (0, 1))
-    counts = np.array([r[2] for r in patterns], "f8")
-    return fit_classifier(features, reliabilities(votes, counts), counts)
+    found = candidates.select(F.explode("judged").alias("j")).where("not j.fixed").groupBy("j.votes", "j.features").count().collect()
+    return trained([(r.votes, r.features, r["count"]) for r in found])
+
+
+def trained(patterns: list[tuple[list[int], list[int], int]]) -> np.ndarray:
+    """The classifier's weights from distinct votes and features with their counts, and from the examples."""
+    rows = [(*p, -1) for p in sorted(patterns)]
+    for example, answer in EXAMPLES:
+        a, b = example.index("{"), example.index("}")
+        rows.append((*judged(example[:a] + example[a + 1 : b], a, b - 1), EXAMPLE_COUNT, answer))
+    votes, features, counts, known = (np.array(column) for column in zip(*rows))
+    return fit_classifier(features, reliabilities(votes, counts.astype("f8"), known), counts.astype("f8"))
 
 
 def accepted(base: list[dict], candidates: list[dict], weights: np.ndarray) -> list[tuple[str, int, int]]:
-    """The fixed spans, and the candidates that two labelers and the classifier take for personal data."""
+    """The fixed spans, and the candidates that the classifier takes for personal data."""
     spans = [(s["kind"], s["start"], s["end"]) for s in base]
     for c in candidates:
-        if not c["fixed"] and c["votes"].count(1) > 1:
+        if not c["fixed"]:
             if 1 / (1 + np.exp(-(weights[:-1] @ np.array(c["features"]) + weights[-1]))) >= ACCEPT:
                 spans.append(("other", c["start"], c["end"]))
     return spans
