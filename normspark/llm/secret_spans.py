@@ -8,7 +8,8 @@ Fixed kinds, each the leftmost non-overlapping matches of its pattern:
 * ``hex``: a run of twenty-four or more lower-case hex digits.
 
 ``novel`` spans come from compression. Strings near a sensitive word (key, secret, token,
-...) are candidates. A zstandard compressor is primed with the identifiers found around all
+...) are candidates, and so are those that follow one closely, such as the next line of a
+private key or the next entry of a list. A zstandard compressor is primed with the identifiers found around all
 candidates of the corpus, and with the text around the candidate. The bytes that the
 candidate adds to the compressed context are its marginal cost: words and identifiers cost
 little, random credentials nearly their full entropy.
@@ -37,15 +38,18 @@ HEX = re.compile(r"[0-9a-f]{24,}+")
 # Candidates: long runs with both letters and digits, within this many characters after a sensitive word.
 SENSITIVE = re.compile(r"password|passwd|secret|token|key|credential|auth|bearer|private", re.IGNORECASE | re.ASCII)
 REACH = 40
+# A candidate carries the context on this far behind its end.
+CARRY = 120
 CONTEXT = 120
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}+")
+# The short last line of a key belongs to the line before.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}+(?:\s{1,9}+[A-Za-z0-9+/=]{1,15}+(?=\s{1,9}-----END))?")
 # Identifiers kept in the priming dictionary, most widespread first.
 IDENTIFIER = "([A-Za-z_]{3,31})"
 DICTIONARY_WORDS = 4000
 # A string is novel when each character adds at least this many compressed bytes (base64 noise: 0.75).
 NOVEL_BYTES_PER_CHARACTER = 0.62
 
-FOUND = "base array<struct<kind:string,start:int,end:int>>, candidates array<struct<start:int,end:int,context:string,value:string>>"
+FOUND = "base array<struct<kind:string,start:int,end:int>>, candidates array<struct<start:int,end:int,context:string,plain:string,value:string>>"
 
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
@@ -55,21 +59,34 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return spans + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int, int, str, str]]:
-    """Strings near a sensitive word that no fixed pattern covers, each with the text around it."""
+def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int, int, str, str, str]]:
+    """Strings near a sensitive word, or in a row that starts there.
+
+    Each comes with the text around it, as it is and with all these strings blanked: the
+    lines of one key must not make each other familiar.
+
+    Strings that a fixed pattern covers are left out, but carry the row on.
+    """
     if not SENSITIVE.search(text):
         return []
-    found, word_ends, last = [], [m.end() for m in SENSITIVE.finditer(text)], None
+    found, word_ends, near = [], [m.end() for m in SENSITIVE.finditer(text)], -1
     word_ends.reverse()
     for m in CANDIDATE.finditer(text):
         a, b = m.span()
         while word_ends and word_ends[-1] <= a:
-            last = word_ends.pop()
-        if last is None or a - last > REACH or not (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])):
+            near = max(near, word_ends.pop() + REACH)
+        if a > near or not (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])):
             continue
+        near = b + CARRY
         if not any(a < end and start < b for _, start, end in taken):
-            found.append((a, b, text[max(0, a - CONTEXT) : a] + text[b : b + CONTEXT], m[0]))
-    return found
+            found.append((a, b))
+    pieces, last = [], 0
+    for a, b in found:
+        pieces += [text[last:a], " " * (b - a)]
+        last = b
+    plain = "".join([*pieces, text[last:]])
+    around = lambda t, a, b: t[max(0, a - CONTEXT) : a] + t[b : b + CONTEXT]
+    return [(a, b, around(text, a, b), around(plain, a, b), text[a:b]) for a, b in found]
 
 
 @cache
@@ -98,13 +115,13 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             base = base_spans(text)
             return (
                 [{"kind": k, "start": a, "end": b} for k, a, b in base],
-                [{"start": a, "end": b, "context": c, "value": v} for a, b, c, v in candidates(text, base)],
+                [{"start": a, "end": b, "context": c, "plain": p, "value": v} for a, b, c, p, v in candidates(text, base)],
             )
 
         return row
 
     found = materialize(map_texts(docs, make_row, FOUND))
-    contexts = found.select(F.explode("candidates.context").alias("context"))
+    contexts = found.select(F.explode("candidates.plain").alias("context"))
     found_words = F.array_distinct(F.regexp_extract_all("context", F.lit(IDENTIFIER)))
     words = contexts.select(F.explode(found_words).alias("word"))
     common = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS)
