@@ -31,7 +31,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DAMPING = 0.85
 # Differences below this are rounding.
 MARGIN = 1e-12
-STEPS = 8
+# Scores are final when a step moves less than this in all; with this damping, 170 steps at most.
+TOLERANCE = 1e-12
 # Steps between checkpoints, which keep the plan short.
 STEPS_PER_CHECKPOINT = 4
 
@@ -72,19 +73,26 @@ def spread_score(links: DataFrame, seeds: DataFrame, source: str, target: str) -
     """Personalised PageRank: ``host`` and ``score``, flowing from ``source`` to ``target`` of each link.
 
     ``seeds`` holds each starting ``host`` with its share ``seed``; the shares add up to 1.
+    Steps repeat until hardly anything is left to flow, however far that is from the seeds.
     """
     out = links.groupBy(source).agg(F.sum("count").alias("total"))
     edges = materialize(
         links.join(out, source).select(F.col(source).alias("a"), F.col(target).alias("b"), (F.col("count") / F.col("total")).alias("w"))
     )
-    scores = seeds.select("host", F.col("seed").alias("score"))
-    for step in range(1, STEPS + 1):
-        moved = edges.join(scores, edges.a == scores.host).select(F.col("b").alias("host"), (DAMPING * F.col("w") * F.col("score")).alias("part"))
-        kept = seeds.select("host", ((1 - DAMPING) * F.col("seed")).alias("part"))
-        scores = moved.unionByName(kept).groupBy("host").agg(F.sum("part").alias("score"))
+    start = (1 - DAMPING) * F.col("seed")
+    scores, step = seeds.select("host", start.alias("score"), start.alias("flow")), 0
+    while True:
+        # What reached a host in the last step flows on; the score is all that ever reached it.
+        moved = edges.join(scores, edges.a == scores.host).select(F.col("b").alias("host"), (DAMPING * F.col("w") * F.col("flow")).alias("flow"))
+        held = scores.select("host", "score", F.lit(0.0).alias("flow"))
+        scores = held.unionByName(moved.withColumn("score", F.col("flow"))).groupBy("host").agg(
+            F.sum("score").alias("score"), F.sum("flow").alias("flow")
+        )
+        step += 1
         if step % STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return scores
+            if (scores.agg(F.sum("flow")).first()[0] or 0) < TOLERANCE:
+                return scores.select("host", "score")
 
 
 def judge_hosts(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
