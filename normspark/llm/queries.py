@@ -10,9 +10,12 @@ from normspark.llm import (
     divergence,
     host_trust,
     language_model,
+    lexical_search,
     near_duplicates,
     private_data,
+    repeated_passages,
     secret_spans,
+    token_alignment,
     token_files,
     toxicity,
 )
@@ -20,6 +23,7 @@ from normspark.llm.texts import read_folder_table, tokenizer_file
 from normspark.session import run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 END_ID = 2
 
 
@@ -77,3 +81,20 @@ def judge_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The perplexity of every document, and whether it is usual for its language."""
     labels = read_folder_table(spark, data_dir, "labels")
     return language_model.perplexities(read_folder_table(spark, data_dir, "documents"), labels)
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that share most with each benchmark item, ranked."""
+    items = read_folder_table(spark, data_dir, "benchmark")
+    return lexical_search.search(read_folder_table(spark, data_dir, "documents"), items)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the passages that occur elsewhere too."""
+    return repeated_passages.repeat_digests(read_folder_table(spark, data_dir, "documents"))
+
+
+def align_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document."""
+    docs = read_folder_table(spark, data_dir, "documents")
+    return token_alignment.align_tokens(docs, tokenizer_file(TOKENIZER), tokenizer_file(PIECES))
