@@ -37,6 +37,8 @@ PASSAGE_BYTES = 200
 PERIOD = 57
 COVER = (0, 1, 3, 13, 32, 36, 43, 52)
 BLOCK_BYTES = 4_000_000
+# Passages are sent and compared in this many turns, so that less has to lie on disk at once.
+TURNS = 3
 
 FACTOR = 0x9E3779B97F4A7C15
 MARKS = "block bigint, range bigint, marks binary"
@@ -125,15 +127,16 @@ class Block:
         return np.flatnonzero(self.within(repeated, PERIOD - 1, 1) & (left >= self.length))
 
 
-def _sent(block: int, names: Names, bits: int) -> pa.Table:
-    """The block's names cut into 2**bits ranges, without empty ones."""
+def _sent(block: int, names: Names, bits: int, turn: int = 0, turns: int = 1) -> pa.Table:
+    """The block's names cut into 2**bits ranges, without empty ones and those of other turns."""
     ranges = (names.whole >> np.uint64(63 - bits) >> np.uint64(1)).astype("i8")
     cuts = np.flatnonzero(np.diff(ranges, prepend=-1, append=-1))
-    pieces = [names.whole[a:b].tobytes() + names.half[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+    now = [(a, b) for a, b in zip(cuts, cuts[1:]) if ranges[a] % turns == turn]
+    pieces = [names.whole[a:b].tobytes() + names.half[a:b].tobytes() for a, b in now]
     return pa.table(
         {
             "block": np.full(len(pieces), block),
-            "range": ranges[cuts[:-1]],
+            "range": pa.array([ranges[a] for a, _ in now], pa.int64()),
             "names": pa.array(pieces, pa.binary()),
         }
     )
@@ -187,8 +190,8 @@ def without_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     def send_samples(key, rows):
         return _sent(key[0].as_py(), sampled(rows)[2], bits)
 
-    def send_passages(key, rows, marks):
-        return _sent(key[0].as_py(), narrowed(rows, marks)[2], bits)
+    def send_passages(turn):
+        return lambda key, rows, marks: _sent(key[0].as_py(), narrowed(rows, marks)[2], bits, turn, TURNS)
 
     def cut(rows: pa.Table, marks: pa.Table) -> pa.Table:
         first = marks.column("passages").to_numpy()
@@ -207,8 +210,10 @@ def without_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     meet = lambda names: materialize(names.groupBy("range").applyInArrow(_found_elsewhere, MARKS))
     with freed_shuffles(spark):
         samples = meet(texts.groupBy("block").applyInArrow(send_samples, sent))
-        passages = meet(texts.groupBy("block").cogroup(samples.groupBy("block")).applyInArrow(send_passages, sent))
-    both = samples.withColumn("passages", F.lit(False)).unionByName(passages.withColumn("passages", F.lit(True)))
+        both = samples.withColumn("passages", F.lit(False))
+        for turn in range(TURNS):
+            narrow = texts.groupBy("block").cogroup(samples.groupBy("block")).applyInArrow(send_passages(turn), sent)
+            both = both.unionByName(meet(narrow).withColumn("passages", F.lit(True)))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, kept binary, removed array<struct<start: bigint, end: bigint>>"
     return texts.groupBy("block").cogroup(both.groupBy("block")).applyInArrow(cut, schema)
