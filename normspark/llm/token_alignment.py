@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import json
 import re
-from itertools import chain, pairwise
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -36,12 +36,12 @@ from normspark.llm.texts import sha256_hex, slices
 from normspark.operators.partitioning import materialize
 
 # Text aligned at a time, in bytes.
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 6_000_000
 # Id pairs that a task holds before it passes their counts on, and that are broadcast at a time.
 PAIRS_HELD = 4_000_000
 # The split pattern of byte-level vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPACE_AFTER_SPACE = re.compile(r"[\s\u180e] |\A | \Z")
+SPACE_AFTER_SPACE = [c + " " for c in map(chr, range(0x3001)) if c.isspace() or c == "\u180e"]
 CUT = re.compile(r"(?<=[^\s\u180e]) (?!\Z)")
 # Characters beyond these may count as letters in one version of Unicode only.
 BEYOND_LATIN = re.compile("[^\x00-\u024f]")
@@ -53,7 +53,9 @@ def fragments(text: str | None) -> list[str]:
     """The pieces of a space and ``text``, each without the space it begins with."""
     if not text:
         return []
-    return CUT.split(text) if SPACE_AFTER_SPACE.search(text) else text.split(" ")
+    if " " in (text[0], text[-1]) or any(pair in text for pair in SPACE_AFTER_SPACE):
+        return CUT.split(text)
+    return text.split(" ")
 
 
 class Vocabularies:
@@ -83,7 +85,7 @@ class Vocabularies:
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of A and of B for a space and each text."""
         exact = [i for i, t in enumerate(texts) if BEYOND_LATIN.search(t)]
-        a = self.fast.encode_ordinary_batch([" " + t for t in texts], num_threads=1)
+        a = [self.fast.encode_ordinary(" " + t) for t in texts]
         for i, ids in zip(exact, self.exact.encode_batch([" " + texts[i] for i in exact], add_special_tokens=False)):
             a[i] = ids.ids
         return a, self.pieces.encode(texts, num_threads=1)
@@ -174,9 +176,9 @@ class Documents:
 
     def group_digests(self) -> list[str]:
         written = self.aligned.groups.take(pa.array(self.fragment))
-        offsets = np.concatenate([[0], np.cumsum(self.sizes)]).tolist()
-        parts = (written[a:b].to_pylist() if k else [] for (a, b), k in zip(pairwise(offsets), self.known))
-        return [sha256_hex(";".join(p).encode()) if p else "" for p in parts]
+        offsets = pa.array(np.concatenate([[0], np.cumsum(self.sizes)]).astype("i4"))
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, written.cast(pa.binary())), b";")
+        return [sha256_hex(g.as_py()) if k and n else "" for g, k, n in zip(joined, self.known, self.sizes)]
 
 
 def _added(counts: pa.Table) -> pa.Table:
