@@ -57,14 +57,14 @@ def current_location(spark: SparkSession, path: str) -> str:
     return found[-1] if found else path
 
 
-def write_table(df: DataFrame, path: str) -> str:
+def write_table(df: DataFrame, path: str, *partition_columns: str) -> str:
     """Replace the table's contents with ``df`` in one step; returns the new snapshot folder.
 
-    An empty ``df`` still writes a snapshot carrying the columns.
+    An empty ``df`` still writes a snapshot carrying the columns, unless it is partitioned.
     """
     name = f"{SNAPSHOT_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     location = f"{path.rstrip('/')}/{name}"
-    df.write.mode("errorifexists").parquet(location)
+    df.write.mode("errorifexists").partitionBy(*partition_columns).parquet(location)
     return location
 
 
