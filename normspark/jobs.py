@@ -17,16 +17,21 @@ from pyspark.sql import functions as F
 
 from normspark.functions.keys import entity_key
 from normspark.functions.skills import type_flat
-from normspark.functions.text import null_if_missing
+from normspark.functions.text import normalized, null_if_missing
 from normspark.operators import checks as C
 from normspark.operators.dependencies import column_dependencies
 from normspark.operators.lookup import lookup
 from normspark.operators.notation import parse_skill_notation
 from normspark.operators.partitioning import materialize
+from normspark.operators.quantiles import exact_quantiles
+from normspark.operators.similar_names import similar_names
 from normspark.plans import defects, history as H, model as M, quality as Q, reports as R, star as S, unify as U, vacancies as V
+from normspark.plans.bundles import skill_bundles as bundles_of
+from normspark.plans.lookups import named_pairs, postings_with_names
 from normspark.plans.staging import canonical_staging, first_seen, ingest, stage_rows, with_job_id
 from normspark.schemas import FLAG_COLUMNS, JOBS_COLUMNS, RAW_COLUMNS, SALARY_COLUMNS, STAGING_COLUMNS
 from normspark.session import run_dir
+from normspark.sources.buckets import store_by_key
 from normspark.sources.tables import publish_view, read_table, table_exists, write_table
 
 # Name looked up by the case-insensitive company search job.
@@ -265,6 +270,15 @@ def unify_model_entities(spark, data_dir):
     return unify_model(spark, rows, run_dir(spark, "model-unified"))
 
 
+def join_stored_model(spark, data_dir):
+    """Every stored posting with its company and skills, joined from tables stored by ``job_id``."""
+    stored = {n: spark.read.parquet(table_path(data_dir, f"loaded_{n}")) for n in ("jobs", "companies", "skills", "job_skills")}
+    folder = run_dir(spark, "by-job")
+    jobs = store_by_key(stored["jobs"], folder, "jobs", "job_id")
+    pairs = store_by_key(named_pairs(stored["job_skills"], stored["skills"]), folder, "job_skills", "job_id")
+    return postings_with_names(jobs, pairs, stored["companies"])
+
+
 def build_posting_history(spark, data_dir):
     """Every version of a posting that the delivered files show, with its period of validity."""
     return H.posting_history(raw_rows(spark, data_dir))
@@ -308,6 +322,19 @@ def skill_pay_by_title(spark, data_dir):
     return R.skill_pay_by_title(_postings(spark, data_dir, "job_skills", "job_title_short", "salary_year_avg"))
 
 
+def median_pay_by_skill(spark, data_dir):
+    """The exact median and quartiles of yearly pay per standardised title and skill."""
+    rows = _postings(spark, data_dir, "job_skills", "job_title_short", "salary_year_avg").where("salary_year_avg is not null")
+    paid = rows.select("job_title_short", "salary_year_avg", F.explode(F.array_distinct("_skills_strict")).alias("skill"))
+    shares = {"lower_quartile": 0.25, "median": 0.5, "upper_quartile": 0.75}
+    return exact_quantiles(paid, ["job_title_short", "skill"], "salary_year_avg", shares).withColumnRenamed("values", "salaried")
+
+
+def skill_bundles(spark, data_dir):
+    """Sets of three or more skills that postings ask for together, and how much more often than by chance."""
+    return bundles_of(_postings(spark, data_dir, "job_skills", reused=True))
+
+
 def skill_cooccurrence_pairs(spark, data_dir):
     return R.skill_cooccurrence_pairs(_postings(spark, data_dir, "job_skills"))
 
@@ -334,6 +361,11 @@ def track_vacancies(spark, data_dir):
     return V.track_vacancies(with_job_id(stage_rows(raw_rows(spark, data_dir))))
 
 
+def open_vacancies_by_day(spark, data_dir):
+    """How many vacancies each company has open on each day."""
+    return V.open_vacancies_by_day(track_vacancies(spark, data_dir))
+
+
 def surplus_raw_keys(spark, data_dir):
     return R.surplus_raw_keys(with_job_id(stage_rows(raw_rows(spark, data_dir))))
 
@@ -346,6 +378,17 @@ def company_name_variants(spark, data_dir):
     return R.company_name_variants(stage_rows(raw_rows(spark, data_dir)))
 
 
+def match_misspelt_companies(spark, data_dir):
+    """Employers whose names, case and spacing aside, differ by one or two typing errors."""
+    rows = _postings(spark, data_dir, "company_name").where("company_name is not null")
+    names = materialize(rows.groupBy(normalized(F.col("company_name")).alias("name")).agg(F.count("*").alias("postings")))
+    pairs = similar_names(names, "name")
+    for side in ("a", "b"):
+        counts = names.select(F.col("name").alias(f"name_{side}"), F.col("postings").alias(f"postings_{side}"))
+        pairs = pairs.join(counts, f"name_{side}")
+    return pairs.select("name_a", "name_b", "errors", "postings_a", "postings_b")
+
+
 def find_company_ignore_case(spark, data_dir):
     return R.find_company_ignore_case(M.companies(_postings(spark, data_dir, "company_name")), COMPANY_SEARCH_NAME)
 
