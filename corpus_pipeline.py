@@ -9,12 +9,15 @@
 ``STAGES`` names the stages in order. Each function takes the session, the documents and the
 folder of the other tables, and returns a DataFrame. ``run`` chains them over the table
 ``documents``, storing each result in the shared folder before the next stage reads it.
+
+All but the last stage keep the columns of ``documents``, whatever their names. Null and empty
+texts pass every stage and have no tokens. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from normspark.llm import bpe, decontaminate, near_duplicates, private_data, toxicity
 from normspark.llm.queries import TOKENIZER
@@ -24,8 +27,11 @@ from normspark.session import run_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier chain doesn't reject."""
-    scored = toxicity.score_toxicity(docs, read_folder_table(spark, data_dir, "labels"), tuple(docs.columns))
-    return scored.where("not rejected").select(*docs.columns)
+    # The scores come with columns of their own, whose names the documents may use too.
+    apart = {c: f"document_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    renamed = docs.withColumnsRenamed(apart)
+    scored = toxicity.score_toxicity(renamed, read_folder_table(spark, data_dir, "labels"), tuple(renamed.columns))
+    return scored.where("not rejected").select(*[F.col(apart.get(c, c)).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,8 +50,8 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every text, beside the documents' other columns."""
-    keys = tuple(c for c in docs.columns if c not in ("text", "n_chars"))
+    """Token ids of every text in ``n_tokens`` and ``token_ids``, beside the documents' columns of other names."""
+    keys = tuple(c for c in docs.columns if c not in ("text", "n_chars", "n_tokens", "token_ids"))
     return bpe.encode_texts(docs, tokenizer_file(TOKENIZER), keys)
 
 

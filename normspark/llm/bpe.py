@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import re
+from copy import copy
 from struct import pack
 
 import numpy as np
@@ -28,6 +29,8 @@ WHITE_SPACE = b" \t\n\r\x0b\x0c"
 # A memo of this many fragments takes about 200 MB; it starts afresh when full.
 MEMO_FRAGMENTS = 1_000_000
 MEMO_FRAGMENT_BYTES = 40
+# White space beyond ASCII, in UTF-8. How it splits depends on what follows.
+WIDE_SPACE = [c.encode() for c in map(chr, range(0x80, 0x3001)) if c.isspace() or c == "\u180e"]
 # ASCII punctuation without the apostrophe, which may open a contraction.
 PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 # A word with at most one space before it is one piece of the split pattern.
@@ -60,8 +63,8 @@ def cut_pattern(tokens: list[bytes]) -> re.Pattern:
 
     Cuts lie in front of white space that follows another byte, and in front of punctuation
     that follows neither white space nor punctuation, if no token holds the pair of bytes.
-    Bytes that some token joins to white space or punctuation (the end of a no-break space,
-    say) never end a fragment.
+    White space beyond ASCII, and bytes that some token joins to white space or punctuation,
+    never end a fragment.
     """
     inside = {pair for t in tokens for pair in zip(t, t[1:])}
     marks = WHITE_SPACE + PUNCTUATION
@@ -69,7 +72,9 @@ def cut_pattern(tokens: list[bytes]) -> re.Pattern:
     if any(b in WHITE_SPACE and a in PUNCTUATION for a, b in inside):
         raise ValueError("a token holds punctuation before white space; these cuts do not apply")
     space, mark, both = (re.escape(x) for x in (WHITE_SPACE, PUNCTUATION, marks))
-    more = b"(?:(?<=[" + re.escape(joined) + b"])[" + both + b"]+[^" + both + b"]*)*" if joined else b""
+    # Lookbehinds need one length each.
+    ends = [b"|".join(c for c in WIDE_SPACE if len(c) == n) for n in (2, 3)] + [b"[" + re.escape(joined) + b"]"] * bool(joined)
+    more = b"(?:(?:" + b"|".join(b"(?<=" + e + b")" for e in ends) + b")[" + both + b"]+[^" + both + b"]*)*"
     # Punctuation may go on with an apostrophe or a mark beyond ASCII: then there is no cut before white space.
     marked = b"[" + mark + b"]+(?:['\x80-\xff][^" + space + b"]*)?"
     return re.compile(b"[" + space + b"]*(?:[^" + both + b"]+" + more + b"|" + marked + b")|[" + space + b"]+")
@@ -112,6 +117,12 @@ class Codec:
         self.model = self.tokenizer.model
         self.memo = _Memo(self._encode_fragment)
 
+    def afresh(self) -> Codec:
+        """This codec with a memo of its own, which is freed with it."""
+        other = copy(self)
+        other.memo = _Memo(self._encode_fragment)
+        return other
+
     def _encode_fragment(self, fragment: bytes) -> bytes:
         bare = fragment.removeprefix(b" ")
         if bare.isalpha() or WORD.fullmatch(fragment):
@@ -163,7 +174,7 @@ def encode_texts(df: DataFrame, tokenizer_path: str, keys: tuple[str, ...] = ("d
     spec = df.sparkSession.sparkContext.broadcast(read_spec(tokenizer_path))
 
     def make_row():
-        codec = codec_for(spec.value)
+        codec = codec_for(spec.value).afresh()
 
         def row(text):
             ids = np.frombuffer(codec.encode(text), "<i4")
@@ -196,7 +207,7 @@ def encoding_digests(df: DataFrame, tokenizer_path: str) -> DataFrame:
     spec = df.sparkSession.sparkContext.broadcast(read_spec(tokenizer_path))
 
     def make_row():
-        codec = codec_for(spec.value)
+        codec = codec_for(spec.value).afresh()
 
         def row(text):
             ids = codec.encode(text)

@@ -18,6 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +31,9 @@ SIMILARITY = 0.8
 TREES = 24
 MAX_DEPTH = 10
 RECALL = 0.999
-# Classes compared in one task; larger groups are compared block against block.
+# Classes, and bytes of their texts, in a block; larger groups are compared block against block.
 BLOCK = 1000
+BLOCK_BYTES = 4_000_000
 
 
 def prefix_depth(similarity: float = SIMILARITY, recall: float = RECALL, trees: int = TREES) -> int:
@@ -79,22 +81,23 @@ def prefixes(found: np.ndarray, depth: int) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, depth: int) -> DataFrame:
-    """``doc_id``, the class of its shingle set (null without shingles) and the prefix keys."""
+    """``doc_id``, the class of its shingle set (null without shingles), the prefix keys and the text's ``bytes``."""
 
     def run(batches):
         for batch in batches:
             for part in slices(batch, 1):
                 classes, keys = [], []
+                sizes = pc.fill_null(pc.binary_length(part.column(1)), 0).cast(pa.int64())
                 for text in part.column(1).to_pylist():
                     found = shingles(text)
                     classes.append(set_number(found) if len(found) else None)
                     keys.append(prefixes(found, depth).view("i8") if len(found) else None)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).cast(pa.int64()), pa.array(classes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                    names=["doc_id", "class", "keys"],
+                    [part.column(0).cast(pa.int64()), pa.array(classes, pa.int64()), pa.array(keys, pa.list_(pa.int64())), sizes],
+                    names=["doc_id", "class", "keys", "bytes"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, class bigint, keys array<bigint>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, class bigint, keys array<bigint>, bytes bigint")
 
 
 def set_number(found: np.ndarray) -> int:
@@ -199,13 +202,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     seen = materialize(sketches(docs, prefix_depth()))
     classes = materialize(
         seen.where("class is not null").groupBy("class").agg(
-            F.count("*").alias("copies"), F.min("doc_id").alias("class_id"), F.min("keys").alias("keys")
+            F.count("*").alias("copies"), F.min("doc_id").alias("class_id"), F.min("keys").alias("keys"), F.max("bytes").alias("bytes")
         )
     )
     families = materialize(meeting_groups(classes))
     # One text stands for each class that has to be compared.
-    chosen = families.join(classes.select("class", "copies", "class_id"), "class").where("class_id is not null")
-    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    chosen = families.join(classes.select("class", "copies", "class_id", "bytes"), "class").where("class_id is not null")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("bytes") / BLOCK_BYTES)).cast("int")
+    sizes = chosen.groupBy("family").agg(F.greatest(blocks, F.lit(1)).alias("blocks"))
     block = F.pmod(F.xxhash64("class"), F.col("blocks"))
     chosen = chosen.join(sizes, "family").withColumn("block", block.cast("int"))
     texts = docs.select(F.col("doc_id").alias("class_id"), "text").join(chosen, "class_id")
