@@ -17,7 +17,9 @@ def parse_decimal(c: Column, dtype: str = SALARY_TYPE, scale: int = 6) -> Column
 
     Other text (``95k``, ``1,200``) and values too large for the type give NULL.
     """
-    wide = c.try_cast("decimal(38,12)")
+    # One digit beyond the scale decides; more of them would make the cast round a first time.
+    cut = F.regexp_replace(c, rf"(\.\d{{{scale + 1}}})\d+", "$1")
+    wide = cut.try_cast("decimal(38,12)")
     return F.when(c.rlike(PLAIN_DECIMAL), F.round(wide, scale).try_cast(dtype)).otherwise(F.lit(None).cast(dtype))
 
 

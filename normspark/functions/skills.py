@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import ast
 import json
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +33,18 @@ KIND_OTHER_JSON = "other_json"
 KIND_TEXT = "text"
 
 
+# Halves of a character pair, as a cut-off emoji escape leaves them. UTF-8 cannot hold them.
+_HALF_CHARACTER = re.compile("[\ud800-\udfff]")
+
+
+def _escaped_halves(text: str) -> str:
+    return _HALF_CHARACTER.sub(lambda m: f"\\u{ord(m[0]):04x}", text)
+
+
+def _without_halves(text: str) -> str:
+    return _HALF_CHARACTER.sub("\ufffd", text)
+
+
 def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
@@ -57,7 +70,10 @@ def kind_of(value) -> str:
 
 
 def canonical_json(s: str | None) -> tuple[str, str | None]:
-    """``(kind, text)``: JSON text (non-ASCII kept) for JSON or a Python literal, else ``s``."""
+    """``(kind, text)``: JSON text (non-ASCII kept) for JSON or a Python literal, else ``s``.
+
+    Half a character stays escaped in JSON text. Skill names hold U+FFFD in its place.
+    """
     if s is None or s.strip() == "":
         return KIND_MISSING, None
     s = s.strip()
@@ -66,20 +82,20 @@ def canonical_json(s: str | None) -> tuple[str, str | None]:
         try:
             # Reading the text back merges keys that become equal as text; the later value stays.
             value = json.loads(json.dumps(value, allow_nan=False))
-            return kind_of(value), json.dumps(value, ensure_ascii=False)
+            return kind_of(value), _escaped_halves(json.dumps(value, ensure_ascii=False))
         except (TypeError, ValueError):
             pass
     return KIND_TEXT, s
 
 
 def _as_text(x) -> str:
-    return x if isinstance(x, str) else str(x)
+    return _without_halves(x if isinstance(x, str) else str(x))
 
 
 def _json_item_text(x) -> str | None:
     if x is None:
         return None
-    return x if isinstance(x, str) else json.dumps(x, ensure_ascii=False)
+    return _without_halves(x if isinstance(x, str) else json.dumps(x, ensure_ascii=False))
 
 
 def list_items(canonical: str | None) -> list | None:
@@ -152,9 +168,9 @@ def object_entries(s: str | None) -> tuple[list[dict], bool]:
 def _key_text(key) -> str:
     """Object key as JSON writes it (numbers and booleans become their JSON text)."""
     try:
-        return next(iter(json.loads(json.dumps({key: 0}))))
+        return _without_halves(next(iter(json.loads(json.dumps({key: 0})))))
     except (TypeError, ValueError):
-        return str(key)
+        return _without_halves(str(key))
 
 
 def flatten_type_skills(s: str | None) -> list[str]:

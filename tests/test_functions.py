@@ -48,10 +48,10 @@ def test_key_text_drops_trailing_fraction_zeros(spark):
 
 
 def test_decimals_round_half_away_from_zero(spark):
-    values = ["112500.4", "-1.0000005", "1.0000005", "95k", "1,200", "n/a", "", None, "+3", "7."]
+    values = ["112500.4", "-1.0000005", "1.0000005", "95k", "1,200", "n/a", "", None, "+3", "7.", "1.0000004999999999", "-2.9999995000000000001"]
     got = col_values(spark, values, lambda c: parse_decimal(null_if_missing(c)))
     assert got == [Decimal("112500.400000"), Decimal("-1.000001"), Decimal("1.000001"), None, None, None, None, None,
-                   Decimal("3.000000"), Decimal("7.000000")]
+                   Decimal("3.000000"), Decimal("7.000000"), Decimal("1.000000"), Decimal("-3.000000")]
 
 
 def test_key_vectors(spark):

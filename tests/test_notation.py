@@ -17,9 +17,11 @@ SKILL_VALUES = [
     "['a'] junk", "['a', 'b'", "NA", "  ['x']  ", "True", "1, 2", "1.50, 2", "None, None", "true", '"abc"', "'abc'",
     "[1, 2.5, true]", "['café', 'naïve']", "['it\"s']", '["it\'s"]', "[\"tab\\there\"]", "c++, c#", "a,,b, ,c",
     "{'x': ('a', None), 'y': {'z': ['q']}}", "[['nested']]", "{1: ['a']}", "{'a', 'b'}", "1 # note", "[NaN]",
+    '["\\ud83d", "sql"]', "['\\ud83d']", '["\\ud83d\\ude00"]',
     "{\"a\": [\"x\"], \"a\": [\"y\"]}", "{'k': ['v1', 'v2'], 'k2': []}", "{}", " ['x'] ",
 ]
 TYPE_VALUES = [
+    '{"\\ud83d": ["x\\ude00"]}',
     "{'programming': ['python'], 'databases': ['sql']}", '{"a": ["x", "y"]}', "{'a': 'not a list'}", "{}", None, "",
     "{'a': ['x', None]}", "['x']", "junk", "{'a': ['x'], 'a': ['y']}", "{'a': [1, 2]}", "{\"k\": \"['x']\"}",
 ]
@@ -62,6 +64,8 @@ def test_native_and_python_paths_agree(spark, which):
 def test_canonical_json_vectors():
     assert json.loads(S.canonical_json("['Python', 'SQL']")[1]) == ["Python", "SQL"]
     assert S.canonical_json('["A","B"]') == ("json_list", '["A", "B"]')
+    assert S.canonical_json('["\\ud83d", "\\ud83d\\ude00"]') == ("json_list", '["\\ud83d", "\U0001f600"]')
+    assert S.extract_skills('["\\ud83d"]') == S.extract_skills("['\\ud83d']") == ["\ufffd"]
     assert S.canonical_json("")[1] is None and S.canonical_json(None)[1] is None
 
 
