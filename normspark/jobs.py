@@ -424,8 +424,10 @@ def dim_date(spark, data_dir):
 
 
 def fact_job_postings(spark, data_dir):
-    jobs = build_jobs_strict(spark, data_dir)
-    return S.fact_job_postings(jobs, _company_dimension(spark, data_dir), _location_dimension(spark, data_dir))
+    """The fact and both dimensions it points to come from one stored copy of the deduplicated postings."""
+    rows = _postings(spark, data_dir, *M.JOBS_SOURCES, "job_country", reused=True)
+    companies, locations = S.dim_company(M.companies(rows)), S.dim_location(M.locations(rows, M.STRICT))
+    return S.fact_job_postings(M.jobs(rows, M.STRICT), companies, locations)
 
 
 def platform_share_by_month(spark, data_dir):
@@ -435,9 +437,10 @@ def platform_share_by_month(spark, data_dir):
 
 def bridge_job_skills(spark, data_dir):
     """Write ``dim_skill`` and return the bridge read against the stored dimension."""
+    rows = _postings(spark, data_dir, "job_skills", reused=True)
     path = os.path.join(run_dir(spark, "star"), "dim_skill")
-    write_table(S.dim_skill(build_skills_strict(spark, data_dir)), path)
-    return S.bridge_job_skills(build_job_skills_strict(spark, data_dir), read_table(spark, path))
+    write_table(S.dim_skill(M.skills(rows, M.STRICT)), path)
+    return S.bridge_job_skills(M.job_skills(rows, M.STRICT), read_table(spark, path))
 
 
 STAR_TABLES = ("dim_company", "dim_location", "dim_date", "dim_job_flags", "dim_skill", "bridge_job_skills", "fact_job_postings")
@@ -487,9 +490,16 @@ def build_star_schema(spark, data_dir):
     return read_table(spark, paths["fact_job_postings"])
 
 
-def _measured(spark, data_dir) -> DataFrame:
-    """Postings with their date and flag keys, for measures that need no dimension to group by."""
-    return S.with_own_keys(M.jobs(_postings(spark, data_dir, *M.JOBS_SOURCES), M.STRICT))
+def _measured(spark, data_dir, *columns: str) -> DataFrame:
+    """Postings with the ``columns`` that are measured, and the ids and keys to group them by.
+
+    Only these columns and those of the posting's key are read. Flags that are not among
+    them count as false, and without ``job_location`` there is no ``location_id``.
+    """
+    rows = _postings(spark, data_dir, "company_name", *columns)
+    absent = {flag: F.lit(False) for flag in FLAG_COLUMNS if flag not in columns}
+    located = {"location_id": entity_key(F.col("job_location"))} if "job_location" in columns else {}
+    return S.with_own_keys(rows.withColumns({"company_id": entity_key(F.col("company_name")), **located, **absent}))
 
 
 def postings_by_company(spark, data_dir):
@@ -501,19 +511,20 @@ def postings_by_posted_day(spark, data_dir):
 
 
 def salary_by_company(spark, data_dir):
-    return S.salary_by_company(_measured(spark, data_dir), _company_dimension(spark, data_dir))
+    return S.salary_by_company(_measured(spark, data_dir, *SALARY_COLUMNS), _company_dimension(spark, data_dir))
 
 
 def salary_by_location(spark, data_dir):
-    return S.salary_by_location(_measured(spark, data_dir), _location_dimension(spark, data_dir))
+    rows = _measured(spark, data_dir, "job_location", *SALARY_COLUMNS)
+    return S.salary_by_location(rows, _location_dimension(spark, data_dir))
 
 
 def salary_by_month(spark, data_dir):
-    return S.salary_by_month(_measured(spark, data_dir))
+    return S.salary_by_month(_measured(spark, data_dir, *SALARY_COLUMNS))
 
 
 def salary_by_job_flags(spark, data_dir):
-    return S.salary_by_job_flags(_measured(spark, data_dir), S.dim_job_flags(spark))
+    return S.salary_by_job_flags(_measured(spark, data_dir, *FLAG_COLUMNS, *SALARY_COLUMNS), S.dim_job_flags(spark))
 
 
 def build_dashboard_cube(spark, data_dir):
@@ -524,7 +535,7 @@ def build_dashboard_cube(spark, data_dir):
 
 
 def remote_salary_premium(spark, data_dir):
-    return S.remote_salary_premium(_measured(spark, data_dir))
+    return S.remote_salary_premium(_measured(spark, data_dir, "job_work_from_home", "salary_year_avg"))
 
 
 def skills_per_job(spark, data_dir):
@@ -616,12 +627,11 @@ def table_census(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, cnt bigint")
 
 
-def _write_staging_and_model(spark, raw, out_dir, profile=M.MARTS) -> dict[str, str]:
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        staging = pool.submit(write_table, ingest(raw), os.path.join(out_dir, "staging_jobs"))
-        model = pool.submit(normalize, spark, raw, out_dir, profile)
-        staging.result()
-        model.result()
+def _write_staging_and_model(spark, raw, out_dir) -> dict[str, str]:
+    """Write the staging table, then the marts model from that table, so that raw rows are staged once."""
+    staging = os.path.join(out_dir, "staging_jobs")
+    write_table(ingest(raw), staging)
+    normalize_staged(spark, read_table(spark, staging), out_dir)
     return {name: os.path.join(out_dir, name) for name in CENSUS_TABLES}
 
 
