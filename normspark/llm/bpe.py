@@ -28,6 +28,8 @@ from normspark.llm.texts import map_texts, sha256_hex
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 # A memo of this many fragments takes about 200 MB; it starts afresh when full.
 MEMO_FRAGMENTS = 1_000_000
+# The same for a task that keeps its memo to itself: 50 MB.
+TASK_FRAGMENTS = 250_000
 MEMO_FRAGMENT_BYTES = 40
 # White space beyond ASCII, in UTF-8. How it splits depends on what follows.
 WIDE_SPACE = [c.encode() for c in map(chr, range(0x80, 0x3001)) if c.isspace() or c == "\u180e"]
@@ -83,13 +85,13 @@ def cut_pattern(tokens: list[bytes]) -> re.Pattern:
 class _Memo(dict):
     """Fragment to its ids, as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, encode):
-        self.encode = encode
+    def __init__(self, encode, limit: int = MEMO_FRAGMENTS):
+        self.encode, self.limit = encode, limit
 
     def __missing__(self, fragment: bytes) -> bytes:
         ids = self.encode(fragment)
         if len(fragment) <= MEMO_FRAGMENT_BYTES:
-            if len(self) >= MEMO_FRAGMENTS:
+            if len(self) >= self.limit:
                 self.clear()
             self[fragment] = ids
         return ids
@@ -118,9 +120,9 @@ class Codec:
         self.memo = _Memo(self._encode_fragment)
 
     def afresh(self) -> Codec:
-        """This codec with a memo of its own, which is freed with it."""
+        """This codec with a smaller memo of its own, which is freed with it."""
         other = copy(self)
-        other.memo = _Memo(self._encode_fragment)
+        other.memo = _Memo(self._encode_fragment, TASK_FRAGMENTS)
         return other
 
     def _encode_fragment(self, fragment: bytes) -> bytes:
