@@ -1,14 +1,10 @@
-"""Near-duplicate documents: a Jaccard join on five-word shingles by an LSH forest.
+"""Near-duplicate documents: a Jaccard join on five-word shingles by MinHash prefixes.
 
 Every text becomes a set of hashed shingles. Texts with equal sets form one class, so
-copies, however many, are compared once. Each class has a MinHash label in every tree of a
-forest: one number, whose leading bytes are its path from the root. Classes with equal paths
-of some length meet and are compared exactly.
-
-Paths start at full length and are shortened in rounds. The similarity of every link found
-tells how likely it was to be found, and so how many links there are in all. Rounds end once
-the target recall is reached. Few links prove little, so one more at the least similarity is
-taken to be missing; without others it shortens the paths until it would meet too.
+copies, however many, are compared once. Each class has several MinHash signatures, whose
+prefixes all have the longest length at which a pair of the wanted similarity shares one with
+the target recall. Classes that share a prefix form groups, within which the exact similarity
+of every pair of sets decides.
 
 Words are runs of characters other than ASCII white space, as written. A text of one to
 four words has one shingle, the whole. Null, empty and blank texts have none; they are
@@ -33,17 +29,19 @@ from normspark.operators.partitioning import materialize
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 TREES = 24
-# Levels of a tree, one byte of a label each.
-MAX_DEPTH = 8
+MAX_DEPTH = 10
 RECALL = 0.999
 # Classes, and bytes of their texts, in a block; larger groups are compared block against block.
 BLOCK = 1000
 BLOCK_BYTES = 4_000_000
 
 
-def meeting_chance(similarity: np.ndarray | float, depth: int) -> np.ndarray | float:
-    """How likely two sets have equal paths of this length in some tree."""
-    return 1 - (1 - similarity**depth) ** TREES
+def prefix_depth(similarity: float = SIMILARITY, recall: float = RECALL, trees: int = TREES) -> int:
+    """The longest prefix at which a pair of this similarity meets in some tree with the target recall."""
+    for depth in range(MAX_DEPTH, 1, -1):
+        if 1 - (1 - similarity**depth) ** trees >= recall:
+            return depth
+    return 1
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -72,31 +70,34 @@ def _factors(n: int) -> np.ndarray:
     return np.random.default_rng(1).integers(1, 1 << 32, n, "u8").astype("u4") | np.uint32(1)
 
 
-def tree_labels(found: np.ndarray) -> np.ndarray:
-    """A set's label in every tree: a byte of each of its least hashes, the first one leading."""
+def prefixes(found: np.ndarray, depth: int) -> np.ndarray:
+    """One number per tree, equal for two sets when the prefixes of their signatures match."""
     low = (found >> np.uint64(16)).astype("u4")
-    least = np.array([(low * f).min() for f in _factors(TREES * MAX_DEPTH)], "u8")
-    return mix(least).astype("u1").view(">i8").astype("i8")
+    least = np.array([(low * f).min() for f in _factors(TREES * depth)], "u4").reshape(TREES, depth)
+    keys = np.arange(1, TREES + 1, dtype="u8")
+    for i in range(depth):
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + least[:, i])
+    return keys
 
 
-def sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the class of its shingle set (null without shingles), its ``labels`` and the text's ``bytes``."""
+def sketches(docs: DataFrame, depth: int) -> DataFrame:
+    """``doc_id``, the class of its shingle set (null without shingles), the prefix keys and the text's ``bytes``."""
 
     def run(batches):
         for batch in batches:
             for part in slices(batch, 1):
-                classes, labels = [], []
+                classes, keys = [], []
                 sizes = pc.fill_null(pc.binary_length(part.column(1)), 0).cast(pa.int64())
                 for text in part.column(1).to_pylist():
                     found = shingles(text)
                     classes.append(set_number(found) if len(found) else None)
-                    labels.append(tree_labels(found) if len(found) else None)
+                    keys.append(prefixes(found, depth).view("i8") if len(found) else None)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).cast(pa.int64()), pa.array(classes, pa.int64()), pa.array(labels, pa.list_(pa.int64())), sizes],
-                    names=["doc_id", "class", "labels", "bytes"],
+                    [part.column(0).cast(pa.int64()), pa.array(classes, pa.int64()), pa.array(keys, pa.list_(pa.int64())), sizes],
+                    names=["doc_id", "class", "keys", "bytes"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, class bigint, labels array<bigint>, bytes bigint")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, class bigint, keys array<bigint>, bytes bigint")
 
 
 def set_number(found: np.ndarray) -> int:
@@ -106,86 +107,49 @@ def set_number(found: np.ndarray) -> int:
     return int(np.array([total]).view("i8")[0])
 
 
-def paths(classes: DataFrame, depth: int, *columns: str) -> DataFrame:
-    """``columns`` of every class with each ``tree`` and its ``path`` there, ``depth`` levels long."""
-    rows = classes.select(*columns, F.posexplode("labels").alias("tree", "label"))
-    return rows.select(*columns, "tree", F.shiftrightunsigned("label", 8 * (MAX_DEPTH - depth)).alias("path"))
-
-
-def meeting_groups(classes: DataFrame, depth: int) -> DataFrame:
-    """``class`` and ``family`` of the classes that share a path with another one.
+def meeting_groups(classes: DataFrame) -> DataFrame:
+    """``class`` and ``family`` of the classes that share a prefix with another one.
 
-    Each path links its classes to the smallest of them; linked classes form a family.
+    Each prefix links its classes to the smallest of them; linked classes form a family.
     """
-    rows = paths(classes, depth, "class")
-    met = rows.groupBy("tree", "path").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
-    edges = rows.join(met, ["tree", "path"]).select(F.col("class").alias("a"), F.col("least").alias("b"))
+    rows = classes.select("class", F.explode("keys").alias("key"))
+    met = rows.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
+    edges = rows.join(met, "key").select(F.col("class").alias("a"), F.col("least").alias("b"))
     return connected_components(edges).select(F.col("node").alias("class"), F.col("component").alias("family"))
 
 
-def blocks_to_compare(classes: DataFrame, depth: int) -> DataFrame:
-    """The ``classes`` that meet others, each once for every ``pair`` of blocks it is compared in.
-
-    A family is dealt out to blocks of bounded size. A class goes to its own block and to
-    those where another class shares a path with it, so a long chain of families that barely
-    touch is not compared as a whole.
-    """
-    families = meeting_groups(classes, depth)
-    chosen = families.join(classes, "class").where("class_id is not null")
-    count = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("bytes") / BLOCK_BYTES)).cast("int")
-    sizes = chosen.groupBy("family").agg(F.greatest(count, F.lit(1)).alias("blocks"))
-    block = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    chosen = materialize(chosen.join(sizes, "family").withColumn("block", block))
-    wide = chosen.where("blocks > 1")
-    held = paths(wide, depth, "block").distinct().withColumnRenamed("block", "other")
-    apart = paths(wide, depth, "class", "block").join(held, ["tree", "path"]).where("block <> other").select("class", "other")
-    own = chosen.select("class", F.col("block").alias("other"))
-    return chosen.drop("labels").join(own.unionByName(apart.distinct()), "class").select(
-        "family",
-        "class",
-        "class_id",
-        "copies",
-        F.struct(F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")).alias("pair"),
-        F.when(F.col("block") == F.col("other"), 2).when(F.col("block") < F.col("other"), 0).otherwise(1).alias("half"),
-    )
-
-
-def compare(sets: list[np.ndarray], sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (i, j), i from ``left`` and j from ``right``, i < j, whose sets are similar enough, and their similarity.
+def compare(sets: list[np.ndarray], sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Pairs (i, j), i from ``left`` and j from ``right``, i < j, whose sets are similar enough.
 
     The shingles of ``right`` form an inverted index. Each set of ``left`` adds up its
     overlaps with all of them at once.
     """
     if not len(left) or not len(right):
-        return np.zeros((0, 2), "i8"), np.zeros(0)
+        return np.zeros((0, 2), "i8")
     flat = np.concatenate([sets[j] for j in right])
     owner = np.repeat(np.arange(len(right)), [len(sets[j]) for j in right])
     order = np.argsort(flat, kind="stable")
     flat, owner = flat[order], owner[order]
-    out, similar = [], []
+    out = []
     for i in left:
         start, end = np.searchsorted(flat, sets[i], "left"), np.searchsorted(flat, sets[i], "right")
         counts = end - start
         at = np.repeat(start - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         shared = np.bincount(owner[at], minlength=len(right))
-        similarity = shared / (sizes[i] + sizes[right] - shared)
-        alike = (similarity >= SIMILARITY - 1e-12) & (right > i)
-        js = right[alike]
+        alike = shared >= SIMILARITY * (sizes[i] + sizes[right] - shared) - 1e-9
+        js = right[alike & (right > i)]
         out.append(np.stack([np.full(len(js), i), js], axis=1))
-        similar.append(similarity[alike])
-    return np.concatenate(out), np.concatenate(similar)
+    return np.concatenate(out)
 
 
-def verified_links(texts: DataFrame, depth: int) -> DataFrame:
+def verified_links(texts: DataFrame) -> DataFrame:
     """Exact comparison of the classes of each ``family`` that share a ``pair`` of blocks.
 
     Rows hold ``class``, ``copies``, ``text`` and ``half``: 0 and 1 for the blocks of a pair,
     2 where a block is compared with itself. A text of another class (of a repeated
     ``doc_id``) is skipped.
     Returns for every class its number of similar documents found there (``links``) and its
-    smallest similar class (``least``). Similar pairs are counted, not listed: ``found`` are
-    those whose first class it is, ``likely`` as many as there should be, found or not, given
-    how likely paths of this ``depth`` were to find each.
+    smallest similar class (``least``). Similar pairs are counted, not listed.
     """
 
     def run(rows: pa.Table) -> pa.Table:
@@ -199,33 +163,17 @@ def verified_links(texts: DataFrame, depth: int) -> DataFrame:
         if (half < 2).any():
             # Two blocks: only pairs across them, in either order.
             first, second = place[half == 0], place[half == 1]
-            pairs, similar = map(np.concatenate, zip(compare(sets, sizes, first, second), compare(sets, sizes, second, first)))
+            pairs = np.concatenate([compare(sets, sizes, first, second), compare(sets, sizes, second, first)])
         else:
-            pairs, similar = compare(sets, sizes, place, place)
+            pairs = compare(sets, sizes, place, place)
         links, least = np.zeros(len(sets), "i8"), classes.copy()
         np.add.at(links, pairs[:, 0], copies[pairs[:, 1]])
         np.add.at(links, pairs[:, 1], copies[pairs[:, 0]])
         root = spanning_roots(pairs, len(sets))
         np.minimum.at(least, root, classes)  # the smallest class of each component, kept at its root
-        found = np.bincount(pairs[:, 0], minlength=len(sets))
-        likely = np.bincount(pairs[:, 0], 1 / meeting_chance(similar, depth), len(sets)).astype("f8")
-        return pa.table({"class": classes, "links": links, "least": least[root], "found": found, "likely": likely})
-
-    schema = "class bigint, links bigint, least bigint, found bigint, likely double"
-    return texts.groupBy("family", "pair").applyInArrow(run, schema)
-
-
-def links_by_forest(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """``verified_links`` of all ``classes``, with paths shortened until the target recall is reached."""
-    for depth in range(MAX_DEPTH, 0, -1):
-        compared = blocks_to_compare(classes, depth)
-        # One text stands for each class.
-        texts = docs.select(F.col("doc_id").alias("class_id"), "text").join(compared, "class_id").drop("class_id")
-        links = materialize(verified_links(texts, depth))
-        found, likely = links.agg(F.coalesce(F.sum("found"), F.lit(0)), F.coalesce(F.sum("likely"), F.lit(0.0))).first()
-        if found + 1 >= RECALL * (likely + 1 / meeting_chance(SIMILARITY, depth)):
-            break
-    return links
+        return pa.table({"class": classes, "links": links, "least": least[root]})
+
+    return texts.groupBy("family", "pair").applyInArrow(run, "class bigint, links bigint, least bigint")
 
 
 def spanning_roots(pairs: np.ndarray, n: int) -> np.ndarray:
@@ -251,13 +199,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     similarity is high enough, copies included. Repeated rows count as copies. A class whose
     documents all lack a ``doc_id`` is not compared with others.
     """
-    seen = materialize(sketches(docs))
+    seen = materialize(sketches(docs, prefix_depth()))
     classes = materialize(
         seen.where("class is not null").groupBy("class").agg(
-            F.count("*").alias("copies"), F.min("doc_id").alias("class_id"), F.min("labels").alias("labels"), F.max("bytes").alias("bytes")
+            F.count("*").alias("copies"), F.min("doc_id").alias("class_id"), F.min("keys").alias("keys"), F.max("bytes").alias("bytes")
         )
     )
-    found = links_by_forest(docs, classes)
+    families = materialize(meeting_groups(classes))
+    # One text stands for each class that has to be compared.
+    chosen = families.join(classes.select("class", "copies", "class_id", "bytes"), "class").where("class_id is not null")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("bytes") / BLOCK_BYTES)).cast("int")
+    sizes = chosen.groupBy("family").agg(F.greatest(blocks, F.lit(1)).alias("blocks"))
+    block = F.pmod(F.xxhash64("class"), F.col("blocks"))
+    chosen = chosen.join(sizes, "family").withColumn("block", block.cast("int"))
+    texts = docs.select(F.col("doc_id").alias("class_id"), "text").join(chosen, "class_id")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    spread = texts.select("family", "class", "copies", "text", "block", other).select(
+        "family",
+        "class",
+        "copies",
+        "text",
+        F.struct(F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")).alias("pair"),
+        F.when(F.col("block") == F.col("other"), 2).when(F.col("block") < F.col("other"), 0).otherwise(1).alias("half"),
+    )
+    found = materialize(verified_links(spread))
     linked = connected_components(found.select(F.col("class").alias("a"), F.col("least").alias("b")))
     group = linked.join(classes.select(F.col("class").alias("node"), "class_id"), "node")
     named = group.withColumnRenamed("node", "class").join(
