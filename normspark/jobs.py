@@ -27,11 +27,14 @@ from normspark.operators.quantiles import exact_quantiles
 from normspark.operators.similar_names import similar_names
 from normspark.plans import defects, history as H, model as M, quality as Q, reports as R, star as S, unify as U, vacancies as V
 from normspark.plans.bundles import skill_bundles as bundles_of
+from normspark.plans.differences import model_differences
 from normspark.plans.lookups import named_pairs, postings_with_names
 from normspark.plans.staging import canonical_staging, first_seen, ingest, stage_rows, with_job_id
+from normspark.plans.withdrawal import replacements
 from normspark.schemas import FLAG_COLUMNS, JOBS_COLUMNS, RAW_COLUMNS, SALARY_COLUMNS, STAGING_COLUMNS
 from normspark.session import run_dir
 from normspark.sources.buckets import store_by_key
+from normspark.sources.export import PRIMARY_KEYS, export_tables, read_exported
 from normspark.sources.tables import publish_view, read_table, table_exists, write_table
 
 # Name looked up by the case-insensitive company search job.
@@ -247,6 +250,40 @@ def normalize_postings_strict(spark, data_dir):
     return normalize(spark, raw_rows(spark, data_dir), run_dir(spark, "model-strict"), M.STRICT)
 
 
+def compare_model_flows(spark, data_dir):
+    """Every key under which the ``marts`` and the ``strict`` model hold different rows."""
+    rows = materialize(M.postings(raw_rows(spark, data_dir)))
+    marts, strict = M.build_model(rows, M.MARTS), M.build_model(rows, M.STRICT)
+    marts["locations"] = marts["locations"].withColumnRenamed("job_country", "country")
+    return model_differences(marts, strict, PRIMARY_KEYS, (M.MARTS, M.STRICT))
+
+
+def export_model_for_database(spark, data_dir):
+    """Write the strict model as files for a relational database; return the jobs as read back from them."""
+    folder = run_dir(spark, "model-export")
+    normalize(spark, raw_rows(spark, data_dir), folder, M.STRICT)
+    tables = {name: read_table(spark, os.path.join(folder, name)) for name in M.MODEL_TABLES}
+    export_tables(spark, tables, os.path.join(folder, "export"))
+    return read_exported(spark, os.path.join(folder, "export"), "jobs", tables["jobs"].schema)
+
+
+def withdraw_file(spark: SparkSession, raw: DataFrame, out_dir: str, src_file: str) -> DataFrame:
+    """Rebuild the strict model under ``out_dir`` as if ``src_file`` had never been delivered.
+
+    ``normalize`` stored the model; ``raw`` are the rows of all files. Returns every posting
+    that was taken from the file, with the row it stood in (``src_row_before``) and the row of
+    another file that it is taken from now (``src_row_after``, NULL: gone). Where no posting
+    comes from the file, nothing is written.
+    """
+    stored = read_table(spark, os.path.join(out_dir, "postings"))
+    taken = stored.where(F.col("src_file") == src_file).select("job_id", F.col("src_row").alias("src_row_before"))
+    back = materialize(replacements(raw, stored, src_file))
+    changed = materialize(taken.join(back.select("job_id", F.col("src_row").alias("src_row_after")), "job_id", "left"))
+    if not changed.isEmpty():
+        _store_model(spark, stored.where(F.col("src_file") != src_file).unionByName(back), out_dir, M.STRICT)
+    return changed
+
+
 def unify_model(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
     """Write the strict model of ``rows`` with one spelling per entity; return each posting's entities.
 
