@@ -107,9 +107,9 @@ def language_references(docs: DataFrame) -> DataFrame:
                 held = sums.setdefault(lang, np.zeros(CLASSES + WORD_BUCKETS, "i8"))
                 held[:CLASSES] += class_counts(data).astype("i8")
                 np.add.at(held, CLASSES + word_buckets(data.split()).astype("i8"), 1)
-            if len(sums) > 64:
-                yield from emitted(sums)
-                sums = {}
+                if len(sums) > 64:
+                    yield from emitted(sums)
+                    sums = {}
         yield from emitted(sums)
 
     def emitted(sums):

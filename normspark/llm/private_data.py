@@ -38,8 +38,8 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9]){13,}+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 CANDIDATE = re.compile(
-    r"(?<![\w.+-])\(?[0-9]{2,15}+\)?(?:[\x20./-][0-9]{2,15}+){1,5}+(?![\w-])|(?<![\w.+-])[0-9]{7,15}+(?![\w-])"
-    r"|[A-Za-z0-9_-]{2,40}+(?:\x20?[(\[]at[)\]]\x20?)[A-Za-z0-9-]{2,40}+(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z]{2,10}+",
+    r"(?<![\w.+-])\(?[0-9]{2,}+\)?(?:[\x20./-][0-9]{2,}+){1,5}+(?![\w-])|(?<![\w.+-])[0-9]{7,}+(?![\w-])"
+    r"|(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]++(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]++)++",
 )
 CONTACT_WORDS = (
     "phone", "telephone", "tel", "mobile", "cell", "fax", "call", "text", "whatsapp", "contact", "reach",
@@ -49,7 +49,7 @@ CONTACT_WORDS = (
 BEFORE = 40
 # Votes: 1 personal, 0 not, -1 abstains. Features are 0 or 1.
 LABELERS = ("shape", "gazetteer", "context")
-FEATURES = ("digits_7_15", "phone_groups", "id_groups", "written_address", "contact_word", "colon", "date_like", "money")
+FEATURES = ("seven_digits", "phone_groups", "id_groups", "written_address", "contact_word", "colon", "date_like", "money")
 # Made-up examples with the span in braces, and whether it is personal. Each counts as several candidates.
 EXAMPLES = (
     ("write to {jo [at] example [dot] org}", 1), ("email: {jo (at) example.org}", 1), ("call {030 12345 67}", 1),
@@ -112,7 +112,7 @@ def judged(text: str, a: int, b: int) -> tuple[list[int], list[int]]:
         1 if named else -1 if address else 0,
         0 if money or date else 1 if colon and named else -1,
     ]
-    features = [7 <= len(digits) <= 15, phone, groups == [3, 2, 4], address, named, colon, date or span_of_years, money]
+    features = [len(digits) >= 7, phone, groups == [3, 2, 4], address, named, colon, date or span_of_years, money]
     return votes, [int(f) for f in features]
 
 
