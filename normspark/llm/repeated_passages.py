@@ -22,6 +22,7 @@ text count as other places, whatever their ``doc_id``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 from math import ceil
 
@@ -70,10 +71,12 @@ class Names:
 
     def __init__(self, whole: np.ndarray, half: np.ndarray):
         order = np.argsort(whole)
-        whole, half = whole[order], half[order]
         new = np.ones(len(order), bool)
-        new[1:] = (whole[1:] != whole[:-1]) | (half[1:] != half[:-1])
-        self.whole, self.half = whole[new], half[new]
+        new[1:] = np.diff(whole[order]) != 0
+        if np.any((np.diff(half[order]) != 0) & ~new[1:]):
+            order = np.lexsort((half, whole))
+            new[1:] = (np.diff(whole[order]) != 0) | (np.diff(half[order]) != 0)
+        self.whole, self.half = whole[order[new]], half[order[new]]
         self.of_place = np.empty(len(order), "i8")
         self.of_place[order] = np.cumsum(new) - 1
         self.places = np.bincount(self.of_place, minlength=len(self.whole))
@@ -98,8 +101,13 @@ class Block:
     def _hash(self, at: np.ndarray, size: int) -> np.ndarray:
         return _mixed((self.sums[at + size] - self.sums[at]) * self.powers[at])
 
-    def names(self, at: np.ndarray, size: int) -> Names:
-        return Names(self._hash(at, size), (self._hash(at + size // 2, size - size // 2) >> np.uint64(32)).astype("u4"))
+    def names(self, at: np.ndarray, size: int, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> Names:
+        """The names of ``size`` bytes from each place; with ``wanted``, only those that it picks by their first part."""
+        whole = self._hash(at, size)
+        if wanted:
+            picked = wanted(whole)
+            at, whole = at[picked], whole[picked]
+        return Names(whole, (self._hash(at + size // 2, size - size // 2) >> np.uint64(32)).astype("u4"))
 
     def samples(self) -> np.ndarray:
         """Places on the cover, counted from the start of each text, that can lie in a passage."""
@@ -116,10 +124,10 @@ class Block:
 
     def within(self, starts: np.ndarray, before: int, after: int) -> np.ndarray:
         """Per byte: whether it is at most ``before`` bytes in front of a start, or under ``after`` behind it."""
-        change = np.zeros(len(self.sums), "i4")
-        np.add.at(change, np.maximum(starts - before, 0), 1)
-        np.add.at(change, np.minimum(starts + after, len(change) - 1), -1)
-        return np.cumsum(change[:-1]) > 0
+        size = len(self.sums)
+        opened = np.bincount(np.maximum(starts - before, 0), minlength=size)
+        closed = np.bincount(np.minimum(starts + after, size - 1), minlength=size)
+        return np.cumsum((opened - closed)[:-1]) > 0
 
     def open_places(self, repeated: np.ndarray) -> np.ndarray:
         """Starts of passages with a repeated sample within reach."""
@@ -127,11 +135,16 @@ class Block:
         return np.flatnonzero(self.within(repeated, PERIOD - 1, 1) & (left >= self.length))
 
 
-def _sent(block: int, names: Names, bits: int, turn: int = 0, turns: int = 1) -> pa.Table:
-    """The block's names cut into 2**bits ranges, without empty ones and those of other turns."""
-    ranges = (names.whole >> np.uint64(63 - bits) >> np.uint64(1)).astype("i8")
+def _ranges(whole: np.ndarray, bits: int) -> np.ndarray:
+    """Which of 2**bits ranges each name falls into."""
+    return (whole >> np.uint64(63 - bits) >> np.uint64(1)).astype("i8")
+
+
+def _sent(block: int, names: Names, bits: int) -> pa.Table:
+    """The block's names cut into 2**bits ranges, without empty ones."""
+    ranges = _ranges(names.whole, bits)
     cuts = np.flatnonzero(np.diff(ranges, prepend=-1, append=-1))
-    now = [(a, b) for a, b in zip(cuts, cuts[1:]) if ranges[a] % turns == turn]
+    now = list(zip(cuts, cuts[1:]))
     pieces = [names.whole[a:b].tobytes() + names.half[a:b].tobytes() for a, b in now]
     return pa.table(
         {
@@ -155,7 +168,7 @@ def _found_elsewhere(rows: pa.Table) -> pa.Table:
 
 def _marks(rows: pa.Table, names: Names, bits: int) -> np.ndarray:
     """The bits that came back for a block's names, in the order of the names."""
-    ranges = (names.whole >> np.uint64(63 - bits) >> np.uint64(1)).astype("i8")
+    ranges = _ranges(names.whole, bits)
     numbers, counts = np.unique(ranges, return_counts=True)
     came = dict(zip(rows.column("range").to_pylist(), rows.column("marks").to_pylist()))
     parts = [np.unpackbits(np.frombuffer(came[r], "u1"), count=n) for r, n in zip(numbers.tolist(), counts.tolist())]
@@ -182,16 +195,18 @@ def without_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
         at = held.samples()
         return held, at, held.names(at, held.sample_size)
 
-    def narrowed(rows: pa.Table, marks: pa.Table) -> tuple[Block, np.ndarray, Names]:
+    def narrowed(rows: pa.Table, marks: pa.Table, wanted=None) -> tuple[Block, np.ndarray, Names]:
         held, at, names = sampled(rows)
         at = held.open_places(at[names.repeated(_marks(marks, names, bits))])
-        return held, at, held.names(at, length)
+        return held, at, held.names(at, length, wanted)
 
     def send_samples(key, rows):
         return _sent(key[0].as_py(), sampled(rows)[2], bits)
 
     def send_passages(turn):
-        return lambda key, rows, marks: _sent(key[0].as_py(), narrowed(rows, marks)[2], bits, turn, TURNS)
+        # Names of other turns are neither sorted nor sent.
+        now = lambda whole: _ranges(whole, bits) % TURNS == turn
+        return lambda key, rows, marks: _sent(key[0].as_py(), narrowed(rows, marks, now)[2], bits)
 
     def cut(rows: pa.Table, marks: pa.Table) -> pa.Table:
         first = marks.column("passages").to_numpy()
