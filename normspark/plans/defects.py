@@ -10,7 +10,9 @@ from normspark.functions.numbers import bad_number, parse_decimal
 from normspark.functions.skills import KIND_LIST, KIND_MISSING
 from normspark.functions.text import is_missing, null_if_missing
 from normspark.functions.times import parse_iso_timestamp, unparseable_time
-from normspark.schemas import FLAG_COLUMNS, SALARY_COLUMNS
+from normspark.operators.notation import parse_skill_notation
+from normspark.plans.staging import staged_column
+from normspark.schemas import FLAG_COLUMNS, RAW_COLUMNS, SALARY_COLUMNS, STAGING_COLUMNS
 
 # Defect names in the order a quarantined row lists them.
 DEFECTS = ("blank_title", "bad_posted_date", "bad_salary", "bad_flag", "skills_not_list")
@@ -93,6 +95,14 @@ def with_reasons(parsed_raw: DataFrame) -> DataFrame:
     return parsed_raw.withColumn("reasons", reasons)
 
 
+def staged_with_reasons(raw: DataFrame) -> DataFrame:
+    """The staging table's rows with ``reasons``, from one parse of each row's skills."""
+    flagged = with_reasons(parse_skill_notation(raw))
+    parsed = {"job_skills": F.col("_skills_canon"), "job_type_skills": F.col("_type_canon")}
+    typed = {c: parsed.get(c, staged_column(c, F.col(c))) for c in RAW_COLUMNS}
+    return flagged.withColumns({"src_row": F.col("src_row").cast("bigint"), **typed}).select(*STAGING_COLUMNS, "reasons")
+
+
 def quarantined(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.size("reasons") > 0).select("src_row", "reasons")
 
