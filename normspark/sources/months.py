@@ -24,10 +24,18 @@ def month_of(ts: Column) -> Column:
     return F.coalesce((F.year(ts) * 100 + F.month(ts)).cast("int"), F.lit(UNDATED))
 
 
-def write_months(df: DataFrame, path: str, month: str = "month") -> None:
-    """Replace every month that ``df`` has rows of by those rows, all at once."""
-    rows = df.withColumn(FOLDER, F.col(month)).repartition(FOLDER, F.floor(F.rand(1) * 8))
-    write_table(rows, path, FOLDER)
+def by_month(df: DataFrame, month: str = "month") -> DataFrame:
+    """The same rows with each month's in a few partitions, so that few files are written."""
+    return df.repartition(month, F.floor(F.rand(1) * 8))
+
+
+def write_months(df: DataFrame, path: str, month: str = "month", gathered: bool = False) -> None:
+    """Replace every month that ``df`` has rows of by those rows, all at once.
+
+    ``gathered``: the rows already lie together ``by_month``.
+    """
+    rows = df if gathered else by_month(df, month)
+    write_table(rows.withColumn(FOLDER, F.col(month)), path, FOLDER)
 
 
 def current_folders(spark: SparkSession, path: str) -> dict[int, str]:

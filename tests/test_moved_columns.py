@@ -22,3 +22,10 @@ def test_defects_and_staging_come_from_one_parse(spark):
     flagged = defects.staged_with_reasons(raw)
     assert plan_of(flagged).count("ArrowEvalPython") <= 1
     assert sorted(map(repr, flagged.drop("reasons").collect())) == sorted(map(repr, ingest(raw).collect()))
+
+
+def test_skill_pairs_take_columns_along_without_a_join(spark):
+    rows = M.strict_postings(raw_frame(spark, [{}])).withColumn("month", F.lit(202301))
+    pairs = M.job_skills(rows, M.STRICT, ("month",))
+    assert "Join" not in plan_of(pairs)
+    assert [r.month for r in pairs.collect()] == [202301, 202301]
