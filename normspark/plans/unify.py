@@ -27,13 +27,28 @@ def unify_spellings(rows: DataFrame) -> DataFrame:
 
     ``rows`` are read several times, so pass a stored table. ``job_id`` stays as it is.
     """
-    out = rows
-    for column in ("company_name", "job_location"):
-        out = out.join(preferred_spellings(rows, column), column, "left")
-        out = out.withColumn(column, F.coalesce("unified", column)).drop("unified")
-    items = rows.select("job_id", F.explode(F.array_distinct("_skills_strict")).alias("skill"))
-    unified = items.join(preferred_spellings(items, "skill"), "skill", "left")
-    lists = unified.groupBy("job_id").agg(F.array_sort(F.collect_set(F.coalesce("unified", "skill"))).alias("_unified"))
-    out = out.join(lists, "job_id", "left")
-    skills = F.coalesce("_unified", F.array().cast("array<string>"))
-    return out.withColumn("_skills_strict", skills).drop("_unified")
+    texts = {
+        "company_name": rows.select("job_id", "company_name"),
+        "job_location": rows.select("job_id", "job_location"),
+        "skill": rows.select("job_id", F.explode(F.array_distinct("_skills_strict")).alias("skill")),
+    }
+    # Only spellings that give way are gathered by posting, so the wide rows are joined once.
+    changes = None
+    for column, used in texts.items():
+        entry = F.struct(F.lit(column).alias("column"), F.col(column).alias("old"), F.col("unified").alias("new"))
+        found = used.join(preferred_spellings(used, column), column).select("job_id", entry.alias("_change"))
+        changes = found if changes is None else changes.unionByName(found)
+    out = rows.join(changes.groupBy("job_id").agg(F.collect_list("_change").alias("_changes")), "job_id", "left")
+
+    def unified(column, text):
+        fits = F.filter("_changes", lambda c: (c["column"] == column) & (c["old"] == text))
+        return F.coalesce(F.get(fits, F.lit(0))["new"], text)
+
+    skills = F.array_compact(F.transform("_skills_strict", lambda skill: unified("skill", skill)))
+    return out.withColumns(
+        {
+            "company_name": unified("company_name", F.col("company_name")),
+            "job_location": unified("job_location", F.col("job_location")),
+            "_skills_strict": F.coalesce(F.array_sort(F.array_distinct(skills)), F.array().cast("array<string>")),
+        }
+    ).drop("_changes")

@@ -29,3 +29,12 @@ def test_skill_pairs_take_columns_along_without_a_join(spark):
     pairs = M.job_skills(rows, M.STRICT, ("month",))
     assert "Join" not in plan_of(pairs)
     assert [r.month for r in pairs.collect()] == [202301, 202301]
+
+
+def test_unified_spellings_join_whole_postings_once(spark):
+    names = ["Acme", "Acme", "ACME ", "Other", None]
+    raw = raw_frame(spark, [{"job_title": str(i), "company_name": n, "job_skills": "['sql', 'SQL']" if i else "['sql', 'b']"} for i, n in enumerate(names)])
+    unified = U.unify_spellings(M.strict_postings(raw).localCheckpoint())
+    assert plan_of(unified).count("Join LeftOuter") == 1
+    found = {r.job_title: (r.company_name, len(r["_skills_strict"])) for r in unified.collect()}
+    assert found == {"0": ("Acme", 2), "1": ("Acme", 1), "2": ("Acme", 1), "3": ("Other", 1), "4": (None, 1)}
