@@ -7,9 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from normspark.operators.merge import insert_if_absent
-from normspark.operators.partitioning import materialize
 from normspark.plans import model as M
-from normspark.sources.tables import read_table
+from normspark.sources.tables import read_table, stored_rows
 
 # Stored tables in load order (parents before children) with their keys.
 MERGE_ORDER = (("companies", "company_id"), ("skills", "skill_id"), ("jobs", "job_id"), ("job_skills", "id"))
@@ -22,8 +21,7 @@ def merge_into_model(spark: SparkSession, raw: DataFrame, tables: dict[str, str]
     jobs, and jobs before job_skills. Returns the merged jobs table. A second run with the
     same batch adds nothing.
     """
-    rows = materialize(M.postings(raw))
-    model = M.build_model(rows, M.STRICT)
+    model = M.build_model(stored_rows(M.strict_postings(raw)), M.STRICT)
     for name, key in MERGE_ORDER:
         insert_if_absent(spark, model[name], tables[name], key)
     return read_table(spark, tables["jobs"])

@@ -38,3 +38,10 @@ def test_unified_spellings_join_whole_postings_once(spark):
     assert plan_of(unified).count("Join LeftOuter") == 1
     found = {r.job_title: (r.company_name, len(r["_skills_strict"])) for r in unified.collect()}
     assert found == {"0": ("Acme", 2), "1": ("Acme", 1), "2": ("Acme", 1), "3": ("Other", 1), "4": (None, 1)}
+
+
+def test_new_rows_with_keys_of_their_own_are_not_grouped(spark):
+    new = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n int")
+    found = absent_rows(new, new.where("n = 1"), "k")
+    assert "Aggregate" not in plan_of(found)
+    assert [r.n for r in found.collect()] == [2]

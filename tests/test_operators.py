@@ -10,6 +10,7 @@ from normspark.functions.times import parse_iso_timestamp_strict
 from normspark.operators.conform import conform_columns, filter_not_blank, filter_not_null, project_rename
 from normspark.operators.dedup import first_per_key, latest_per_key
 from normspark.operators.lookup import lookup
+from normspark.operators.merge import absent_rows
 
 
 def test_rename_and_filters(spark):
@@ -45,3 +46,13 @@ def test_strict_parsing_fails_on_bad_values(spark):
         bad.select(parse_iso_timestamp_strict(F.col("v"))).collect()
     with pytest.raises(Exception):
         spark.createDataFrame([("95k",)], "v string").select(parse_decimal_strict(F.col("v"))).collect()
+
+
+def test_absent_rows_keep_what_is_new_whatever_the_key(spark):
+    """Keys that are hex text, other text and missing; repeated new keys give one row."""
+    stored = spark.createDataFrame([("00ff",), ("x",)], "k string")
+    new = spark.createDataFrame([("00ff", 1), ("x", 2), ("00FF", 3), ("\x00", 4), ("", 5), (None, 6)], "k string, n int")
+    assert {r.n for r in absent_rows(new, stored, "k").collect()} == {3, 4, 5, 6}
+    twice = new.unionByName(new)
+    assert sorted(r.n for r in absent_rows(twice, stored, "k").collect()) == [3, 4, 5, 6]
+    assert absent_rows(new.where("n < 3"), stored, "k").count() == 0
