@@ -45,3 +45,11 @@ def test_new_rows_with_keys_of_their_own_are_not_grouped(spark):
     found = absent_rows(new, new.where("n = 1"), "k")
     assert "Aggregate" not in plan_of(found)
     assert [r.n for r in found.collect()] == [2]
+
+
+def test_strict_tables_need_only_the_strict_columns(spark):
+    raw = raw_frame(spark, [{"job_title": str(i), "job_skills": s} for i, s in enumerate(NOTATIONS)])
+    narrow, whole = M.strict_postings(raw), M.postings(raw)
+    assert not {"job_skills", "job_type_skills", "_type_entries", "src_file"} & set(narrow.columns)
+    for name, table in M.build_model(narrow, M.STRICT).items():
+        assert sorted(map(repr, table.collect())) == sorted(map(repr, M.build_model(whole, M.STRICT)[name].collect()))
