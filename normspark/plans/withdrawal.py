@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normspark.operators.dedup import first_per_key
-from normspark.operators.notation import parse_skill_notation
+from normspark.plans import model as M
 from normspark.plans.staging import stage_rows, with_job_id
 
 
@@ -17,5 +17,5 @@ def replacements(raw: DataFrame, stored: DataFrame, src_file: str) -> DataFrame:
     file delivers have none. Only these rows have their skills parsed.
     """
     gone = stored.where(F.col("src_file") == src_file).select("job_id")
-    others = with_job_id(stage_rows(raw.where(F.col("src_file") != src_file)))
-    return parse_skill_notation(first_per_key(others.join(gone, "job_id", "left_semi"), ["job_id"], ["src_row"]))
+    others = M.strict_sources(with_job_id(stage_rows(raw.where(F.col("src_file") != src_file))), "src_file")
+    return M.with_strict_skills(first_per_key(others.join(gone, "job_id", "left_semi"), ["job_id"], ["src_row"]))

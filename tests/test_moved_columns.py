@@ -53,3 +53,10 @@ def test_strict_tables_need_only_the_strict_columns(spark):
     assert not {"job_skills", "job_type_skills", "_type_entries", "src_file"} & set(narrow.columns)
     for name, table in M.build_model(narrow, M.STRICT).items():
         assert sorted(map(repr, table.collect())) == sorted(map(repr, M.build_model(whole, M.STRICT)[name].collect()))
+
+
+def test_stored_strict_postings_keep_their_file_but_no_skill_texts(spark):
+    folder = run_dir(spark, "test-narrow")
+    jobs.normalize(spark, raw_frame(spark, [{}]), folder, M.STRICT)
+    columns = read_table(spark, f"{folder}/postings").columns
+    assert "src_file" in columns and not {"job_skills", "job_type_skills", "_skills_canon"} & set(columns)
