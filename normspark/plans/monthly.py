@@ -30,8 +30,8 @@ def store_months(postings: DataFrame, model_dir: str) -> None:
     """Write the strict jobs and job_skills of ``postings`` by month."""
     # Brought together by month once, before a posting's skills become rows of their own.
     rows = stored_rows(by_month(postings))
-    write_months(_pairs(rows), os.path.join(model_dir, "job_skills"), gathered=True)
-    write_months(M.jobs(rows, M.STRICT, ("month",)), os.path.join(model_dir, "jobs"), gathered=True)
+    write_months(_pairs(rows), os.path.join(model_dir, "job_skills"))
+    write_months(M.jobs(rows, M.STRICT, ("month",)), os.path.join(model_dir, "jobs"))
 
 
 def refresh_months(spark: SparkSession, delivery: DataFrame, model_dir: str) -> DataFrame:
@@ -56,9 +56,9 @@ def refresh_months(spark: SparkSession, delivery: DataFrame, model_dir: str) ->
         kept_pairs = read_months(spark, pairs_path, gaining).join(new.select("job_id"), "job_id", "left_anti")
         # Stored rows lie together by month already; only the new ones have to move.
         moved = by_month(new)
-        write_months(kept_pairs.unionByName(_pairs(moved)), pairs_path, gathered=True)
+        write_months(kept_pairs.unionByName(_pairs(moved)), pairs_path)
         stored = read_months(spark, jobs_path, gaining)
-        write_months(stored.unionByName(M.jobs(moved, M.STRICT, ("month",))), jobs_path, gathered=True)
+        write_months(stored.unionByName(M.jobs(moved, M.STRICT, ("month",))), jobs_path)
     counts = held.join(added, "month", "full")
     return counts.select(
         F.nullif("month", F.lit(UNDATED)).alias("month"),

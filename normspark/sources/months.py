@@ -29,13 +29,12 @@ def by_month(df: DataFrame, month: str = "month") -> DataFrame:
     return df.repartition(month, F.floor(F.rand(1) * 8))
 
 
-def write_months(df: DataFrame, path: str, month: str = "month", gathered: bool = False) -> None:
+def write_months(df: DataFrame, path: str, month: str = "month") -> None:
     """Replace every month that ``df`` has rows of by those rows, all at once.
 
-    ``gathered``: the rows already lie together ``by_month``.
+    Bring the rows together ``by_month`` first, or many small files are written.
     """
-    rows = df if gathered else by_month(df, month)
-    write_table(rows.withColumn(FOLDER, F.col(month)), path, FOLDER)
+    write_table(df.withColumn(FOLDER, F.col(month)), path, FOLDER)
 
 
 def current_folders(spark: SparkSession, path: str) -> dict[int, str]:
