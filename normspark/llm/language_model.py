@@ -2,7 +2,8 @@
 
 The model is trained on trusted text and scores every document. It has no largest size:
 n-grams are counted per task, then dealt by n-gram, and so are the documents' own n-grams
-that look up their probabilities. No machine holds the whole model.
+that look up their probabilities. No machine holds the whole model. Nor does the disk: a
+share of the n-grams is counted and looked up at a time, and only each document's sums stay.
 
 One in ``HELD_OUT`` trusted documents is kept out of training. A model knows the n-grams of
 its own training texts, so only the others show how well it predicts good text. A document
@@ -13,15 +14,20 @@ language. Null, empty and very short texts have no perplexity and are kept.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
-from hashlib import blake2b
+import sys
+from collections.abc import Iterable, Iterator
+from functools import cache, lru_cache, reduce
+from operator import xor
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from normspark.operators.partitioning import materialize
+from normspark.llm.texts import slices
+from normspark.operators.partitioning import freed_shuffles, materialize
+from normspark.session import run_dir
 
 ORDER = 3
 MIN_CHARS = 40
@@ -31,109 +37,222 @@ QUANTILE = 0.99
 SLACK = 1.15
 # Characters of scripts written without spaces count as words: Thai, Lao, Burmese, Khmer, Chinese, Japanese.
 UNSPACED = "฀-໿က-႟ក-៿⺀-鿿豈-﫿"
+# What a word is; ``characters`` tells the same apart by kind, for many texts at once.
 WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+|[^\w\s]")
+# Bytes of text numbered at once: few enough for a processor's cache.
+PIECE = 1 << 17
 # N-grams gathered in a task before they are added up and passed on.
 GATHERED = 1 << 20
-# Odd factors that mix the numbers of an n-gram's words into one.
-FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], "u8").view("i8")
+# N-grams are worked through in shares, so that only one share's are on disk at a time:
+# one for so many bytes of text, but no more than ``SHARES``, since each reads all texts.
+SHARE_BYTES = 10_000_000
+SHARES = 16
+# Odd factors: one tells a word's characters apart by their place, one spreads what differs over all bits.
+PLACE, SPREAD = 0xD6E8FEB86659FD93, 0x9E3779B97F4A7C15
+# The words' numbers are turned by so many bits each and joined into the n-gram's number.
+TURNS = tuple(64 * i // ORDER for i in range(1, ORDER + 1))
 PARTS = tuple(f"w{i}" for i in range(ORDER))
 
 
-@lru_cache(1 << 18)
-def word_number(word: str) -> int:
-    return int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little", signed=True)
+@cache
+def characters() -> tuple[np.ndarray, np.ndarray]:
+    """For every code point its kind (0: white space, 1: part of a word, 2: a word by itself) and a random number."""
+    every = "".join(map(chr, range(sys.maxunicode + 1)))
+    kinds = np.full(len(every), 2, "u1")
+    for pattern, kind in ((rf"[^\S{UNSPACED}]+", 0), (rf"[^\W{UNSPACED}]+", 1)):
+        for found in re.finditer(pattern, every):
+            kinds[found.start() : found.end()] = kind
+    return kinds, np.random.default_rng(0).integers(1 << 64, size=len(every), dtype="u8")
+
+
+@lru_cache(4)
+def powers(base: int, bits: int) -> np.ndarray:
+    return np.multiply.accumulate(np.full(1 << bits, base, "u8"))
+
+
+def numbered(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all words, ``ORDER - 1`` zeros standing before each text, and where each text's begin."""
+    kinds, codes = characters()
+    points = np.frombuffer("\n".join([t or "" for t in texts] + [""]).encode("utf-32-le"), "<u4")
+    kind, bits = kinds[points], len(points).bit_length()
+    inside = kind == 1
+    joined = inside[1:] & inside[:-1]
+    word = kind > 0
+    first, last = word.copy(), word
+    first[1:] &= ~joined
+    last[:-1] &= ~joined
+    first, last = np.flatnonzero(first), np.flatnonzero(last)
+    sums = np.zeros(len(points) + 1, "u8")
+    np.cumsum(codes[points] * powers(PLACE, bits)[: len(points)], out=sums[1:])
+    numbers = (sums[last + 1] - sums[first]) * powers(pow(PLACE, -1, 1 << 64), bits)[first]
+    numbers = (numbers ^ (numbers >> np.uint64(32))) * np.uint64(SPREAD)
+    starts = np.cumsum([0] + [len(t or "") + 1 for t in texts])
+    starts = np.searchsorted(first, starts)
+    padded = np.zeros(len(numbers) + (ORDER - 1) * len(texts), "i8")
+    padded[np.arange(len(numbers)) + (ORDER - 1) * np.repeat(np.arange(1, len(texts) + 1), np.diff(starts))] = numbers.view("i8")
+    return padded, starts + (ORDER - 1) * np.arange(len(starts))
+
+
+def ngrams(*texts: str | None, share: tuple[int, int] | None = None) -> np.ndarray:
+    """A line for each word: the numbers of those before it, 0 standing before a text's start, its own, and its text's place.
+
+    Only lines of one ``share`` (its place and how many there are), if given. It depends on the last word but one.
+    """
+    numbers, starts = numbered(texts)
+    wanted = np.ones(len(numbers), "?")
+    wanted[(starts[:-1, None] + np.arange(ORDER - 1)).ravel()] = False
+    if share is not None:
+        wanted[1:] &= (numbers[:-1].view("u8") >> np.uint64(32)) % np.uint64(share[1]) == share[0]
+    at = np.flatnonzero(wanted)
+    return np.stack([*(numbers[at - i] for i in reversed(range(ORDER))), np.searchsorted(starts, at, "right") - 1], 1)
 
 
-def ngrams(text: str | None) -> np.ndarray:
-    """A line of word numbers for each word of the text: those before it, 0 standing before the start, and its own."""
-    words = WORD.findall(text or "")
-    numbers = np.zeros(len(words) + ORDER - 1, "i8")
-    numbers[ORDER - 1 :] = np.fromiter(map(word_number, words), "i8", len(words))
-    return np.lib.stride_tricks.sliding_window_view(numbers, ORDER) if words else np.zeros((0, ORDER), "i8")
+def mixed(lines: np.ndarray) -> np.ndarray:
+    """The number of each n-gram, as ``mixed_columns`` gives it."""
+    words = lines.view("u8")
+    turned = (words[:, i] << np.uint64(by) % 64 | words[:, i] >> np.uint64(64 - by) for i, by in enumerate(TURNS))
+    return reduce(xor, turned).view("i8")
 
 
-def mixed(lines: np.ndarray) -> np.ndarray:
-    return (lines * FACTORS).sum(1)
+def mixed_columns() -> Column:
+    turned = (F.shiftleft(c, by % 64).bitwiseOR(F.shiftrightunsigned(c, 64 - by)) for c, by in zip(PARTS, TURNS))
+    return reduce(Column.bitwiseXOR, turned)
 
 
-def count_ngrams(texts: DataFrame) -> DataFrame:
-    """Every distinct n-gram of the column ``text``: its words ``w0``, ``w1``, ..., its number ``ngram`` and its count ``n``."""
+def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str | None]]]:
+    """Keys and texts (the first two columns) of a few rows at a time."""
+    for batch in batches:
+        for part in slices(batch, 1, PIECE):
+            yield part.column(0), part.column(1).to_pylist()
 
-    def added(held):
-        lines = np.concatenate(held)
-        keys, first, n = np.unique(mixed(lines), return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([*(pa.array(lines[first, i]) for i in range(ORDER)), pa.array(keys), pa.array(n)], names=[*PARTS, "ngram", "n"])
 
-    def run(batches):
-        held, size = [], 0
+def count_ngrams(texts: DataFrame, training: DataFrame | None = None, share: tuple[int, int] | None = None, others: bool = False) -> DataFrame:
+    """Every distinct n-gram of the column ``text``: its words ``w0``, ``w1``, ... and its count ``n``.
+
+    If ``training`` names documents by ``doc_id``, only they are counted. N-grams of ``others`` may be
+    added with a count of 0.
+    """
+
+    def packed(batches):
+        for ids, held in pieces(batches):
+            lines = ngrams(*held, share=share)
+            ends = np.searchsorted(lines[:, ORDER], np.arange(len(held) + 1))
+            binary = pa.py_buffer(np.ascontiguousarray(lines[:, :ORDER]))
+            offsets = pa.py_buffer((ends * 8 * ORDER).astype("i4"))
+            yield pa.RecordBatch.from_arrays([ids, pa.Array.from_buffers(pa.binary(), len(held), [None, offsets, binary])], names=["doc_id", "lines"])
+
+    def added(lines, weights):
+        keys, first, place = np.unique(mixed(lines), return_index=True, return_inverse=True)
+        n = np.bincount(place, weights, len(keys)).astype("i8")
+        return pa.RecordBatch.from_arrays([*(pa.array(lines[first, i]) for i in range(ORDER)), pa.array(n)], names=[*PARTS, "n"])
+
+    def add(batches):
+        held, weights, size = [], [], 0
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                held.append(ngrams(text))
+            for lines, weight in zip(batch.column(0), batch.column(1).to_pylist()):
+                held.append(np.frombuffer(lines.as_buffer(), "i8").reshape(-1, ORDER))
+                weights.append(np.full(len(held[-1]), weight))
                 size += len(held[-1])
                 if size >= GATHERED:
-                    yield added(held)
-                    held, size = [], 0
+                    yield added(np.concatenate(held), np.concatenate(weights))
+                    held, weights, size = [], [], 0
         if size:
-            yield added(held)
+            yield added(np.concatenate(held), np.concatenate(weights))
 
-    schema = ", ".join(f"{c} bigint" for c in (*PARTS, "ngram", "n"))
-    return texts.select("text").mapInArrow(run, schema).groupBy(*PARTS, "ngram").agg(F.sum("n").alias("n"))
+    weight = F.lit(1)
+    if training is None:
+        texts = texts.select(F.lit(0).alias("doc_id"), "text")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    lines = texts.select("doc_id", "text").mapInArrow(packed, f"doc_id {id_type}, lines binary")
+    if training is not None:
+        # Both sides grow with the documents, so they are dealt by id.
+        lines = lines.join(training.withColumn("trained", F.lit(1)), "doc_id", "left" if others else "inner")
+        weight = F.coalesce("trained", F.lit(0))
+    counts = lines.select("lines", weight.alias("weight")).mapInArrow(add, ", ".join(f"{c} bigint" for c in (*PARTS, "n")))
+    return counts.groupBy(*PARTS).agg(F.sum("n").alias("n"))
 
 
-def ngrams_by_text(texts: DataFrame) -> DataFrame:
-    """``doc``, ``ngram`` and ``n``: how often each n-gram occurs in each text."""
+def ngrams_by_text(texts: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """``doc`` and ``ngram`` for every n-gram of a share in each text, as often as it occurs."""
 
     def run(batches):
-        for batch in batches:
-            docs, keys, counts, size = [], [], [], 0
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own, n = np.unique(mixed(ngrams(text)), return_counts=True)
-                docs.append(np.full(len(own), doc, "i8"))
-                keys.append(own)
-                counts.append(n.astype("i4"))
-                size += len(own)
-                if size >= GATHERED:
-                    yield joined(docs, keys, counts)
-                    docs, keys, counts, size = [], [], [], 0
-            if size:
-                yield joined(docs, keys, counts)
+        for docs, held in pieces(batches):
+            lines = ngrams(*held, share=share)
+            yield pa.RecordBatch.from_arrays([docs.take(pa.array(lines[:, ORDER])), pa.array(mixed(lines))], names=["doc", "ngram"])
+
+    return texts.select("doc", "text").mapInArrow(run, "doc bigint, ngram bigint")
 
-    def joined(*columns):
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], names=["doc", "ngram", "n"])
 
-    return texts.select("doc", "text").mapInArrow(run, "doc bigint, ngram bigint, n int")
+class Lowest(NamedTuple):
+    """What all shares of a model have in common: ``discounts`` by order, and each last word's probability ``p``."""
 
+    discounts: dict[int, tuple[float, ...]]
+    words: DataFrame
+    unseen: float
 
-def discount(counts: DataFrame) -> Column:
-    """What is taken off a count ``n``: one of three discounts, for counts of 1, 2 and more."""
-    found = {r.n: r["count"] for r in counts.where("n <= 4").groupBy("n").count().collect()}
-    n = [max(found.get(i, 0), 1) for i in range(1, 5)]
+
+def discounts(found: list[int]) -> tuple[float, ...]:
+    """What is taken off counts of 1, 2 and more, given how many n-grams occur once, twice, three and four times."""
+    n = [max(i or 0, 1) for i in found]
     y = n[0] / (n[0] + 2 * n[1])
-    one, two, more = (min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.1) for i in (1, 2, 3))
-    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+    return tuple(min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.1) for i in (1, 2, 3))
+
 
+def discount(cut: tuple[float, ...]) -> Column:
+    return F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
 
-def kneser_ney(asked: DataFrame, counts: DataFrame, parts: tuple[str, ...] = PARTS) -> DataFrame:
+
+def lowest_order(shares: Iterable[DataFrame]) -> Lowest:
+    """Counts of counts and the model of single words, from the n-gram counts of every share.
+
+    N-grams that agree in their last word but one are in one share.
+    """
+    tally = lambda order: [F.count_if(F.col("n") == i).alias(f"of{order}_{i}") for i in range(1, 5)]
+    names = [f"of{order}_{i}" for order in range(ORDER, 1, -1) for i in range(1, 5)]
+    folder, spark = None, None
+    for counts in shares:
+        known = []
+        for i in range(1, ORDER):
+            counts = counts.groupBy(*PARTS[i:]).agg(F.count("*").alias("n"), *tally(ORDER + 1 - i), *(F.sum(c).alias(c) for c in known))
+            known = names[: 4 * i]
+        spark = counts.sparkSession
+        folder = folder or run_dir(spark, "words")
+        counts.write.mode("append").parquet(folder)
+    words = materialize(spark.read.parquet(folder).groupBy(PARTS[-1]).agg(*(F.sum(c).alias(c) for c in ("n", *names))))
+    row = words.agg(*(F.sum(c).alias(c) for c in ("n", *names)), *tally(1), F.count("*").alias("words")).first()
+    cuts = {order: discounts([row[f"of{order}_{i}"] for i in range(1, 5)]) for order in range(1, ORDER + 1)}
+    once, twice, total = row["of1_1"], row["of1_2"], row["n"] or 1
+    freed = np.dot(cuts[1], (once, twice, row["words"] - once - twice)) if row["words"] else 1
+    # One more word stands for all that were never seen.
+    unseen = float(freed / total / (row["words"] + 1))
+    return Lowest(cuts, words.select(PARTS[-1], ((F.col("n") - discount(cuts[1])) / total + unseen).alias("p")), unseen)
+
+
+def kneser_ney(asked: DataFrame | None, counts: DataFrame, lowest: Lowest | None = None, parts: tuple[str, ...] = PARTS) -> DataFrame:
     """The probability ``p`` of the last word of every n-gram in ``asked`` after the others.
 
-    Both tables hold distinct n-grams in the columns ``parts``. Lower orders use continuation
-    counts: after how many different words an n-gram occurs. Each order passes the mass of
-    its discounts on to the order below; the lowest passes it to all words alike.
+    Both tables hold distinct n-grams in the columns ``parts``, all or those of one share.
+    Without ``asked``, all n-grams in ``counts`` are asked for, some of which may have a count of 0.
+    Lower orders use continuation counts: after how many different words an n-gram occurs.
+    Each order passes the mass of its discounts on to the order below; the lowest passes it
+    to all words alike.
     """
+    lowest = lowest or lowest_order([counts])
+    if asked is not None:
+        both = counts.select(*parts, "n").unionByName(asked.select(*parts, F.lit(0).alias("n")))
+        return asked.join(kneser_ney(None, both.groupBy(*parts).agg(F.sum("n").alias("n")), lowest), list(parts))
     context, rest = list(parts[:-1]), list(parts[1:])
-    cut = discount(counts)
-    sums = F.sum("n").alias("total"), F.sum(cut).alias("freed")
-    own = asked.join(counts.select(*parts, (F.col("n") - cut).alias("own")), list(parts), "left")
-    if rest:
-        shorter = materialize(counts.groupBy(*rest).agg(F.count("*").alias("n")))
-        below = kneser_ney(asked.select(*rest).distinct(), shorter, tuple(rest)).withColumnRenamed("p", "below")
-        own = own.join(counts.groupBy(*context).agg(*sums), context, "left").join(below, rest)
+    cut = discount(lowest.discounts[len(parts)])
+    if len(rest) > 1:
+        shorter = counts.groupBy(*rest).agg(F.count_if(F.col("n") > 0).alias("n"))
+        below = kneser_ney(None, shorter, lowest, tuple(rest))
     else:
-        total, freed, words = counts.agg(*sums, F.count("*")).first()
-        # One more word stands for all that were never seen.
-        own = own.select("*", F.lit(total).alias("total"), F.lit(freed).alias("freed"), F.lit(1 / (words + 1)).alias("below"))
-    p = (F.coalesce("own", F.lit(0.0)) + F.col("freed") * F.col("below")) / F.col("total")
-    return own.select(*asked.columns, F.coalesce(p, "below").alias("p"))
+        below = lowest.words
+    sums = counts.where("n > 0").groupBy(*context).agg(F.sum("n").alias("total"), F.sum(cut).alias("freed"))
+    own = counts.join(below.select(*rest, F.col("p").alias("below")), rest, "left").join(sums, context, "left")
+    below = F.coalesce("below", F.lit(lowest.unseen))
+    p = (F.when(F.col("n") > 0, F.col("n") - cut).otherwise(0.0) + F.col("freed") * below) / F.col("total")
+    return own.select(*parts, F.coalesce(p, below).alias("p"))
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -149,17 +268,33 @@ def perplexities(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     trusted = trusted_ids(labels)
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    # Labels grow with the documents, so both sides are dealt by id.
-    training = docs.select("doc_id", "text").join(trusted.where(~held_out).hint("merge"), "doc_id", "left_semi")
+    training = trusted.where(~held_out)
     # Rows that agree in id and text share their number, and so their perplexity.
     numbered = docs.select("doc_id", "lang", "text", F.xxhash64("doc_id", "text").alias("doc"))
     long = numbered.where(F.octet_length("text") >= MIN_CHARS)
 
-    model = kneser_ney(count_ngrams(long).drop("n"), materialize(count_ngrams(training))).select("ngram", F.log("p").alias("log_p"))
-    looked_up = ngrams_by_text(long).join(model.hint("merge"), "ngram")
-    mean = F.sum(F.col("n") * F.col("log_p")) / F.sum("n")
-    by_text = looked_up.groupBy("doc").agg(F.exp(-mean).alias("perplexity"))
-    scored = materialize(numbered.drop("text").join(by_text, "doc", "left").drop("doc"))
+    spark = docs.sparkSession
+    folder = run_dir(spark, "perplexity")
+
+    def stored(share_of: str, rows: DataFrame) -> DataFrame:
+        """Written in place of the last share's, so that shares don't add up on disk."""
+        rows.write.mode("overwrite").parquet(f"{folder}/{share_of}")
+        return spark.read.parquet(f"{folder}/{share_of}")
+
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_shares = min(SHARES, 1 + size // SHARE_BYTES)
+    shares = [(i, n_shares) for i in range(n_shares)]
+    with freed_shuffles(spark):
+        lowest = lowest_order(count_ngrams(docs, training, share) for share in shares)
+        for share in shares:
+            counts = stored("counts", count_ngrams(docs, training, share, others=True))
+            model = kneser_ney(None, counts, lowest).select(mixed_columns().alias("ngram"), F.log("p").alias("log_p"))
+            model = stored("model", model)
+            looked_up = ngrams_by_text(long, share).join(model.hint("shuffle_hash"), "ngram")
+            sums = looked_up.groupBy("doc").agg(F.sum("log_p").alias("log_p"), F.count("*").alias("n"))
+            sums.write.mode("append").parquet(f"{folder}/sums")
+        by_text = spark.read.parquet(f"{folder}/sums").groupBy("doc").agg(F.exp(-F.sum("log_p") / F.sum("n")).alias("perplexity"))
+        scored = materialize(numbered.drop("text").join(by_text, "doc", "left").drop("doc"))
 
     usual = scored.join(trusted.where(held_out), "doc_id", "left_semi").groupBy("lang")
     limits = usual.agg((SLACK * F.percentile_approx("perplexity", F.lit(QUANTILE), F.lit(10000))).alias("threshold"))
