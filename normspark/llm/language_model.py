@@ -1,9 +1,10 @@
 """Quality by perplexity under an interpolated modified Kneser-Ney model of words.
 
 The model is trained on trusted text and scores every document. It has no largest size:
-n-grams are counted per task, then dealt by n-gram, and so are the documents' own n-grams
-that look up their probabilities. No machine holds the whole model. Nor does the disk: a
-share of the n-grams is counted and looked up at a time, and only each document's sums stay.
+n-grams are dealt by their last word but one, those counted and those looked up alike. All
+that agree in it meet in one task, which needs no other counts but those of single words.
+No machine holds the whole model. Nor does the disk: a share of the n-grams is counted and
+looked up at a time, and only each document's sums stay.
 
 One in ``HELD_OUT`` trusted documents is kept out of training. A model knows the n-grams of
 its own training texts, so only the others show how well it predicts good text. A document
@@ -17,6 +18,7 @@ import re
 import sys
 from collections.abc import Iterable, Iterator
 from functools import cache, lru_cache, reduce
+from itertools import chain
 from operator import xor
 from typing import NamedTuple
 
@@ -42,16 +44,22 @@ WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+|[^\w\s]")
 # Bytes of text numbered at once: few enough for a processor's cache.
 PIECE = 1 << 17
 # N-grams gathered in a task before they are added up and passed on.
-GATHERED = 1 << 20
+GATHERED = 1 << 19
 # N-grams are worked through in shares, so that only one share's are on disk at a time:
 # one for so many bytes of text, but no more than ``SHARES``, since each reads all texts.
-SHARE_BYTES = 10_000_000
-SHARES = 16
+SHARE_BYTES = 50_000_000
+SHARES = 5
+# Bytes of a share's text that one task works on, as far as there are shuffle partitions.
+PART_BYTES = 6_000_000
+# So many of the most frequent words are known to every task; n-grams that end in others are joined with their words.
+FREQUENT = 1 << 17
 # Odd factors: one tells a word's characters apart by their place, one spreads what differs over all bits.
 PLACE, SPREAD = 0xD6E8FEB86659FD93, 0x9E3779B97F4A7C15
 # The words' numbers are turned by so many bits each and joined into the n-gram's number.
 TURNS = tuple(64 * i // ORDER for i in range(1, ORDER + 1))
 PARTS = tuple(f"w{i}" for i in range(ORDER))
+# Lines of numbers that go to one task together: compressed, column by column.
+PACKED = "part int, asked boolean, size int, lines binary"
 
 
 @cache
@@ -104,14 +112,13 @@ def ngrams(*texts: str | None, share: tuple[int, int] | None = None) -> np.ndarr
     if share is not None:
         wanted[1:] &= (numbers[:-1].view("u8") >> np.uint64(32)) % np.uint64(share[1]) == share[0]
     at = np.flatnonzero(wanted)
-    return np.stack([*(numbers[at - i] for i in reversed(range(ORDER))), np.searchsorted(starts, at, "right") - 1], 1)
+    return np.stack([*(numbers[at - i] for i in reversed(range(ORDER))), np.searchsorted(starts, at, "right") - 1]).T
 
 
-def mixed(lines: np.ndarray) -> np.ndarray:
-    """The number of each n-gram, as ``mixed_columns`` gives it."""
-    words = lines.view("u8")
-    turned = (words[:, i] << np.uint64(by) % 64 | words[:, i] >> np.uint64(64 - by) for i, by in enumerate(TURNS))
-    return reduce(xor, turned).view("i8")
+def mixed(columns: np.ndarray, first: int = 0, last: int = ORDER) -> np.ndarray:
+    """One number for the words from ``first`` up to ``last`` of each n-gram; for all words, that of ``mixed_columns``."""
+    words = ((columns[i].view("u8"), TURNS[i]) for i in range(first, last))
+    return reduce(xor, (w << np.uint64(by % 64) | w >> np.uint64(64 - by) for w, by in words)).view("i8")
 
 
 def mixed_columns() -> Column:
@@ -119,68 +126,98 @@ def mixed_columns() -> Column:
     return reduce(Column.bitwiseXOR, turned)
 
 
-def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str | None]]]:
-    """Keys and texts (the first two columns) of a few rows at a time."""
+def pieces(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """A few rows at a time, by the length of the texts in ``column``."""
     for batch in batches:
-        for part in slices(batch, 1, PIECE):
-            yield part.column(0), part.column(1).to_pylist()
+        yield from slices(batch, column, PIECE)
+
+
+def gathered(chunks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Columns of numbers, joined until they have ``GATHERED`` lines."""
+    held, size = [], 0
+    for columns in chunks:
+        held.append(columns)
+        size += columns.shape[1]
+        if size >= GATHERED:
+            yield np.concatenate(held, 1)
+            held, size = [], 0
+    if size:
+        yield np.concatenate(held, 1)
+
+
+def packed(columns: np.ndarray, by: int, parts: int, asked: bool) -> pa.RecordBatch:
+    """The lines dealt into ``parts`` by the numbers in column ``by``."""
+    part = (columns[by].view("u8") * np.uint64(SPREAD) >> np.uint64(33)) % np.uint64(parts)
+    part = part.astype(np.min_scalar_type(parts))
+    order = np.argsort(part, kind="stable")
+    ends = np.searchsorted(part[order], np.arange(parts + 1, dtype=part.dtype))
+    columns, filled, codec = columns[:, order], np.flatnonzero(np.diff(ends)), pa.Codec("zstd", 1)
+    lines = [codec.compress(columns[:, ends[i] : ends[i + 1]].tobytes(), asbytes=True) for i in filled]
+    sizes = np.diff(ends)[filled] * columns.itemsize * len(columns)
+    arrays = [pa.array(filled, pa.int32()), pa.array([asked] * len(filled), pa.bool_()), pa.array(sizes, pa.int32()), pa.array(lines, pa.binary())]
+    return pa.RecordBatch.from_arrays(arrays, names=["part", "asked", "size", "lines"])
+
+
+def unpacked(batches: Iterable[pa.RecordBatch], width: int = ORDER + 1) -> Iterator[tuple[bool, np.ndarray]]:
+    """For each row of ``packed``, whether it is ``asked``, and its columns."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        for asked, size, lines in zip(*(batch.column(name) for name in ("asked", "size", "lines"))):
+            yield asked.as_py(), np.frombuffer(codec.decompress(lines.as_buffer(), size.as_py()), "i8").reshape(width, -1)
 
 
-def count_ngrams(texts: DataFrame, training: DataFrame | None = None, share: tuple[int, int] | None = None, others: bool = False) -> DataFrame:
-    """Every distinct n-gram of the column ``text``: its words ``w0``, ``w1``, ... and its count ``n``.
+def count_ngrams(texts: DataFrame, share: tuple[int, int] | None = None) -> DataFrame:
+    """The n-grams of the column ``text``: their words ``w0``, ``w1``, ... and count ``n``, to be added up over rows."""
 
-    If ``training`` names documents by ``doc_id``, only they are counted. N-grams of ``others`` may be
-    added with a count of 0.
-    """
+    def run(batches):
+        for columns in gathered(ngrams(*p.column(0).to_pylist(), share=share).T for p in pieces(batches, 0)):
+            _, first, n = np.unique(mixed(columns), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([*(pa.array(c[first]) for c in columns[:ORDER]), pa.array(n)], names=[*PARTS, "n"])
 
-    def packed(batches):
-        for ids, held in pieces(batches):
-            lines = ngrams(*held, share=share)
-            ends = np.searchsorted(lines[:, ORDER], np.arange(len(held) + 1))
-            binary = pa.py_buffer(np.ascontiguousarray(lines[:, :ORDER]))
-            offsets = pa.py_buffer((ends * 8 * ORDER).astype("i4"))
-            yield pa.RecordBatch.from_arrays([ids, pa.Array.from_buffers(pa.binary(), len(held), [None, offsets, binary])], names=["doc_id", "lines"])
+    return texts.select("text").mapInArrow(run, ", ".join(f"{c} bigint" for c in (*PARTS, "n")))
 
-    def added(lines, weights):
-        keys, first, place = np.unique(mixed(lines), return_index=True, return_inverse=True)
-        n = np.bincount(place, weights, len(keys)).astype("i8")
-        return pa.RecordBatch.from_arrays([*(pa.array(lines[first, i]) for i in range(ORDER)), pa.array(n)], names=[*PARTS, "n"])
 
-    def add(batches):
-        held, weights, size = [], [], 0
-        for batch in batches:
-            for lines, weight in zip(batch.column(0), batch.column(1).to_pylist()):
-                held.append(np.frombuffer(lines.as_buffer(), "i8").reshape(-1, ORDER))
-                weights.append(np.full(len(held[-1]), weight))
-                size += len(held[-1])
-                if size >= GATHERED:
-                    yield added(np.concatenate(held), np.concatenate(weights))
-                    held, weights, size = [], [], 0
-        if size:
-            yield added(np.concatenate(held), np.concatenate(weights))
-
-    weight = F.lit(1)
-    if training is None:
-        texts = texts.select(F.lit(0).alias("doc_id"), "text")
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    lines = texts.select("doc_id", "text").mapInArrow(packed, f"doc_id {id_type}, lines binary")
-    if training is not None:
-        # Both sides grow with the documents, so they are dealt by id.
-        lines = lines.join(training.withColumn("trained", F.lit(1)), "doc_id", "left" if others else "inner")
-        weight = F.coalesce("trained", F.lit(0))
-    counts = lines.select("lines", weight.alias("weight")).mapInArrow(add, ", ".join(f"{c} bigint" for c in (*PARTS, "n")))
-    return counts.groupBy(*PARTS).agg(F.sum("n").alias("n"))
-
-
-def ngrams_by_text(texts: DataFrame, share: tuple[int, int]) -> DataFrame:
-    """``doc`` and ``ngram`` for every n-gram of a share in each text, as often as it occurs."""
+def dealt(rows: DataFrame, parts: int, asked: bool = False) -> DataFrame:
+    """N-grams, followed by one more number, as ``packed`` by their last word but one."""
+
+    def run(batches):
+        for columns in gathered(np.stack([c.to_numpy(zero_copy_only=False) for c in b.columns]) for b in batches if b.num_rows):
+            yield packed(columns, ORDER - 2, parts, asked)
+
+    return rows.mapInArrow(run, PACKED)
+
+
+def dealt_texts(texts: DataFrame, parts: int, share: tuple[int, int]) -> DataFrame:
+    """The n-grams of a share in each text with the text's number ``doc``, as ``dealt`` gives them."""
+
+    def lines(piece):
+        columns = ngrams(*piece.column(1).to_pylist(), share=share).T
+        columns[ORDER] = piece.column(0).to_numpy()[columns[ORDER]]
+        return columns
 
     def run(batches):
-        for docs, held in pieces(batches):
-            lines = ngrams(*held, share=share)
-            yield pa.RecordBatch.from_arrays([docs.take(pa.array(lines[:, ORDER])), pa.array(mixed(lines))], names=["doc", "ngram"])
+        for columns in gathered(map(lines, pieces(batches, 1))):
+            yield packed(columns, ORDER - 2, parts, True)
+
+    return texts.select("doc", "text").mapInArrow(run, PACKED)
+
 
-    return texts.select("doc", "text").mapInArrow(run, "doc bigint, ngram bigint")
+def orders(columns: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """From the longest n-grams down to pairs: the order, each n-gram's number, its words and its count.
+
+    Lower orders use continuation counts: after how many different words an n-gram occurs.
+    """
+    n = columns[ORDER]
+    for order in range(ORDER, 1, -1):
+        keys, first, place = np.unique(mixed(columns, ORDER - order), return_index=True, return_inverse=True)
+        n, columns = np.bincount(place, n, len(keys)).astype("i8"), columns[:, first]
+        del first, place
+        yield order, keys, columns, n
+        n = np.ones(len(keys), "i8")
+
+
+def joined(chunks: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.zeros((ORDER + 1, 0), "i8"), *chunks], 1)
 
 
 class Lowest(NamedTuple):
@@ -198,61 +235,132 @@ def discounts(found: list[int]) -> tuple[float, ...]:
     return tuple(min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.1) for i in (1, 2, 3))
 
 
-def discount(cut: tuple[float, ...]) -> Column:
-    return F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
-
-
-def lowest_order(shares: Iterable[DataFrame]) -> Lowest:
+def lowest_order(shares: Iterable[DataFrame], parts: int) -> Lowest:
     """Counts of counts and the model of single words, from the n-gram counts of every share.
 
     N-grams that agree in their last word but one are in one share.
     """
-    tally = lambda order: [F.count_if(F.col("n") == i).alias(f"of{order}_{i}") for i in range(1, 5)]
-    names = [f"of{order}_{i}" for order in range(ORDER, 1, -1) for i in range(1, 5)]
+
+    def run(batches):
+        found = []
+        for order, _, columns, n in orders(joined([c for _, c in unpacked(batches)])):
+            found.append((order, np.arange(1, 5), np.bincount(n[n < 5], minlength=5)[1:]))
+        found.append((1, *np.unique(columns[ORDER - 1], return_counts=True)))
+        for order, values, n in found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), order, "i4")), pa.array(values), pa.array(n)], names=["order", "value", "n"])
+
     folder, spark = None, None
     for counts in shares:
-        known = []
-        for i in range(1, ORDER):
-            counts = counts.groupBy(*PARTS[i:]).agg(F.count("*").alias("n"), *tally(ORDER + 1 - i), *(F.sum(c).alias(c) for c in known))
-            known = names[: 4 * i]
         spark = counts.sparkSession
         folder = folder or run_dir(spark, "words")
-        counts.write.mode("append").parquet(folder)
-    words = materialize(spark.read.parquet(folder).groupBy(PARTS[-1]).agg(*(F.sum(c).alias(c) for c in ("n", *names))))
-    row = words.agg(*(F.sum(c).alias(c) for c in ("n", *names)), *tally(1), F.count("*").alias("words")).first()
-    cuts = {order: discounts([row[f"of{order}_{i}"] for i in range(1, 5)]) for order in range(1, ORDER + 1)}
-    once, twice, total = row["of1_1"], row["of1_2"], row["n"] or 1
+        found = dealt(counts, parts).repartitionById(parts, "part").mapInArrow(run, "order int, value bigint, n bigint")
+        found.groupBy("order", "value").agg(F.sum("n").alias("n")).write.mode("append").parquet(folder)
+    found = materialize(spark.read.parquet(folder).groupBy("order", "value").agg(F.sum("n").alias("n")))
+    of = {(r.order, r.value): r.n for r in found.where("order > 1").collect()}
+    words = found.where("order = 1")
+    row = words.agg(F.sum("n").alias("n"), F.count("*").alias("words"), *(F.count_if(F.col("n") == i).alias(f"of{i}") for i in range(1, 5))).first()
+    of |= {(1, i): row[f"of{i}"] for i in range(1, 5)}
+    cuts = {order: discounts([of.get((order, i)) for i in range(1, 5)]) for order in range(1, ORDER + 1)}
+    once, twice, total = row["of1"], row["of2"], row["n"] or 1
     freed = np.dot(cuts[1], (once, twice, row["words"] - once - twice)) if row["words"] else 1
     # One more word stands for all that were never seen.
     unseen = float(freed / total / (row["words"] + 1))
-    return Lowest(cuts, words.select(PARTS[-1], ((F.col("n") - discount(cuts[1])) / total + unseen).alias("p")), unseen)
+    cut = F.when(F.col("n") == 1, cuts[1][0]).when(F.col("n") == 2, cuts[1][1]).otherwise(cuts[1][2])
+    return Lowest(cuts, words.select(F.col("value").alias("word"), ((F.col("n") - cut) / total + unseen).alias("p")), unseen)
 
 
-def kneser_ney(asked: DataFrame | None, counts: DataFrame, lowest: Lowest | None = None, parts: tuple[str, ...] = PARTS) -> DataFrame:
-    """The probability ``p`` of the last word of every n-gram in ``asked`` after the others.
+class Table:
+    """The value of each of many sorted numbers, which are spread evenly, as those of words and n-grams are.
 
-    Both tables hold distinct n-grams in the columns ``parts``, all or those of one share.
-    Without ``asked``, all n-grams in ``counts`` are asked for, some of which may have a count of 0.
-    Lower orders use continuation counts: after how many different words an n-gram occurs.
-    Each order passes the mass of its discounts on to the order below; the lowest passes it
-    to all words alike.
+    Numbers that agree in their first bits are few, and are passed one by one.
     """
-    lowest = lowest or lowest_order([counts])
-    if asked is not None:
-        both = counts.select(*parts, "n").unionByName(asked.select(*parts, F.lit(0).alias("n")))
-        return asked.join(kneser_ney(None, both.groupBy(*parts).agg(F.sum("n").alias("n")), lowest), list(parts))
-    context, rest = list(parts[:-1]), list(parts[1:])
-    cut = discount(lowest.discounts[len(parts)])
-    if len(rest) > 1:
-        shorter = counts.groupBy(*rest).agg(F.count_if(F.col("n") > 0).alias("n"))
-        below = kneser_ney(None, shorter, lowest, tuple(rest))
-    else:
-        below = lowest.words
-    sums = counts.where("n > 0").groupBy(*context).agg(F.sum("n").alias("total"), F.sum(cut).alias("freed"))
-    own = counts.join(below.select(*rest, F.col("p").alias("below")), rest, "left").join(sums, context, "left")
-    below = F.coalesce("below", F.lit(lowest.unseen))
-    p = (F.when(F.col("n") > 0, F.col("n") - cut).otherwise(0.0) + F.col("freed") * below) / F.col("total")
-    return own.select(*parts, F.coalesce(p, below).alias("p"))
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, default: float):
+        bits = max(len(keys).bit_length(), 1)
+        self.shift, self.half, self.default = 64 - bits, 1 << bits - 1, default
+        sizes = np.bincount((keys >> self.shift) + self.half, minlength=1 << bits)
+        self.starts, self.most = (np.cumsum(sizes) - sizes).astype(np.min_scalar_type(len(keys))), sizes.max()
+        self.keys, self.values = np.append(keys, np.iinfo("i8").max), np.append(values, default)
+
+    def __getitem__(self, asked: np.ndarray) -> np.ndarray:
+        at = self.starts[(asked >> self.shift) + self.half].astype("i8")
+        for _ in range(self.most):
+            at += self.keys[at] < asked
+        return np.where(self.keys[at] == asked, self.values[at], self.default)
+
+
+def log_probabilities(asked: DataFrame, counts: DataFrame, lowest: Lowest, parts: int, folder: str) -> DataFrame:
+    """For each ``doc``, the last number of the n-grams in ``asked``: the sum ``log_p`` over them and how many they are, ``n``.
+
+    An n-gram's probability is that of its last word after the others. Each order passes the mass of
+    its discounts on to the order below; the lowest passes it to all words alike. Rows of a ``doc``
+    are to be added up. What is written to ``folder`` takes the place of what was there.
+    """
+    cuts = {order: np.array(c) for order, c in lowest.discounts.items()}
+    frequent = lowest.words.orderBy(F.desc("p"), "word").limit(FREQUENT).toArrow().sort_by("word")
+    frequent = [frequent.column(c).to_numpy() for c in ("word", "p")]
+
+    def model(trained):
+        """For each order the n-grams with their own share of the probability, the contexts with what they pass on."""
+        counted = orders(joined(trained))
+        # The most frequent word's n-grams are many: hold them once.
+        trained.clear()
+        for order, keys, columns, n in counted:
+            contexts, place = np.unique(mixed(columns, ORDER - order, ORDER - 1), return_inverse=True)
+            cut = cuts[order][np.minimum(n, 3) - 1]
+            total = np.bincount(place, n, len(contexts))
+            passed = np.bincount(place, cut, len(contexts)) / total
+            yield order, Table(keys, (n - cut) / total[place], 0.0), Table(contexts, passed, 1.0)
+
+    def run(batches):
+        rows, trained, first = unpacked(batches), [], []
+        for is_asked, columns in rows:
+            if is_asked:
+                first = [(True, columns)]
+                break
+            trained.append(columns)
+        levels, words = list(model(trained)), Table(*frequent, -1.0)
+        for columns in gathered(c for _, c in chain(first, rows)):
+            own, rest = np.zeros(columns.shape[1]), np.ones(columns.shape[1])
+            for order, held, passed in levels:
+                own += rest * held[mixed(columns, ORDER - order)]
+                rest *= passed[mixed(columns, ORDER - order, ORDER - 1)]
+            below = words[columns[ORDER - 1]]
+            rare = below < 0
+            yield packed(np.stack([*columns[ORDER - 1 :, rare], own[rare].view("i8"), rest[rare].view("i8")]), 0, 1, True)
+            docs, log_p = columns[ORDER, ~rare], np.log((own + rest * below)[~rare])
+            starts = np.flatnonzero(np.diff(docs, prepend=~docs[:1]))
+            if len(starts):
+                sums = np.add.reduceat(log_p, starts)
+                yield packed(np.stack([docs[starts], sums.view("i8"), np.diff(starts, append=len(docs))]), 0, parts, False)
+
+    def add(batches):
+        for docs, log_p, n in gathered(c for _, c in unpacked(batches, 3)):
+            docs, place = np.unique(docs, return_inverse=True)
+            sums = np.bincount(place, log_p.view("f8")), np.bincount(place, n).astype("i8")
+            yield pa.RecordBatch.from_arrays([pa.array(docs), *map(pa.array, sums)], names=["doc", "log_p", "n"])
+
+    def lines(batches):
+        for _, (word, doc, own, rest) in unpacked(batches, 4):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (word, doc, own.view("f8"), rest.view("f8"))], names=["word", "doc", "own", "rest"])
+
+    # A task reads its counts before what is asked.
+    both = counts.unionByName(asked).repartitionById(parts, "part").sortWithinPartitions("asked")
+    both.mapInArrow(run, PACKED).write.mode("overwrite").parquet(folder)
+    scored = asked.sparkSession.read.schema(PACKED).parquet(folder)
+    sums = scored.where("not asked").repartitionById(parts, "part").mapInArrow(add, "doc bigint, log_p double, n bigint")
+    rare = scored.where("asked").mapInArrow(lines, "word bigint, doc bigint, own double, rest double").join(lowest.words, "word", "left")
+    log_p = F.log(F.col("own") + F.col("rest") * F.coalesce("p", F.lit(lowest.unseen)))
+    return sums.unionByName(rare.groupBy("doc").agg(F.sum(log_p).alias("log_p"), F.count("*").alias("n")))
+
+
+def kneser_ney(asked: DataFrame, counts: DataFrame) -> DataFrame:
+    """The probability ``p`` of the last word of every n-gram in ``asked`` after the others, given all ``counts``."""
+    number = mixed_columns().alias("doc")
+    lines = dealt(asked.select(*PARTS, number), 1, True)
+    found = log_probabilities(lines, dealt(counts, 1), lowest_order([counts], 1), 1, run_dir(asked.sparkSession, "asked"))
+    p = found.groupBy("doc").agg(F.exp(F.sum("log_p") / F.sum("n")).alias("p"))
+    return asked.withColumn("doc", number).join(p, "doc").drop("doc")
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -275,23 +383,21 @@ def perplexities(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     spark = docs.sparkSession
     folder = run_dir(spark, "perplexity")
-
-    def stored(share_of: str, rows: DataFrame) -> DataFrame:
-        """Written in place of the last share's, so that shares don't add up on disk."""
-        rows.write.mode("overwrite").parquet(f"{folder}/{share_of}")
-        return spark.read.parquet(f"{folder}/{share_of}")
-
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shares = min(SHARES, 1 + size // SHARE_BYTES)
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + size // n_shares // PART_BYTES)
     shares = [(i, n_shares) for i in range(n_shares)]
     with freed_shuffles(spark):
-        lowest = lowest_order(count_ngrams(docs, training, share) for share in shares)
+        # Both sides grow with the documents, so they are dealt by id, once.
+        trained = docs.select("doc_id", "text").join(training.hint("shuffle_hash"), "doc_id", "left_semi").select("text")
+        trained.write.option("compression", "zstd").parquet(f"{folder}/trained")
+        trained = spark.read.parquet(f"{folder}/trained")
+        # Trusted texts alone need fewer shares.
+        n_trained = -(-n_shares * (trained.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // max(size, 1))
+        lowest = lowest_order((count_ngrams(trained, (i, n_trained)) for i in range(n_trained)), parts)
         for share in shares:
-            counts = stored("counts", count_ngrams(docs, training, share, others=True))
-            model = kneser_ney(None, counts, lowest).select(mixed_columns().alias("ngram"), F.log("p").alias("log_p"))
-            model = stored("model", model)
-            looked_up = ngrams_by_text(long, share).join(model.hint("shuffle_hash"), "ngram")
-            sums = looked_up.groupBy("doc").agg(F.sum("log_p").alias("log_p"), F.count("*").alias("n"))
+            asked, counts = dealt_texts(long, parts, share), dealt(count_ngrams(trained, share), parts)
+            sums = log_probabilities(asked, counts, lowest, parts, f"{folder}/scored")
             sums.write.mode("append").parquet(f"{folder}/sums")
         by_text = spark.read.parquet(f"{folder}/sums").groupBy("doc").agg(F.exp(-F.sum("log_p") / F.sum("n")).alias("perplexity"))
         scored = materialize(numbered.drop("text").join(by_text, "doc", "left").drop("doc"))
