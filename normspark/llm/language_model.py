@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterable, Iterator
-from functools import cache, lru_cache, reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, lru_cache, partial, reduce
 from itertools import chain
 from operator import xor
 from typing import NamedTuple
@@ -44,15 +44,18 @@ WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+|[^\w\s]")
 # Bytes of text numbered at once: few enough for a processor's cache.
 PIECE = 1 << 17
 # N-grams gathered in a task before they are added up and passed on.
-GATHERED = 1 << 19
+GATHERED = 1 << 18
 # N-grams are worked through in shares, so that only one share's are on disk at a time:
 # one for so many bytes of text, but no more than ``SHARES``, since each reads all texts.
 SHARE_BYTES = 50_000_000
-SHARES = 5
+SHARES = 4
 # Bytes of a share's text that one task works on, as far as there are shuffle partitions.
-PART_BYTES = 6_000_000
-# So many of the most frequent words are known to every task; n-grams that end in others are joined with their words.
-FREQUENT = 1 << 17
+PART_BYTES = 10_000_000
+# So many of the most frequent words are known to every task; those that end in others are dealt once more, by that word.
+FREQUENT = 1 << 18
+# Stands for a word that has no rank among them; ranks take three bytes.
+UNRANKED = (1 << 24) - 1
+NONE = np.zeros(0, "i8")
 # Odd factors: one tells a word's characters apart by their place, one spreads what differs over all bits.
 PLACE, SPREAD = 0xD6E8FEB86659FD93, 0x9E3779B97F4A7C15
 # The words' numbers are turned by so many bits each and joined into the n-gram's number.
@@ -145,25 +148,86 @@ def gathered(chunks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held, 1)
 
 
-def packed(columns: np.ndarray, by: int, parts: int, asked: bool) -> pa.RecordBatch:
+class Table:
+    """The value of each of many sorted numbers, which are spread evenly, as those of words and n-grams are.
+
+    Numbers that agree in their first bits are few, and are passed one by one.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, default: float):
+        bits = len(keys).bit_length() + 1
+        self.shift, self.half, self.default = 64 - bits, 1 << bits - 1, default
+        sizes = np.bincount((keys >> self.shift) + self.half, minlength=1 << bits)
+        self.starts = (np.cumsum(sizes) - sizes).astype(np.min_scalar_type(len(keys)))
+        self.keys, self.values = np.append(keys, np.iinfo("i8").max), np.append(values, default)
+
+    def __getitem__(self, asked: np.ndarray) -> np.ndarray:
+        at = self.starts[(asked >> self.shift) + self.half].astype("i8")
+        behind = np.flatnonzero(self.keys[at] < asked)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.keys[at[behind]] < asked[behind]]
+        return np.where(self.keys[at] == asked, self.values[at], self.default)
+
+
+def ranks(frequent: np.ndarray) -> Table:
+    """The place of each word in ``frequent``."""
+    order = np.argsort(frequent)
+    return Table(frequent[order], order, UNRANKED)
+
+
+def squeezed(columns: np.ndarray, ranked: Table) -> bytes:
+    """N-grams and one more number, which often repeats: frequent words by rank, byte by byte, so that they compress well."""
+    words, last = columns[:ORDER], columns[ORDER]
+    rank = ranked[words.ravel()].reshape(words.shape)
+    low = rank.astype("<u4").view("u1").reshape(*words.shape, 4)[..., :3].transpose(0, 2, 1)
+    new = np.diff(last, prepend=~last[:1]) != 0
+    parts = np.array([len(last)]), low, np.packbits(new), words[rank == UNRANKED], last[new]
+    return b"".join(p.tobytes() for p in parts)
+
+
+def restored(lines: pa.Buffer, frequent: np.ndarray) -> np.ndarray:
+    """The columns that ``squeezed`` was given."""
+    size = int(np.frombuffer(lines, "i8", 1)[0])
+    low = np.frombuffer(lines, "u1", 3 * ORDER * size, 8).reshape(ORDER, 3, size)
+    rank = low[:, 0] | low[:, 1].astype("i4") << 8 | low[:, 2].astype("i4") << 16
+    at = 8 + low.size
+    new = np.unpackbits(np.frombuffer(lines, "u1", -(-size // 8), at), count=size)
+    rest = np.frombuffer(lines, "i8", offset=at + -(-size // 8))
+    unranked = rank == UNRANKED
+    columns, n = np.empty((ORDER + 1, size), "i8"), np.count_nonzero(unranked)
+    columns[:ORDER] = np.append(frequent, 0)[np.minimum(rank, len(frequent))]
+    columns[:ORDER][unranked] = rest[:n]
+    columns[ORDER] = rest[n:][np.cumsum(new, dtype="i8") - 1]
+    return columns
+
+
+def packed(columns: np.ndarray, by: int, parts: int, asked: bool, pack: Callable[[np.ndarray], bytes] = np.ndarray.tobytes) -> pa.RecordBatch:
     """The lines dealt into ``parts`` by the numbers in column ``by``."""
     part = (columns[by].view("u8") * np.uint64(SPREAD) >> np.uint64(33)) % np.uint64(parts)
     part = part.astype(np.min_scalar_type(parts))
     order = np.argsort(part, kind="stable")
     ends = np.searchsorted(part[order], np.arange(parts + 1, dtype=part.dtype))
     columns, filled, codec = columns[:, order], np.flatnonzero(np.diff(ends)), pa.Codec("zstd", 1)
-    lines = [codec.compress(columns[:, ends[i] : ends[i + 1]].tobytes(), asbytes=True) for i in filled]
-    sizes = np.diff(ends)[filled] * columns.itemsize * len(columns)
+    sizes, lines = [], []
+    for i in filled:
+        held = pack(columns[:, ends[i] : ends[i + 1]])
+        sizes.append(len(held))
+        lines.append(codec.compress(held, asbytes=True))
     arrays = [pa.array(filled, pa.int32()), pa.array([asked] * len(filled), pa.bool_()), pa.array(sizes, pa.int32()), pa.array(lines, pa.binary())]
     return pa.RecordBatch.from_arrays(arrays, names=["part", "asked", "size", "lines"])
 
 
-def unpacked(batches: Iterable[pa.RecordBatch], width: int = ORDER + 1) -> Iterator[tuple[bool, np.ndarray]]:
+def unpacked(batches: Iterable[pa.RecordBatch], unpack: Callable[[pa.Buffer], np.ndarray]) -> Iterator[tuple[bool, np.ndarray]]:
     """For each row of ``packed``, whether it is ``asked``, and its columns."""
     codec = pa.Codec("zstd")
     for batch in batches:
         for asked, size, lines in zip(*(batch.column(name) for name in ("asked", "size", "lines"))):
-            yield asked.as_py(), np.frombuffer(codec.decompress(lines.as_buffer(), size.as_py()), "i8").reshape(width, -1)
+            yield asked.as_py(), unpack(codec.decompress(lines.as_buffer(), size.as_py()))
+
+
+def plain(width: int) -> Callable[[pa.Buffer], np.ndarray]:
+    return lambda lines: np.frombuffer(lines, "i8").reshape(width, -1)
 
 
 def count_ngrams(texts: DataFrame, share: tuple[int, int] | None = None) -> DataFrame:
@@ -177,17 +241,18 @@ def count_ngrams(texts: DataFrame, share: tuple[int, int] | None = None) -> Data
     return texts.select("text").mapInArrow(run, ", ".join(f"{c} bigint" for c in (*PARTS, "n")))
 
 
-def dealt(rows: DataFrame, parts: int, asked: bool = False) -> DataFrame:
+def dealt(rows: DataFrame, parts: int, frequent: np.ndarray, asked: bool = False) -> DataFrame:
     """N-grams, followed by one more number, as ``packed`` by their last word but one."""
 
     def run(batches):
+        pack = partial(squeezed, ranked=ranks(frequent))
         for columns in gathered(np.stack([c.to_numpy(zero_copy_only=False) for c in b.columns]) for b in batches if b.num_rows):
-            yield packed(columns, ORDER - 2, parts, asked)
+            yield packed(columns, ORDER - 2, parts, asked, pack)
 
     return rows.mapInArrow(run, PACKED)
 
 
-def dealt_texts(texts: DataFrame, parts: int, share: tuple[int, int]) -> DataFrame:
+def dealt_texts(texts: DataFrame, parts: int, share: tuple[int, int], frequent: np.ndarray) -> DataFrame:
     """The n-grams of a share in each text with the text's number ``doc``, as ``dealt`` gives them."""
 
     def lines(piece):
@@ -196,36 +261,74 @@ def dealt_texts(texts: DataFrame, parts: int, share: tuple[int, int]) -> DataFra
         return columns
 
     def run(batches):
+        pack = partial(squeezed, ranked=ranks(frequent))
         for columns in gathered(map(lines, pieces(batches, 1))):
-            yield packed(columns, ORDER - 2, parts, True)
+            yield packed(columns, ORDER - 2, parts, True, pack)
 
     return texts.select("doc", "text").mapInArrow(run, PACKED)
 
 
-def orders(columns: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def dealt_counts(texts: DataFrame, parts: int, share: tuple[int, int], frequent: np.ndarray) -> DataFrame:
+    """The n-grams of a share in all texts, each with the count 1, as ``dealt`` gives them."""
+
+    def lines(piece):
+        columns = ngrams(*piece.column(0).to_pylist(), share=share).T
+        columns[ORDER] = 1
+        return columns
+
+    def run(batches):
+        pack = partial(squeezed, ranked=ranks(frequent))
+        for columns in gathered(map(lines, pieces(batches, 0))):
+            yield packed(columns, ORDER - 2, parts, False, pack)
+
+    return texts.select("text").mapInArrow(run, PACKED)
+
+
+def distinct(columns: np.ndarray, first: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams without the words before ``first``, once each, by their numbers; the last column is added up."""
+    keys = mixed(columns, first)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    n = np.add.reduceat(columns[ORDER][order], starts) if len(starts) else 0
+    columns = columns[:, order[starts]]
+    columns[ORDER] = n
+    return keys[starts], columns
+
+
+def orders(chunks: Iterable[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """From the longest n-grams down to pairs: the order, each n-gram's number, its words and its count.
 
     Lower orders use continuation counts: after how many different words an n-gram occurs.
+    Repeats are added up on the way, so that memory holds little more than the different n-grams.
     """
-    n = columns[ORDER]
+    held, size, least = [np.zeros((ORDER + 1, 0), "i8")], 0, 0
+    for columns in chunks:
+        held.append(columns)
+        size += columns.shape[1]
+        if size > 2 * least + GATHERED:
+            # Only one copy is kept while it is sorted.
+            held = [np.concatenate(held, 1)]
+            held = [distinct(held.pop())[1]]
+            size = least = held[0].shape[1]
+    columns = np.concatenate(held, 1)
+    held.clear()
     for order in range(ORDER, 1, -1):
-        keys, first, place = np.unique(mixed(columns, ORDER - order), return_index=True, return_inverse=True)
-        n, columns = np.bincount(place, n, len(keys)).astype("i8"), columns[:, first]
-        del first, place
-        yield order, keys, columns, n
-        n = np.ones(len(keys), "i8")
-
-
-def joined(chunks: list[np.ndarray]) -> np.ndarray:
-    return np.concatenate([np.zeros((ORDER + 1, 0), "i8"), *chunks], 1)
+        keys, columns = distinct(columns, ORDER - order)
+        yield order, keys, columns
+        columns[ORDER] = 1
 
 
 class Lowest(NamedTuple):
-    """What all shares of a model have in common: ``discounts`` by order, and each last word's probability ``p``."""
+    """What all shares of a model have in common: ``discounts`` by order, and each last word's probability ``p``.
+
+    The most ``frequent`` words are held with theirs, the most probable first.
+    """
 
     discounts: dict[int, tuple[float, ...]]
     words: DataFrame
     unseen: float
+    frequent: tuple[np.ndarray, np.ndarray]
 
 
 def discounts(found: list[int]) -> tuple[float, ...]:
@@ -236,14 +339,15 @@ def discounts(found: list[int]) -> tuple[float, ...]:
 
 
 def lowest_order(shares: Iterable[DataFrame], parts: int) -> Lowest:
-    """Counts of counts and the model of single words, from the n-gram counts of every share.
+    """Counts of counts and the model of single words, from the n-gram counts of every share, ``dealt`` without frequent words.
 
     N-grams that agree in their last word but one are in one share.
     """
 
     def run(batches):
         found = []
-        for order, _, columns, n in orders(joined([c for _, c in unpacked(batches)])):
+        for order, _, columns in orders(c for _, c in unpacked(batches, partial(restored, frequent=NONE))):
+            n = columns[ORDER]
             found.append((order, np.arange(1, 5), np.bincount(n[n < 5], minlength=5)[1:]))
         found.append((1, *np.unique(columns[ORDER - 1], return_counts=True)))
         for order, values, n in found:
@@ -253,7 +357,7 @@ def lowest_order(shares: Iterable[DataFrame], parts: int) -> Lowest:
     for counts in shares:
         spark = counts.sparkSession
         folder = folder or run_dir(spark, "words")
-        found = dealt(counts, parts).repartitionById(parts, "part").mapInArrow(run, "order int, value bigint, n bigint")
+        found = counts.repartitionById(parts, "part").mapInArrow(run, "order int, value bigint, n bigint")
         found.groupBy("order", "value").agg(F.sum("n").alias("n")).write.mode("append").parquet(folder)
     found = materialize(spark.read.parquet(folder).groupBy("order", "value").agg(F.sum("n").alias("n")))
     of = {(r.order, r.value): r.n for r in found.where("order > 1").collect()}
@@ -266,27 +370,9 @@ def lowest_order(shares: Iterable[DataFrame], parts: int) -> Lowest:
     # One more word stands for all that were never seen.
     unseen = float(freed / total / (row["words"] + 1))
     cut = F.when(F.col("n") == 1, cuts[1][0]).when(F.col("n") == 2, cuts[1][1]).otherwise(cuts[1][2])
-    return Lowest(cuts, words.select(F.col("value").alias("word"), ((F.col("n") - cut) / total + unseen).alias("p")), unseen)
-
-
-class Table:
-    """The value of each of many sorted numbers, which are spread evenly, as those of words and n-grams are.
-
-    Numbers that agree in their first bits are few, and are passed one by one.
-    """
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray, default: float):
-        bits = max(len(keys).bit_length(), 1)
-        self.shift, self.half, self.default = 64 - bits, 1 << bits - 1, default
-        sizes = np.bincount((keys >> self.shift) + self.half, minlength=1 << bits)
-        self.starts, self.most = (np.cumsum(sizes) - sizes).astype(np.min_scalar_type(len(keys))), sizes.max()
-        self.keys, self.values = np.append(keys, np.iinfo("i8").max), np.append(values, default)
-
-    def __getitem__(self, asked: np.ndarray) -> np.ndarray:
-        at = self.starts[(asked >> self.shift) + self.half].astype("i8")
-        for _ in range(self.most):
-            at += self.keys[at] < asked
-        return np.where(self.keys[at] == asked, self.values[at], self.default)
+    words = words.select(F.col("value").alias("word"), ((F.col("n") - cut) / total + unseen).alias("p"))
+    frequent = words.orderBy(F.desc("p"), "word").limit(FREQUENT).toArrow()
+    return Lowest(cuts, words, unseen, tuple(frequent.column(c).to_numpy() for c in ("word", "p")))
 
 
 def log_probabilities(asked: DataFrame, counts: DataFrame, lowest: Lowest, parts: int, folder: str) -> DataFrame:
@@ -297,15 +383,12 @@ def log_probabilities(asked: DataFrame, counts: DataFrame, lowest: Lowest, parts
     are to be added up. What is written to ``folder`` takes the place of what was there.
     """
     cuts = {order: np.array(c) for order, c in lowest.discounts.items()}
-    frequent = lowest.words.orderBy(F.desc("p"), "word").limit(FREQUENT).toArrow().sort_by("word")
-    frequent = [frequent.column(c).to_numpy() for c in ("word", "p")]
+    (frequent, frequent_p), unseen = lowest.frequent, lowest.unseen
 
     def model(trained):
         """For each order the n-grams with their own share of the probability, the contexts with what they pass on."""
-        counted = orders(joined(trained))
-        # The most frequent word's n-grams are many: hold them once.
-        trained.clear()
-        for order, keys, columns, n in counted:
+        for order, keys, columns in orders(trained):
+            n = columns[ORDER]
             contexts, place = np.unique(mixed(columns, ORDER - order, ORDER - 1), return_inverse=True)
             cut = cuts[order][np.minimum(n, 3) - 1]
             total = np.bincount(place, n, len(contexts))
@@ -313,52 +396,75 @@ def log_probabilities(asked: DataFrame, counts: DataFrame, lowest: Lowest, parts
             yield order, Table(keys, (n - cut) / total[place], 0.0), Table(contexts, passed, 1.0)
 
     def run(batches):
-        rows, trained, first = unpacked(batches), [], []
-        for is_asked, columns in rows:
-            if is_asked:
-                first = [(True, columns)]
-                break
-            trained.append(columns)
-        levels, words = list(model(trained)), Table(*frequent, -1.0)
-        for columns in gathered(c for _, c in chain(first, rows)):
+        rows, first = unpacked(batches, partial(restored, frequent=frequent)), []
+
+        def trained():
+            for is_asked, columns in rows:
+                if is_asked:
+                    first.append(columns)
+                    return
+                yield columns
+
+        levels, order = list(model(trained())), np.argsort(frequent)
+        words = Table(frequent[order], frequent_p[order], -1.0)
+        for columns in gathered(chain(first, (c for _, c in rows))):
             own, rest = np.zeros(columns.shape[1]), np.ones(columns.shape[1])
             for order, held, passed in levels:
                 own += rest * held[mixed(columns, ORDER - order)]
                 rest *= passed[mixed(columns, ORDER - order, ORDER - 1)]
             below = words[columns[ORDER - 1]]
             rare = below < 0
-            yield packed(np.stack([*columns[ORDER - 1 :, rare], own[rare].view("i8"), rest[rare].view("i8")]), 0, 1, True)
-            docs, log_p = columns[ORDER, ~rare], np.log((own + rest * below)[~rare])
-            starts = np.flatnonzero(np.diff(docs, prepend=~docs[:1]))
-            if len(starts):
-                sums = np.add.reduceat(log_p, starts)
-                yield packed(np.stack([docs[starts], sums.view("i8"), np.diff(starts, append=len(docs))]), 0, parts, False)
+            yield packed(np.stack([*columns[ORDER - 1 :, rare], own[rare].view("i8"), rest[rare].view("i8")]), 0, parts, True)
+            yield summed(columns[ORDER, ~rare], np.log((own + rest * below)[~rare]))
+
+    def summed(docs, log_p):
+        """Sums over neighbours of the same ``doc``."""
+        starts = np.flatnonzero(np.diff(docs, prepend=~docs[:1]))
+        sums = np.add.reduceat(log_p, starts) if len(starts) else log_p
+        return packed(np.stack([docs[starts], sums.view("i8"), np.diff(starts, append=len(docs))]), 0, parts, False)
+
+    def single(batches):
+        for columns in gathered(np.stack([c.to_numpy().view("i8") for c in b.columns]) for b in batches if b.num_rows):
+            yield packed(columns, 0, parts, False)
+
+    def end(batches):
+        """The same for last words that are not frequent, which follow the words of their part."""
+        known, p = [np.zeros((2, 0), "i8")], None
+        for is_asked, columns in unpacked(batches, plain(2)):
+            if not is_asked:
+                known.append(columns)
+                continue
+            if p is None:
+                word, value = np.concatenate(known, 1)
+                order = np.argsort(word)
+                p = Table(word[order], value[order].view("f8"), unseen)
+            word, doc, own, rest = columns.reshape(4, -1)
+            order = np.argsort(doc)
+            yield summed(doc[order], np.log(own.view("f8") + rest.view("f8") * p[word])[order])
 
     def add(batches):
-        for docs, log_p, n in gathered(c for _, c in unpacked(batches, 3)):
+        for docs, log_p, n in gathered(c for _, c in unpacked(batches, plain(3))):
             docs, place = np.unique(docs, return_inverse=True)
             sums = np.bincount(place, log_p.view("f8")), np.bincount(place, n).astype("i8")
             yield pa.RecordBatch.from_arrays([pa.array(docs), *map(pa.array, sums)], names=["doc", "log_p", "n"])
 
-    def lines(batches):
-        for _, (word, doc, own, rest) in unpacked(batches, 4):
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (word, doc, own.view("f8"), rest.view("f8"))], names=["word", "doc", "own", "rest"])
+    def meet(known, asked):
+        """A task reads what is known before what is asked."""
+        return known.unionByName(asked).repartitionById(parts, "part").sortWithinPartitions("asked")
 
-    # A task reads its counts before what is asked.
-    both = counts.unionByName(asked).repartitionById(parts, "part").sortWithinPartitions("asked")
-    both.mapInArrow(run, PACKED).write.mode("overwrite").parquet(folder)
+    meet(counts, asked).mapInArrow(run, PACKED).write.mode("overwrite").parquet(folder)
     scored = asked.sparkSession.read.schema(PACKED).parquet(folder)
-    sums = scored.where("not asked").repartitionById(parts, "part").mapInArrow(add, "doc bigint, log_p double, n bigint")
-    rare = scored.where("asked").mapInArrow(lines, "word bigint, doc bigint, own double, rest double").join(lowest.words, "word", "left")
-    log_p = F.log(F.col("own") + F.col("rest") * F.coalesce("p", F.lit(lowest.unseen)))
-    return sums.unionByName(rare.groupBy("doc").agg(F.sum(log_p).alias("log_p"), F.count("*").alias("n")))
+    rare = meet(lowest.words.mapInArrow(single, PACKED), scored.where("asked")).mapInArrow(end, PACKED)
+    sums = scored.where("not asked").unionByName(rare).repartitionById(parts, "part")
+    return sums.mapInArrow(add, "doc bigint, log_p double, n bigint")
 
 
 def kneser_ney(asked: DataFrame, counts: DataFrame) -> DataFrame:
     """The probability ``p`` of the last word of every n-gram in ``asked`` after the others, given all ``counts``."""
     number = mixed_columns().alias("doc")
-    lines = dealt(asked.select(*PARTS, number), 1, True)
-    found = log_probabilities(lines, dealt(counts, 1), lowest_order([counts], 1), 1, run_dir(asked.sparkSession, "asked"))
+    lowest = lowest_order([dealt(counts, 1, NONE)], 1)
+    lines, counts = dealt(asked.select(*PARTS, number), 1, lowest.frequent[0], True), dealt(counts, 1, lowest.frequent[0])
+    found = log_probabilities(lines, counts, lowest, 1, run_dir(asked.sparkSession, "asked"))
     p = found.groupBy("doc").agg(F.exp(F.sum("log_p") / F.sum("n")).alias("p"))
     return asked.withColumn("doc", number).join(p, "doc").drop("doc")
 
@@ -394,9 +500,9 @@ def perplexities(docs: DataFrame, labels: DataFrame) -> DataFrame:
         trained = spark.read.parquet(f"{folder}/trained")
         # Trusted texts alone need fewer shares.
         n_trained = -(-n_shares * (trained.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // max(size, 1))
-        lowest = lowest_order((count_ngrams(trained, (i, n_trained)) for i in range(n_trained)), parts)
+        lowest = lowest_order((dealt_counts(trained, parts, (i, n_trained), NONE) for i in range(n_trained)), parts)
         for share in shares:
-            asked, counts = dealt_texts(long, parts, share), dealt(count_ngrams(trained, share), parts)
+            asked, counts = (deal(t, parts, share, lowest.frequent[0]) for deal, t in ((dealt_texts, long), (dealt_counts, trained)))
             sums = log_probabilities(asked, counts, lowest, parts, f"{folder}/scored")
             sums.write.mode("append").parquet(f"{folder}/sums")
         by_text = spark.read.parquet(f"{folder}/sums").groupBy("doc").agg(F.exp(-F.sum("log_p") / F.sum("n")).alias("perplexity"))
