@@ -53,6 +53,8 @@ SHARES = 4
 PART_BYTES = 10_000_000
 # So many of the most frequent words are known to every task; those that end in others are dealt once more, by that word.
 FREQUENT = 1 << 18
+# So many words with the most n-grams around them are weighed to make shares even.
+MIDDLE = 1000
 # Stands for a word that has no rank among them; ranks take three bytes.
 UNRANKED = (1 << 24) - 1
 NONE = np.zeros(0, "i8")
@@ -104,16 +106,26 @@ def numbered(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return padded, starts + (ORDER - 1) * np.arange(len(starts))
 
 
-def ngrams(*texts: str | None, share: tuple[int, int] | None = None) -> np.ndarray:
+def share_of(words: np.ndarray, shares: int, shift: int) -> np.ndarray:
+    return (words.view("u8") >> np.uint64(shift)) % np.uint64(shares)
+
+
+def even_shift(words: np.ndarray, sizes: np.ndarray, shares: int) -> int:
+    """The bits by which to deal ``words``, so that the largest share is as small as can be."""
+    return min(range(48), key=lambda shift: np.bincount(share_of(words, shares, shift).astype("i8"), sizes).max(initial=0))
+
+
+def ngrams(*texts: str | None, share: tuple[int, int, int] | None = None) -> np.ndarray:
     """A line for each word: the numbers of those before it, 0 standing before a text's start, its own, and its text's place.
 
-    Only lines of one ``share`` (its place and how many there are), if given. It depends on the last word but one.
+    Only lines of one ``share`` (its place, how many there are and by which bits of numbers they are dealt), if given.
+    It depends on the last word but one.
     """
     numbers, starts = numbered(texts)
     wanted = np.ones(len(numbers), "?")
     wanted[(starts[:-1, None] + np.arange(ORDER - 1)).ravel()] = False
     if share is not None:
-        wanted[1:] &= (numbers[:-1].view("u8") >> np.uint64(32)) % np.uint64(share[1]) == share[0]
+        wanted[1:] &= share_of(numbers[:-1], *share[1:]) == share[0]
     at = np.flatnonzero(wanted)
     return np.stack([*(numbers[at - i] for i in reversed(range(ORDER))), np.searchsorted(starts, at, "right") - 1]).T
 
@@ -230,11 +242,11 @@ def plain(width: int) -> Callable[[pa.Buffer], np.ndarray]:
     return lambda lines: np.frombuffer(lines, "i8").reshape(width, -1)
 
 
-def count_ngrams(texts: DataFrame, share: tuple[int, int] | None = None) -> DataFrame:
+def count_ngrams(texts: DataFrame) -> DataFrame:
     """The n-grams of the column ``text``: their words ``w0``, ``w1``, ... and count ``n``, to be added up over rows."""
 
     def run(batches):
-        for columns in gathered(ngrams(*p.column(0).to_pylist(), share=share).T for p in pieces(batches, 0)):
+        for columns in gathered(ngrams(*p.column(0).to_pylist()).T for p in pieces(batches, 0)):
             _, first, n = np.unique(mixed(columns), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([*(pa.array(c[first]) for c in columns[:ORDER]), pa.array(n)], names=[*PARTS, "n"])
 
@@ -252,7 +264,7 @@ def dealt(rows: DataFrame, parts: int, frequent: np.ndarray, asked: bool = False
     return rows.mapInArrow(run, PACKED)
 
 
-def dealt_texts(texts: DataFrame, parts: int, share: tuple[int, int], frequent: np.ndarray) -> DataFrame:
+def dealt_texts(texts: DataFrame, parts: int, share: tuple[int, int, int], frequent: np.ndarray) -> DataFrame:
     """The n-grams of a share in each text with the text's number ``doc``, as ``dealt`` gives them."""
 
     def lines(piece):
@@ -268,7 +280,7 @@ def dealt_texts(texts: DataFrame, parts: int, share: tuple[int, int], frequent:
     return texts.select("doc", "text").mapInArrow(run, PACKED)
 
 
-def dealt_counts(texts: DataFrame, parts: int, share: tuple[int, int], frequent: np.ndarray) -> DataFrame:
+def dealt_counts(texts: DataFrame, parts: int, share: tuple[int, int, int], frequent: np.ndarray) -> DataFrame:
     """The n-grams of a share in all texts, each with the count 1, as ``dealt`` gives them."""
 
     def lines(piece):
@@ -322,13 +334,15 @@ def orders(chunks: Iterable[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.n
 class Lowest(NamedTuple):
     """What all shares of a model have in common: ``discounts`` by order, and each last word's probability ``p``.
 
-    The most ``frequent`` words are held with theirs, the most probable first.
+    The most ``frequent`` words are held with theirs, the most probable first, and the words in the ``middle``
+    of most n-grams with how many these are.
     """
 
     discounts: dict[int, tuple[float, ...]]
     words: DataFrame
     unseen: float
     frequent: tuple[np.ndarray, np.ndarray]
+    middle: tuple[np.ndarray, np.ndarray]
 
 
 def discounts(found: list[int]) -> tuple[float, ...]:
@@ -349,6 +363,10 @@ def lowest_order(shares: Iterable[DataFrame], parts: int) -> Lowest:
         for order, _, columns in orders(c for _, c in unpacked(batches, partial(restored, frequent=NONE))):
             n = columns[ORDER]
             found.append((order, np.arange(1, 5), np.bincount(n[n < 5], minlength=5)[1:]))
+            if order == ORDER:
+                middle, n = np.unique(columns[ORDER - 2], return_counts=True)
+                most = np.argsort(-n)[:MIDDLE]
+                found.append((0, middle[most], n[most]))
         found.append((1, *np.unique(columns[ORDER - 1], return_counts=True)))
         for order, values, n in found:
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), order, "i4")), pa.array(values), pa.array(n)], names=["order", "value", "n"])
@@ -372,7 +390,9 @@ def lowest_order(shares: Iterable[DataFrame], parts: int) -> Lowest:
     cut = F.when(F.col("n") == 1, cuts[1][0]).when(F.col("n") == 2, cuts[1][1]).otherwise(cuts[1][2])
     words = words.select(F.col("value").alias("word"), ((F.col("n") - cut) / total + unseen).alias("p"))
     frequent = words.orderBy(F.desc("p"), "word").limit(FREQUENT).toArrow()
-    return Lowest(cuts, words, unseen, tuple(frequent.column(c).to_numpy() for c in ("word", "p")))
+    middle = found.where("order = 0").orderBy(F.desc("n"), "value").limit(MIDDLE).toArrow()
+    held = [tuple(c.to_numpy() for c in table.columns[-2:]) for table in (frequent, middle)]
+    return Lowest(cuts, words, unseen, *held)
 
 
 def log_probabilities(asked: DataFrame, counts: DataFrame, lowest: Lowest, parts: int, folder: str) -> DataFrame:
@@ -492,7 +512,6 @@ def perplexities(docs: DataFrame, labels: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shares = min(SHARES, 1 + size // SHARE_BYTES)
     parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + size // n_shares // PART_BYTES)
-    shares = [(i, n_shares) for i in range(n_shares)]
     with freed_shuffles(spark):
         # Both sides grow with the documents, so they are dealt by id, once.
         trained = docs.select("doc_id", "text").join(training.hint("shuffle_hash"), "doc_id", "left_semi").select("text")
@@ -500,8 +519,9 @@ def perplexities(docs: DataFrame, labels: DataFrame) -> DataFrame:
         trained = spark.read.parquet(f"{folder}/trained")
         # Trusted texts alone need fewer shares.
         n_trained = -(-n_shares * (trained.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // max(size, 1))
-        lowest = lowest_order((dealt_counts(trained, parts, (i, n_trained), NONE) for i in range(n_trained)), parts)
-        for share in shares:
+        lowest = lowest_order((dealt_counts(trained, parts, (i, n_trained, 32), NONE) for i in range(n_trained)), parts)
+        shift = even_shift(*lowest.middle, n_shares)
+        for share in ((i, n_shares, shift) for i in range(n_shares)):
             asked, counts = (deal(t, parts, share, lowest.frequent[0]) for deal, t in ((dealt_texts, long), (dealt_counts, trained)))
             sums = log_probabilities(asked, counts, lowest, parts, f"{folder}/scored")
             sums.write.mode("append").parquet(f"{folder}/sums")
